@@ -1,0 +1,21 @@
+"""Time conversions between epoch numbers and UTC timestamps."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def epoch_ms_to_timestamp(ms: Column) -> Column:
+    """Epoch milliseconds to TIMESTAMP."""
+    return F.timestamp_millis(ms)
+
+
+def timestamp_to_epoch_ms(ts: Column) -> Column:
+    """TIMESTAMP to epoch milliseconds."""
+    return F.unix_millis(ts)
+
+
+def floor_seconds_ms(ts: Column) -> Column:
+    """A TIMESTAMP floored to whole seconds, in epoch milliseconds."""
+    return F.unix_seconds(ts) * F.lit(1000)
