@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -44,3 +44,26 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
     return f"{shared_folder(spark)}/tidemark-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df`` on reliable shared storage.
+
+    With a checkpoint folder (``spark.checkpoint.dir``) this is an eager
+    ``checkpoint()``; otherwise ``df`` is written as a Parquet table in a new
+    folder under :func:`shared_folder` and read back.  Either way every
+    later use sees the same rows, even for plans that contain
+    nondeterministic steps, and lost executors do not force a recompute of
+    the upstream stages.
+    """
+    spark = df.sparkSession
+    checkpoint_dir = None
+    try:
+        checkpoint_dir = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        checkpoint_dir = None
+    if checkpoint_dir:
+        return df.checkpoint(eager=True)
+    path = new_run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

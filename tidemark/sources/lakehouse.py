@@ -88,15 +88,16 @@ class Lakehouse:
         existing = self.read(name, schema)
         fresh = df
         if existing is not None:
-            topic, partition, offset = coordinates
-            bounds = (df.groupBy(topic, partition)
-                      .agg(F.min(offset).alias("lo"), F.max(offset).alias("hi")).collect())
+            *groups, offset = coordinates
+            bounds = (df.groupBy(*groups)
+                      .agg(F.min(offset).alias("_lo"), F.max(offset).alias("_hi")).collect())
             if not bounds:
                 return df
             window = None
             for b in bounds:
-                term = ((F.col(topic) == b[topic]) & (F.col(partition) == b[partition])
-                        & F.col(offset).between(b["lo"], b["hi"]))
+                term = F.col(offset).between(b["_lo"], b["_hi"])
+                for g in groups:
+                    term = term & (F.col(g) == b[g])
                 window = term if window is None else window | term
             stored = existing.where(window).select(*coordinates)
             fresh = df.join(stored, coordinates, "left_anti")
