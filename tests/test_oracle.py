@@ -23,3 +23,9 @@ def test_every_statement_has_a_job():
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_job_matches_sql(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), ORACLE_SQL[name], sf001, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_job_matches_sql_on_odd_rows(spark, odd, name):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    assert_same(JOBS[name](spark, odd), ORACLE_SQL[name], odd, ordered=name in ORDERED)

@@ -41,8 +41,11 @@ def parse_change_envelope(log: DataFrame, ingested_at: Column) -> DataFrame:
     text = F.col("value").cast("string")
     env = F.from_json(text, _ENVELOPE_SCHEMA)
     payload = F.col("_env.payload")
-    before_raw = raw_member_text(F.col("value_json"), "before")
-    after_raw = raw_member_text(F.col("value_json"), "after")
+    # Images are cut from the text after the payload key only, which skips
+    # the long schema part of each message.
+    payload_text = F.substring_index(F.col("value_json"), '"payload"', -1)
+    before_raw = raw_member_text(payload_text, "before")
+    after_raw = raw_member_text(payload_text, "after")
     return (
         drop_tombstones(log)
         .select(text.alias("value_json"), env.alias("_env"), "topic", "partition", "offset", "timestamp")
@@ -95,20 +98,23 @@ def _payload_object_present(value_json: Column) -> Column:
     return F.from_json(value_json, "payload struct<op: string>")["payload"].isNotNull()
 
 
-def applicable_changes(bronze: DataFrame, topic: str | None = None) -> DataFrame:
+def applicable_changes(bronze: DataFrame, topic: str | None = None, distinct: bool = False) -> DataFrame:
     """Change records that can be applied to a mirror.
 
     A record applies when its value holds a payload object, ``op`` is one of
     c, u, r, d and the record id is not NULL.  Returns ``topic, partition,
-    offset, timestamp, op, ts_ms, lsn, id, after_json``.
+    offset, timestamp, op, ts_ms, lsn, id, after_json``.  With ``distinct``
+    repeated deliveries are removed after the projection, so the shuffle
+    carries the narrow parsed rows rather than whole messages.
     """
     rows = bronze if topic is None else bronze.where(F.col("kafka_topic") == topic)
-    return (with_change_fields(rows)
-            .where(F.col("reject_reason").isNull())
-            .select(F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"),
-                    F.col("kafka_offset").alias("offset"), F.col("kafka_timestamp").alias("timestamp"),
-                    "op", "ts_ms", F.col("source_lsn").alias("lsn"), F.col("record_id").alias("id"),
-                    "after_json"))
+    out = (with_change_fields(rows)
+           .where(F.col("reject_reason").isNull())
+           .select(F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"),
+                   F.col("kafka_offset").alias("offset"), F.col("kafka_timestamp").alias("timestamp"),
+                   "op", "ts_ms", F.col("source_lsn").alias("lsn"), F.col("record_id").alias("id"),
+                   "after_json"))
+    return out.dropDuplicates(["topic", "partition", "offset"]) if distinct else out
 
 
 def change_rejects(bronze: DataFrame) -> DataFrame:

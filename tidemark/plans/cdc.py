@@ -15,6 +15,7 @@ from tidemark.operators.envelope import (
     applicable_changes,
     change_bronze,
     change_rejects,
+    parse_change_envelope,
     with_change_fields,
 )
 from tidemark.operators.evolution import CUSTOMERS, DRIVERS, MIRRORS, MirrorSpec, classify_keys, image_keys
@@ -268,7 +269,7 @@ AS_OF = datetime(2026, 3, 16, 0, 0, 0)
 def state_as_of(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Customer mirror as of a past time (progress is the second output)."""
     inputs = InputTables(spark, folder)
-    bronze = change_bronze(inputs.change_messages, F.current_timestamp())
+    bronze = _bronze(inputs)
     as_of_ms = int(as_of.replace(tzinfo=timezone.utc).timestamp() * 1000)
     state, _ = state_as_of_with_marks(bronze, CUSTOMERS, as_of_ms)
     return state
@@ -279,11 +280,17 @@ def state_as_of(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> Da
 # ---------------------------------------------------------------------------
 
 def _bronze(inputs: InputTables) -> DataFrame:
-    return change_bronze(inputs.change_messages, F.current_timestamp())
+    """Parsed change records, repeated deliveries included.
+
+    Jobs that count records remove the repeats after narrowing the rows;
+    jobs that keep the latest record per key need not, since a repeat is an
+    identical copy.
+    """
+    return parse_change_envelope(inputs.change_messages, F.current_timestamp())
 
 
 def _changes(inputs: InputTables, topic: str | None = None) -> DataFrame:
-    return applicable_changes(_bronze(inputs), topic)
+    return applicable_changes(_bronze(inputs), topic, distinct=True)
 
 
 def customer_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,7 +316,8 @@ def cdc_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine change records that cannot be applied, with the reason."""
     inputs = InputTables(spark, folder)
     lake = Lakehouse(spark, new_run_folder(spark, "cdc-rejects"))
-    lake.replace("quarantine/cdc_rejects", change_rejects(_bronze(inputs)))
+    rejects = change_rejects(_bronze(inputs)).dropDuplicates(BRONZE_COORDINATES)
+    lake.replace("quarantine/cdc_rejects", rejects)
     return lake.read("quarantine/cdc_rejects")
 
 
@@ -431,14 +439,15 @@ def latest_change_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_history_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and hour: upserts, deletes, tombstones and unusable records."""
-    log = distinct_coordinates(InputTables(spark, folder).change_messages)
+    log = InputTables(spark, folder).change_messages
     tombstones = log.where(F.col("value").isNull()).select(
-        "topic", "timestamp", F.lit("tombstone").alias("_kind"))
-    parsed = with_change_fields(change_bronze(log, F.current_timestamp())).select(
-        F.col("kafka_topic").alias("topic"), F.col("kafka_timestamp").alias("timestamp"),
+        "topic", "partition", "offset", "timestamp", F.lit("tombstone").alias("_kind"))
+    parsed = with_change_fields(parse_change_envelope(log, F.current_timestamp())).select(
+        F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"),
+        F.col("kafka_offset").alias("offset"), F.col("kafka_timestamp").alias("timestamp"),
         F.when(F.col("reject_reason").isNotNull(), "rejected")
         .when(F.col("op") == "d", "delete").otherwise("upsert").alias("_kind"))
-    rows = parsed.unionByName(tombstones)
+    rows = distinct_coordinates(parsed.unionByName(tombstones))
     return rows.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.count_if(F.col("_kind") == "upsert").alias("upserts"),
         F.count_if(F.col("_kind") == "delete").alias("deletes"),

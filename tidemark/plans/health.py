@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import health as H
-from tidemark.operators.envelope import change_bronze
+from tidemark.operators.envelope import parse_change_envelope
 from tidemark.operators.evolution import CUSTOMERS, DRIVERS
 from tidemark.operators.mirror import mirror_state
 from tidemark.operators.reconcile import reconcile_rows
@@ -25,9 +25,13 @@ class MirrorFigures:
 
     def __init__(self, inputs: InputTables):
         self.inputs = inputs
-        self.bronze = change_bronze(inputs.change_messages, F.current_timestamp())
-        self.customers = mirror_state(self.bronze, CUSTOMERS)
-        self.drivers = mirror_state(self.bronze, DRIVERS)
+        parsed = parse_change_envelope(inputs.change_messages, F.current_timestamp())
+        # One narrow row per log coordinate: what counts use.  The mirrors
+        # keep the latest record per key, where repeats do not matter.
+        self.bronze = parsed.select("kafka_topic", "kafka_partition", "kafka_offset", "op", "ts_ms") \
+            .dropDuplicates(["kafka_topic", "kafka_partition", "kafka_offset"])
+        self.customers = mirror_state(parsed, CUSTOMERS)
+        self.drivers = mirror_state(parsed, DRIVERS)
 
     def bronze_count(self) -> DataFrame:
         return H.count_rows(self.bronze)
@@ -129,14 +133,16 @@ def daily_health_summary(spark: SparkSession, folder: str) -> DataFrame:
 def events_since_last_run(spark: SparkSession, folder: str) -> DataFrame:
     """Op counts of change events after the latest stored run."""
     inputs = InputTables(spark, folder)
-    bronze = change_bronze(inputs.change_messages, F.current_timestamp())
+    bronze = parse_change_envelope(inputs.change_messages, F.current_timestamp()) \
+        .select("kafka_topic", "kafka_partition", "kafka_offset", "op", "ts_ms") \
+        .dropDuplicates(["kafka_topic", "kafka_partition", "kafka_offset"])
     return H.events_since(bronze, H.last_run_cutoff(inputs.health_runs))
 
 
 def processing_lag(spark: SparkSession, folder: str, now: datetime = RUN_CLOCK) -> DataFrame:
     """Age of the newest change event at ``now``."""
     inputs = InputTables(spark, folder)
-    return H.processing_lag(change_bronze(inputs.change_messages, F.current_timestamp()), now)
+    return H.processing_lag(parse_change_envelope(inputs.change_messages, F.current_timestamp()), now)
 
 
 def layer_deltas(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import log as L
-from tidemark.operators.envelope import change_bronze
+from tidemark.operators.envelope import parse_change_envelope
 from tidemark.operators.evolution import CUSTOMERS, DRIVERS
 from tidemark.operators.mirror import mirror_state
 from tidemark.operators.trips import hourly_zone_stats
@@ -59,15 +59,15 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One labelled row count per input log and derived layer."""
     inputs = InputTables(spark, folder)
-    cdc = change_bronze(inputs.change_messages, F.current_timestamp())
+    cdc = parse_change_envelope(inputs.change_messages, F.current_timestamp())
     trips = refined(inputs)
     layers = {
         "change_messages": inputs.change_messages,
         "trip_messages": inputs.trip_messages,
-        "cdc_bronze": cdc,
+        "cdc_bronze": L.distinct_coordinates(L.drop_tombstones(inputs.change_messages).select(*L.COORDINATES)),
         "customer_silver": mirror_state(cdc, CUSTOMERS),
         "driver_silver": mirror_state(cdc, DRIVERS),
-        "trip_bronze": L.distinct_coordinates(inputs.trip_messages),
+        "trip_bronze": L.distinct_coordinates(inputs.trip_messages.select(*L.COORDINATES)),
         "trip_silver": trips,
         "trip_gold": hourly_zone_stats(trips),
     }

@@ -45,8 +45,14 @@ SILVER_SCHEMA = (
 )
 
 
+TRIP_COORDINATES = ["kafka_partition", "kafka_offset"]
+
+
 def _bronze(log: DataFrame) -> DataFrame:
-    return trip_bronze(distinct_coordinates(log), F.current_timestamp())
+    """Parsed trip records, repeated deliveries included.  Deduplication per
+    trip key absorbs the repeats (they are identical copies); counting jobs
+    drop them after narrowing the rows."""
+    return trip_bronze(log, F.current_timestamp())
 
 
 def refined(inputs: InputTables, log: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -171,8 +177,8 @@ def trip_merge_stats(spark: SparkSession, folder: str) -> DataFrame:
     collected = load_marks(inputs.offset_marks.where(F.col("topic") == TRIP_TOPIC))
     beyond = above_marks(collected)
     first_keys = refined(inputs, log.where(~beyond)).select(*TRIP_KEY).withColumn("_present", F.lit(True))
-    batch = distinct_coordinates(log.where(beyond))
-    typed = type_trips(parse_trip_messages(batch, F.current_timestamp()))
+    batch = log.where(beyond)
+    typed = type_trips(parse_trip_messages(batch, F.current_timestamp())).dropDuplicates(TRIP_COORDINATES)
     second = refined(inputs, batch)
     cond = [second[k].eqNullSafe(first_keys[k]) for k in TRIP_KEY]
     flagged = second.join(first_keys, cond, "left").select(F.coalesce("_present", F.lit(False)).alias("_p"))
@@ -190,11 +196,11 @@ def trip_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine trip records dropped by parsing or cleaning."""
     inputs = InputTables(spark, folder)
     lake = Lakehouse(spark, new_run_folder(spark, "trip-rejects"))
-    log = distinct_coordinates(inputs.trip_messages)
-    typed = type_trips(parse_trip_messages(log, F.current_timestamp(), keep_text=True))
+    typed = type_trips(parse_trip_messages(inputs.trip_messages, F.current_timestamp(), keep_text=True))
     rejects = (typed.withColumn("reason", reject_reason(F.col("_malformed")))
                .where(F.col("reason").isNotNull())
-               .select("kafka_partition", "kafka_offset", "reason", "value_text"))
+               .select("kafka_partition", "kafka_offset", "reason", "value_text")
+               .dropDuplicates(TRIP_COORDINATES))
     lake.replace("quarantine/trip_rejects", rejects)
     return lake.read("quarantine/trip_rejects")
 
@@ -202,7 +208,8 @@ def trip_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def trip_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per log day: records, clean rows and rejects by first failed rule."""
     inputs = InputTables(spark, folder)
-    typed = type_trips(parse_trip_messages(distinct_coordinates(inputs.trip_messages), F.current_timestamp()))
+    typed = type_trips(parse_trip_messages(inputs.trip_messages, F.current_timestamp())) \
+        .dropDuplicates(TRIP_COORDINATES)
     reason = reject_reason(F.col("_malformed"))
     rules = ("malformed", "pickup_time", "dropoff_time", "fare", "distance", "passengers")
     return typed.withColumn("_r", reason).groupBy(F.to_date("kafka_timestamp").alias("log_date")).agg(
@@ -235,7 +242,8 @@ def trip_log_range(spark: SparkSession, folder: str) -> DataFrame:
 def trip_layer_check(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes of the trip layers and whether they agree."""
     inputs = InputTables(spark, folder)
-    bronze = distinct_coordinates(inputs.trip_messages).agg(F.count(F.lit(1)).alias("bronze_rows"))
+    coords = distinct_coordinates(inputs.trip_messages.select("topic", "partition", "offset"))
+    bronze = coords.agg(F.count(F.lit(1)).alias("bronze_rows"))
     silver = refined(inputs)
     silver_n = silver.agg(F.count(F.lit(1)).alias("silver_rows"))
     gold = hourly_zone_stats(silver).agg(F.count(F.lit(1)).alias("gold_rows"),
@@ -249,7 +257,8 @@ def trip_layer_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_resends(spark: SparkSession, folder: str) -> DataFrame:
     """Trip keys with more than one clean record before deduplication."""
-    clean = clean_trips(type_trips(_bronze(InputTables(spark, folder).trip_messages)))
+    clean = clean_trips(type_trips(_bronze(InputTables(spark, folder).trip_messages))) \
+        .dropDuplicates(TRIP_COORDINATES)
     return (clean.groupBy(*TRIP_KEY).agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("kafka_partition").alias("partitions"),
         F.min("total_amount").alias("min_total"), F.max("total_amount").alias("max_total"))

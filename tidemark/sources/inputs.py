@@ -13,6 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.settings import prepare_session
 
 
+def widen(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has
+    cores (a file of few row groups) over all cores.  Large inputs already
+    come in many splits and are left alone, so no shuffle is added there."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class InputTables:
     """Reads ``<folder>/<name>.parquet``."""
 
@@ -24,7 +34,7 @@ class InputTables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return widen(self.spark.read.parquet(self.path(name)))
 
     @property
     def change_messages(self) -> DataFrame:
