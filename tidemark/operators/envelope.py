@@ -30,13 +30,17 @@ BRONZE_COLUMNS = (
 )
 
 
-def parse_change_envelope(log: DataFrame, ingested_at: Column) -> DataFrame:
+def parse_change_envelope(log: DataFrame, ingested_at: Column, exact_images: bool = True) -> DataFrame:
     """Log records to bronze rows of parsed change envelopes.
 
     Tombstones are dropped.  ``before_json``/``after_json`` are the images'
     text exactly as in the message; JSON null or an absent image gives NULL.
     Values that are not JSON or lack a payload object keep ``value_json`` and
     get NULL parsed columns.  The envelope is parsed once.
+
+    Without ``exact_images`` the images are Spark's rendering of the same
+    JSON (numbers may be re-spelled, e.g. ``4.00`` as ``4.0``), which is all
+    that jobs reading image values need; it skips cutting the text.
     """
     text = F.col("value").cast("string")
     env = F.from_json(text, _ENVELOPE_SCHEMA)
@@ -53,8 +57,10 @@ def parse_change_envelope(log: DataFrame, ingested_at: Column) -> DataFrame:
             payload["op"].alias("op"),
             payload["ts_ms"].alias("ts_ms"),
             payload["source"]["lsn"].alias("source_lsn"),
-            F.when(payload["before"].isNotNull(), F.coalesce(before_raw, payload["before"])).alias("before_json"),
-            F.when(payload["after"].isNotNull(), F.coalesce(after_raw, payload["after"])).alias("after_json"),
+            (F.when(payload["before"].isNotNull(), F.coalesce(before_raw, payload["before"]))
+             if exact_images else payload["before"]).alias("before_json"),
+            (F.when(payload["after"].isNotNull(), F.coalesce(after_raw, payload["after"]))
+             if exact_images else payload["after"]).alias("after_json"),
             F.col("value_json"),
             F.col("topic").alias("kafka_topic"),
             F.col("partition").cast("int").alias("kafka_partition"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.envelope import UPSERT_OPS, applicable_changes
 from tidemark.operators.evolution import MirrorSpec, discover_columns, project_image
 from tidemark.operators.merge import apply_keyed, is_delete, latest_changes
+from tidemark.settings import materialize
 
 
 def mirror_winners(bronze: DataFrame, spec: MirrorSpec) -> DataFrame:
@@ -51,8 +52,13 @@ def apply_winners(state: DataFrame | None, winners: DataFrame, spec: MirrorSpec,
 
 
 def mirror_state(bronze: DataFrame, spec: MirrorSpec) -> DataFrame:
-    """Current state from a whole change log in one pass."""
-    winners = mirror_winners(bronze, spec)
+    """Current state from a whole change log.
+
+    The winners (one row per id) are stored once on shared storage, so the
+    key discovery and the projection read them instead of parsing the log
+    twice.
+    """
+    winners = materialize(mirror_winners(bronze, spec), f"winners-{spec.name}")
     columns = discover_columns(winners, spec)
     return apply_winners(None, winners, spec, columns)
 

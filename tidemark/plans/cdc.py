@@ -18,7 +18,15 @@ from tidemark.operators.envelope import (
     parse_change_envelope,
     with_change_fields,
 )
-from tidemark.operators.evolution import CUSTOMERS, DRIVERS, MIRRORS, MirrorSpec, classify_keys, image_keys
+from tidemark.operators.evolution import (
+    CUSTOMERS,
+    DRIVERS,
+    MIRRORS,
+    MirrorSpec,
+    classify_keys,
+    evolved_columns,
+    image_keys,
+)
 from tidemark.operators.log import (
     distinct_coordinates,
     load_marks,
@@ -26,10 +34,10 @@ from tidemark.operators.log import (
     max_offset_per_partition,
     merge_marks,
 )
-from tidemark.operators.merge import latest_changes, latest_per_key, merge_outcomes
+from tidemark.operators.merge import CHANGE_ORDER, latest_changes, latest_per_key, merge_outcomes
 from tidemark.operators.mirror import (
     apply_winners,
-    conform,
+    merge_columns,
     mirror_state,
     mirror_winners,
     state_columns,
@@ -89,7 +97,8 @@ class MirrorRefresh:
     progress (highest offset per partition, rejected records included) that
     names it.  A failure between the two leaves the previous generation
     current; running the refresh again re-applies the same batch, which
-    yields the same state.
+    yields the same state.  Only marks (one row per log partition) and key
+    names reach the driver.
     """
 
     def __init__(self, lake: Lakehouse, spec: MirrorSpec, clock: datetime,
@@ -97,12 +106,12 @@ class MirrorRefresh:
         self.lake, self.spec, self.clock = lake, spec, clock
         self.consumer = f"silver_{spec.name}"
         self.table = f"silver/{spec.name}"
-        self.marks = lake.progress(self.consumer)
-        self.gen = lake.progress_generation(self.consumer)
+        self.marks, self.gen = lake.progress_state(self.consumer)
         if batch is None:
             bronze = read_bronze(lake).where(F.col("kafka_topic") == spec.topic)
-            batch = lake.new_since(bronze, self.consumer, *BRONZE_COORDINATES)
+            batch = bronze.where(above_marks(self.marks, *[F.col(c) for c in BRONZE_COORDINATES]))
         self.batch = batch
+        self.seen: list[tuple] = []
         self.next_gen: int | None = None
 
     def current(self) -> DataFrame | None:
@@ -110,8 +119,10 @@ class MirrorRefresh:
 
     def write_state(self) -> bool:
         """Write the next state; False (and no write) for an empty batch."""
-        if self.batch.isEmpty():
+        seen = max_offset_per_partition(self.batch, *BRONZE_COORDINATES).collect()
+        if not seen:
             return False
+        self.seen = [(r["topic"], r["partition"], r["max_offset"]) for r in seen]
         state = self.current()
         winners = mirror_winners(self.batch, self.spec)
         columns = state_columns(self.spec, state, winners)
@@ -120,8 +131,10 @@ class MirrorRefresh:
         return True
 
     def commit(self) -> None:
-        seen = max_offset_per_partition(self.batch, *BRONZE_COORDINATES)
-        self.lake.commit_progress(self.consumer, merge_marks(self.marks, seen), self.next_gen, self.clock)
+        marks = {(t, p): m for t, p, m in self.marks}
+        for t, p, m in self.seen:
+            marks[(t, p)] = max(m, marks.get((t, p), m))
+        self.lake.commit_marks(self.consumer, marks, self.next_gen, self.clock)
 
     def run(self) -> DataFrame:
         if self.write_state():
@@ -230,26 +243,80 @@ def cdc_crash_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return MirrorRefresh(lake, CUSTOMERS, clock).run()
 
 
+def replay_day_by_day(lake: Lakehouse, spec: MirrorSpec, clock: datetime) -> DataFrame | None:
+    """Apply bronze one UTC day of record time at a time, each day as its
+    own incremental refresh (state write, then progress)."""
+    bronze = read_bronze(lake).where(F.col("kafka_topic") == spec.topic)
+    day = F.to_date(F.col("kafka_timestamp"))
+    days = [r[0] for r in bronze.select(day.alias("d")).distinct().orderBy("d").collect()]
+    state = None
+    for d in days:
+        state = MirrorRefresh(lake, spec, clock, batch=bronze.where(day == F.lit(d))).run()
+    return state
+
+
+def replay_batches(bronze: DataFrame, spec: MirrorSpec, batch_of) -> tuple[DataFrame, list[int]]:
+    """The state after applying ``bronze`` batch by batch, in one pass.
+
+    Applying batches in order replaces, for every id, its row by the winner
+    of the last batch that touched it.  So the final state keeps per id the
+    winner of (batch, ts_ms, lsn, offset, partition); the columns are those
+    the batches add one after another.  Returns the state and the batch
+    numbers present.  ``batch_of`` maps a record-time column to a batch number.
+    """
+    changes = applicable_changes(bronze, spec.topic).withColumn("batch", batch_of(F.col("timestamp")))
+    batch = batch_of(F.col("kafka_timestamp"))
+    per_batch = latest_per_key(changes, ["topic", "batch", "id"], CHANGE_ORDER,
+                               ["op", "ts_ms", "lsn", "offset", "partition", "timestamp", "after_json"])
+    keys = (per_batch.where(F.col("op").isin(*UPSERT_OPS))
+            .select("batch", F.explode(F.map_keys(image_map(F.col("after_json")))).alias("k"))
+            .distinct().collect())
+    batches = sorted({r["batch"] for r in bronze.select(batch.alias("batch")).distinct().collect()})
+    by_batch: dict = {}
+    for r in keys:
+        by_batch.setdefault(r["batch"], []).append(r["k"])
+    columns = None
+    for b in batches:
+        found = by_batch.get(b, [])
+        if found and "id" not in found:
+            raise ValueError(f"upsert images of {spec.topic} have no 'id' key in batch {b}")
+        columns = merge_columns(spec, columns, evolved_columns(spec, found))
+    final = latest_per_key(per_batch, ["topic", "id"], ["batch"],
+                           ["op", "ts_ms", "lsn", "offset", "partition", "timestamp", "after_json"])
+    return apply_winners(None, final, spec, columns or evolved_columns(spec, [])), batches
+
+
 def cdc_batched_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the customer log one UTC day of record time at a time.
 
-    Each day's winners replace whole rows; progress is stored after every
-    batch.  Only the list of days reaches the driver.
+    Each day's winners replace whole rows, later days winning even over a
+    newer change time; the final state is written once and a progress entry
+    is stored for every day, in day order.
     """
     inputs = InputTables(spark, folder)
     lake = Lakehouse(spark, new_run_folder(spark, "cdc-batched"))
     clock = utc_now()
     ingest_changes(lake, inputs.change_messages, [CUSTOMERS.topic], clock)
     bronze = read_bronze(lake).where(F.col("kafka_topic") == CUSTOMERS.topic)
-    day = F.to_date(F.col("kafka_timestamp"))
-    days = [r[0] for r in bronze.select(day.alias("d")).distinct().orderBy("d").collect()]
-    state = None
-    for d in days:
-        state = MirrorRefresh(lake, CUSTOMERS, clock, batch=bronze.where(day == F.lit(d))).run()
-    if state is None:
-        return conform(bronze.sparkSession.createDataFrame([], "id bigint"), CUSTOMERS,
-                       list(CUSTOMERS.base_columns) + list(CUSTOMERS.extra_columns))
-    return state
+    def day_of(ts: Column) -> Column:
+        return F.datediff(F.to_date(ts), F.lit("1970-01-01"))
+
+    day_number = day_of(F.col("kafka_timestamp"))
+    state, days = replay_batches(bronze, CUSTOMERS, day_of)
+    gen = len(days)
+    lake.write_generation(f"silver/{CUSTOMERS.name}", gen, state)
+    per_day = (bronze.withColumn("_day", day_number)
+               .groupBy("_day", "kafka_topic", "kafka_partition").agg(F.max("kafka_offset").alias("m")).collect())
+    marks: dict = {}
+    entries = []
+    for i, d in enumerate(days, start=1):
+        for r in per_day:
+            if r["_day"] == d:
+                key = (r["kafka_topic"], r["kafka_partition"])
+                marks[key] = max(r["m"], marks.get(key, r["m"]))
+        entries += [(t, p, m, i) for (t, p), m in marks.items()]
+    lake.commit_mark_entries(f"silver_{CUSTOMERS.name}", entries, clock)
+    return lake.read_generation(f"silver/{CUSTOMERS.name}", gen)
 
 
 def state_as_of_with_marks(bronze: DataFrame, spec: MirrorSpec, as_of_ms: int) -> tuple[DataFrame, DataFrame]:
@@ -286,7 +353,7 @@ def _bronze(inputs: InputTables) -> DataFrame:
     jobs that keep the latest record per key need not, since a repeat is an
     identical copy.
     """
-    return parse_change_envelope(inputs.change_messages, F.current_timestamp())
+    return parse_change_envelope(inputs.change_messages, F.current_timestamp(), exact_images=False)
 
 
 def _changes(inputs: InputTables, topic: str | None = None) -> DataFrame:
@@ -430,7 +497,7 @@ def out_of_order_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_change_records(spark: SparkSession, folder: str) -> DataFrame:
     """The newest bronze record per change topic, with an image excerpt."""
-    bronze = _bronze(InputTables(spark, folder))
+    bronze = parse_change_envelope(InputTables(spark, folder).change_messages, F.current_timestamp())
     latest = latest_per_key(bronze, ["kafka_topic"], ["kafka_offset", "kafka_partition"],
                             ["kafka_partition", "kafka_offset", "op", "ts_ms", "after_json"])
     return latest.select("kafka_topic", "kafka_partition", "kafka_offset", "op", "ts_ms",
@@ -442,7 +509,7 @@ def change_history_hourly(spark: SparkSession, folder: str) -> DataFrame:
     log = InputTables(spark, folder).change_messages
     tombstones = log.where(F.col("value").isNull()).select(
         "topic", "partition", "offset", "timestamp", F.lit("tombstone").alias("_kind"))
-    parsed = with_change_fields(parse_change_envelope(log, F.current_timestamp())).select(
+    parsed = with_change_fields(parse_change_envelope(log, F.current_timestamp(), exact_images=False)).select(
         F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"),
         F.col("kafka_offset").alias("offset"), F.col("kafka_timestamp").alias("timestamp"),
         F.when(F.col("reject_reason").isNotNull(), "rejected")

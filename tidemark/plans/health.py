@@ -25,7 +25,7 @@ class MirrorFigures:
 
     def __init__(self, inputs: InputTables):
         self.inputs = inputs
-        parsed = parse_change_envelope(inputs.change_messages, F.current_timestamp())
+        parsed = parse_change_envelope(inputs.change_messages, F.current_timestamp(), exact_images=False)
         # One narrow row per log coordinate: what counts use.  The mirrors
         # keep the latest record per key, where repeats do not matter.
         self.bronze = parsed.select("kafka_topic", "kafka_partition", "kafka_offset", "op", "ts_ms") \
@@ -133,7 +133,7 @@ def daily_health_summary(spark: SparkSession, folder: str) -> DataFrame:
 def events_since_last_run(spark: SparkSession, folder: str) -> DataFrame:
     """Op counts of change events after the latest stored run."""
     inputs = InputTables(spark, folder)
-    bronze = parse_change_envelope(inputs.change_messages, F.current_timestamp()) \
+    bronze = parse_change_envelope(inputs.change_messages, F.current_timestamp(), exact_images=False) \
         .select("kafka_topic", "kafka_partition", "kafka_offset", "op", "ts_ms") \
         .dropDuplicates(["kafka_topic", "kafka_partition", "kafka_offset"])
     return H.events_since(bronze, H.last_run_cutoff(inputs.health_runs))
@@ -142,7 +142,7 @@ def events_since_last_run(spark: SparkSession, folder: str) -> DataFrame:
 def processing_lag(spark: SparkSession, folder: str, now: datetime = RUN_CLOCK) -> DataFrame:
     """Age of the newest change event at ``now``."""
     inputs = InputTables(spark, folder)
-    return H.processing_lag(parse_change_envelope(inputs.change_messages, F.current_timestamp()), now)
+    return H.processing_lag(parse_change_envelope(inputs.change_messages, F.current_timestamp(), exact_images=False), now)
 
 
 def layer_deltas(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,7 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One labelled row count per input log and derived layer."""
     inputs = InputTables(spark, folder)
-    cdc = parse_change_envelope(inputs.change_messages, F.current_timestamp())
+    cdc = parse_change_envelope(inputs.change_messages, F.current_timestamp(), exact_images=False)
     trips = refined(inputs)
     layers = {
         "change_messages": inputs.change_messages,

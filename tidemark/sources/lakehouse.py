@@ -142,6 +142,25 @@ class Lakehouse:
             return None
         return log.agg(F.max("gen")).first()[0]
 
+    def progress_state(self, consumer: str) -> tuple[list[tuple[str, int, int]], int | None]:
+        """Current marks ``[(topic, partition, max_offset)]`` and generation,
+        in one small read; ``([], None)`` on the first run."""
+        log = self.read(f"progress/{consumer}", PROGRESS_SCHEMA)
+        if log is None:
+            return [], None
+        rows = log.groupBy("topic", "partition").agg(F.max("max_offset").alias("m"), F.max("gen").alias("g")).collect()
+        gens = [r["g"] for r in rows if r["g"] is not None]
+        return [(r["topic"], r["partition"], r["m"]) for r in rows], (max(gens) if gens else None)
+
+    def commit_marks(self, consumer: str, marks: dict, gen: int | None, clock: datetime) -> None:
+        """Append marks ``{(topic, partition): max_offset}`` for ``gen``."""
+        self.commit_mark_entries(consumer, [(t, p, m, gen) for (t, p), m in marks.items()], clock)
+
+    def commit_mark_entries(self, consumer: str, entries: list[tuple], clock: datetime) -> None:
+        """Append ``(topic, partition, max_offset, gen)`` progress entries."""
+        rows = [(t, int(p), int(m), clock, None if g is None else int(g)) for t, p, m, g in entries]
+        self.append(f"progress/{consumer}", self.spark.createDataFrame(rows, PROGRESS_SCHEMA))
+
     def commit_progress(self, consumer: str, marks: DataFrame, gen: int | None,
                         clock: datetime) -> None:
         """Append the consumer's marks; call only after the data they cover."""
