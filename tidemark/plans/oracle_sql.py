@@ -609,3 +609,156 @@ ORACLE_SQL = {
     "trip_layer_check": TRIP_LAYER_CHECK,
     "table_row_counts": TABLE_ROW_COUNTS,
 }
+
+
+# --- Incremental merges: records at or below the stored marks form batch 1,
+# the rest batch 2; each batch is reduced on its own, batch 2 wins.
+
+_TRIP_BATCH_CTES = _MARKS_CTE + r""",
+trip_batched AS (
+    SELECT c.*, CASE WHEN m.max_offset IS NOT NULL AND c.kafka_offset <= m.max_offset THEN 1 ELSE 2 END AS batch
+    FROM trip_clean c LEFT JOIN marks m ON m.topic = 'trips.yellow' AND m."partition" = c.kafka_partition
+),
+trip_batch_kept AS (
+    SELECT * FROM trip_batched
+    QUALIFY row_number() OVER (PARTITION BY batch, vendor_id, pickup_datetime, dropoff_datetime, pu_location_id,
+                                            do_location_id ORDER BY kafka_partition ASC, kafka_offset DESC) = 1
+),
+trip_after AS (
+    SELECT * FROM trip_batch_kept b
+    WHERE batch = 2 OR NOT EXISTS (
+        SELECT 1 FROM trip_batch_kept n WHERE n.batch = 2
+          AND n.vendor_id IS NOT DISTINCT FROM b.vendor_id AND n.pickup_datetime IS NOT DISTINCT FROM b.pickup_datetime
+          AND n.dropoff_datetime IS NOT DISTINCT FROM b.dropoff_datetime
+          AND n.pu_location_id IS NOT DISTINCT FROM b.pu_location_id
+          AND n.do_location_id IS NOT DISTINCT FROM b.do_location_id)
+),
+trip_after_silver AS (
+    SELECT t.vendor_id, t.pickup_datetime, t.dropoff_datetime, t.passenger_count, t.trip_distance, t.ratecode_id,
+           t.store_and_fwd_flag, t.pu_location_id, t.do_location_id, t.payment_type, t.fare_amount, t.extra,
+           t.mta_tax, t.tip_amount, t.tolls_amount, t.total_amount, t.congestion_surcharge, t.airport_fee,
+           t.cbd_congestion_fee, zp."Zone" AS pickup_zone, zd."Zone" AS dropoff_zone,
+           t.kafka_partition, t.kafka_offset, t.batch
+    FROM trip_after t
+    LEFT JOIN zones zp ON zp."LocationID" = t.pu_location_id
+    LEFT JOIN zones zd ON zd."LocationID" = t.do_location_id
+)"""
+
+TRIPS_INCREMENTAL_SILVER = _with(_TRIP_CTES, _TRIP_BATCH_CTES) + "SELECT * EXCLUDE (batch) FROM trip_after_silver"
+
+TRIPS_GOLD_REFRESH = _with(_TRIP_CTES, _TRIP_BATCH_CTES) + r"""
+, touched AS (SELECT DISTINCT CAST(pickup_datetime AS DATE) AS d FROM trip_batch_kept WHERE batch = 2)
+SELECT date_trunc('hour', pickup_datetime) AS pickup_hour, pickup_zone,
+       CAST(count(*) AS BIGINT) AS trip_count, avg(fare_amount) AS avg_fare,
+       avg(trip_distance) AS avg_distance, sum(total_amount) AS total_revenue
+FROM trip_after_silver WHERE CAST(pickup_datetime AS DATE) IN (SELECT d FROM touched) GROUP BY ALL"""
+
+TRIP_MERGE_STATS = _with(_TRIP_CTES, _MARKS_CTE) + r"""
+, tagged AS (
+    SELECT c.*, CASE WHEN m.max_offset IS NOT NULL AND c.kafka_offset <= m.max_offset THEN 1 ELSE 2 END AS batch
+    FROM trip_checked c LEFT JOIN marks m ON m.topic = 'trips.yellow' AND m."partition" = c.kafka_partition
+),
+kept AS (
+    SELECT * FROM tagged WHERE reason IS NULL
+    QUALIFY row_number() OVER (PARTITION BY batch, vendor_id, pickup_datetime, dropoff_datetime, pu_location_id,
+                                            do_location_id ORDER BY kafka_partition ASC, kafka_offset DESC) = 1
+),
+second AS (
+    SELECT s.*, EXISTS (
+        SELECT 1 FROM kept f WHERE f.batch = 1
+          AND f.vendor_id IS NOT DISTINCT FROM s.vendor_id AND f.pickup_datetime IS NOT DISTINCT FROM s.pickup_datetime
+          AND f.dropoff_datetime IS NOT DISTINCT FROM s.dropoff_datetime
+          AND f.pu_location_id IS NOT DISTINCT FROM s.pu_location_id
+          AND f.do_location_id IS NOT DISTINCT FROM s.do_location_id) AS present
+    FROM kept s WHERE s.batch = 2
+)
+SELECT CAST((SELECT count(*) FROM tagged WHERE batch = 2) AS BIGINT) AS batch_records,
+       CAST((SELECT count(*) FROM tagged WHERE batch = 2 AND reason IS NOT NULL) AS BIGINT) AS rejected,
+       CAST((SELECT count(*) FROM second WHERE NOT present) AS BIGINT) AS inserted,
+       CAST((SELECT count(*) FROM second WHERE present) AS BIGINT) AS updated"""
+
+_CHANGE_BATCH_CTES = _MARKS_CTE + r""",
+change_batched AS (
+    SELECT a.*, CASE WHEN m.max_offset IS NOT NULL AND a."offset" <= m.max_offset THEN 1 ELSE 2 END AS batch
+    FROM applicable a LEFT JOIN marks m ON m.topic = a.topic AND m."partition" = a."partition"
+),
+batch_winners AS (
+    SELECT * FROM change_batched
+    QUALIFY row_number() OVER (PARTITION BY topic, batch, id
+                               ORDER BY ts_ms DESC NULLS LAST, lsn DESC NULLS LAST, "offset" DESC, "partition" DESC) = 1
+),
+incremental_winners AS (
+    SELECT * FROM batch_winners
+    QUALIFY row_number() OVER (PARTITION BY topic, id ORDER BY batch DESC) = 1
+)"""
+
+CDC_MERGE_STATS = _with(_CHANGE_CTES, _CHANGE_BATCH_CTES) + r"""
+, second AS (
+    SELECT s.topic, s.op, EXISTS (SELECT 1 FROM batch_winners f WHERE f.batch = 1 AND f.topic = s.topic
+                                  AND f.id = s.id AND f.op <> 'd') AS present
+    FROM batch_winners s WHERE s.batch = 2
+),
+topics AS (SELECT unnest(['appsrv.public.customers', 'appsrv.public.drivers']) AS topic)
+SELECT t.topic,
+       CAST(count(s.op) FILTER (WHERE s.op <> 'd' AND NOT s.present) AS BIGINT) AS inserted,
+       CAST(count(s.op) FILTER (WHERE s.op <> 'd' AND s.present) AS BIGINT) AS updated,
+       CAST(count(s.op) FILTER (WHERE s.op = 'd' AND s.present) AS BIGINT) AS deleted,
+       CAST(count(s.op) FILTER (WHERE s.op = 'd' AND NOT s.present) AS BIGINT) AS unknown_deletes
+FROM topics t LEFT JOIN second s ON s.topic = t.topic GROUP BY t.topic"""
+
+# Declared columns of mirrors whose further columns depend on the data.
+
+_DECLARED_CUSTOMER = r"""
+SELECT id, json_extract_string(after_img, '$.name') AS name, json_extract_string(after_img, '$.email') AS email,
+       json_extract_string(after_img, '$.country') AS country,
+       json_extract_string(after_img, '$.created_at') AS created_at, json_extract_string(after_img, '$.phone') AS phone
+"""
+
+_DECLARED_DRIVER = r"""
+SELECT id, json_extract_string(after_img, '$.name') AS name,
+       json_extract_string(after_img, '$.license_number') AS license_number,
+       TRY_CAST(json_extract_string(after_img, '$.rating') AS DOUBLE) AS rating,
+       json_extract_string(after_img, '$.city') AS city,
+       CASE WHEN json_type(after_img, '$.active') = 'BOOLEAN' THEN json_extract_string(after_img, '$.active') = 'true' END AS active,
+       json_extract_string(after_img, '$.created_at') AS created_at, json_extract_string(after_img, '$.phone') AS phone
+"""
+
+INCREMENTAL_CUSTOMERS_DECLARED = _with(_CHANGE_CTES, _CHANGE_BATCH_CTES) + _DECLARED_CUSTOMER + r"""
+FROM incremental_winners WHERE topic = 'appsrv.public.customers' AND op <> 'd'"""
+
+INCREMENTAL_DRIVERS_DECLARED = _with(_CHANGE_CTES, _CHANGE_BATCH_CTES) + _DECLARED_DRIVER + r"""
+FROM incremental_winners WHERE topic = 'appsrv.public.drivers' AND op <> 'd'"""
+
+STATE_AS_OF_DECLARED = _with(_CHANGE_CTES) + r"""
+, early AS (
+    SELECT * FROM applicable WHERE topic = 'appsrv.public.customers'
+      AND ts_ms <= CAST(epoch(TIMESTAMP '2026-03-16 00:00:00') AS BIGINT) * 1000
+    QUALIFY row_number() OVER (PARTITION BY id
+                               ORDER BY ts_ms DESC NULLS LAST, lsn DESC NULLS LAST, "offset" DESC, "partition" DESC) = 1
+)""" + _DECLARED_CUSTOMER + "FROM early WHERE op <> 'd'"
+
+BATCHED_REPLAY_DECLARED = _with(_CHANGE_CTES) + r"""
+, by_day AS (
+    SELECT * FROM applicable WHERE topic = 'appsrv.public.customers'
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY CAST(ts AS DATE) DESC, ts_ms DESC NULLS LAST,
+                               lsn DESC NULLS LAST, "offset" DESC, "partition" DESC) = 1
+)""" + _DECLARED_CUSTOMER + "FROM by_day WHERE op <> 'd'"
+
+ORACLE_SQL.update({
+    "trips_incremental_silver": TRIPS_INCREMENTAL_SILVER,
+    "trips_gold_refresh": TRIPS_GOLD_REFRESH,
+    "trip_merge_stats": TRIP_MERGE_STATS,
+    "cdc_merge_stats": CDC_MERGE_STATS,
+})
+
+# Jobs whose columns grow with the data: SQL of their declared columns.
+DECLARED_COLUMNS_SQL = {
+    "cdc_silver_customers": CUSTOMER_SILVER_COLUMNS,
+    "cdc_silver_drivers": DRIVER_SILVER_COLUMNS,
+    "cdc_incremental_customers": INCREMENTAL_CUSTOMERS_DECLARED,
+    "cdc_incremental_drivers": INCREMENTAL_DRIVERS_DECLARED,
+    "cdc_replay_backfill": INCREMENTAL_CUSTOMERS_DECLARED,
+    "cdc_crash_recovery": INCREMENTAL_CUSTOMERS_DECLARED,
+    "state_as_of": STATE_AS_OF_DECLARED,
+    "cdc_batched_replay": BATCHED_REPLAY_DECLARED,
+}
