@@ -76,3 +76,20 @@ def test_gold_counts_sum_to_silver_and_null_zone_is_a_group(spark):
     gold = {(r["pickup_zone"]): r["trip_count"] for r in hourly_zone_stats(silver).collect()}
     assert gold == {"Zone one": 2, None: 2}
     assert sum(gold.values()) == silver.count()
+
+
+def test_encoded_messages_parse_back_to_the_same_trips(spark):
+    from tidemark.operators.trips import SILVER_COLUMNS, encode_trip_messages
+
+    rows = [record(trip(PULocationID=loc, total_amount=t), i, topic=TOPIC)
+            for i, (loc, t) in enumerate([(1, 10.0), (2, 11.5), (None, 3.25)])]
+    silver = refine_trips(trip_bronze(log(spark, rows), F.current_timestamp()), _zones(spark))
+    messages = encode_trip_messages(silver)
+    again_log = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                                F.lit(TOPIC).alias("topic"), F.lit(0).alias("partition"),
+                                F.monotonically_increasing_id().alias("offset"),
+                                F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    again = refine_trips(trip_bronze(again_log, F.current_timestamp()), _zones(spark))
+    cols = [c for c in SILVER_COLUMNS if c not in ("kafka_partition", "kafka_offset")]
+    assert sorted(map(tuple, again.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, silver.select(*cols).collect()), key=repr)

@@ -200,3 +200,26 @@ def with_pickup_date(gold: DataFrame) -> DataFrame:
 
 exact_sum = _exact_sum
 exact_avg = _exact_avg
+
+
+def encode_trip_messages(trips: DataFrame, key: str = "vendor_id") -> DataFrame:
+    """Refined trips back to trip messages: ``key`` text and a flat JSON
+    value with the 19 raw field names.
+
+    Times are written with the one pattern the parser accepts (no fraction
+    of a second) and NULLs as JSON null, so parsing the messages again
+    yields the same rows.
+    """
+    raw_names = {v: k for k, v in INT_FIELDS.items()}
+    fields = []
+    for name, _ in TRIP_FIELDS:
+        if name == "tpep_pickup_datetime":
+            fields.append(F.date_format("pickup_datetime", TRIP_TIME_PATTERN).alias(name))
+        elif name == "tpep_dropoff_datetime":
+            fields.append(F.date_format("dropoff_datetime", TRIP_TIME_PATTERN).alias(name))
+        elif name in INT_FIELDS:
+            fields.append(F.col(INT_FIELDS[name]).alias(name))
+        else:
+            fields.append(F.col(raw_names.get(name, name)).alias(name))
+    value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return trips.select(F.col(key).cast("string").alias("key"), value.alias("value"))

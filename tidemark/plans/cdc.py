@@ -584,3 +584,32 @@ def cdc_merge_stats(spark: SparkSession, folder: str) -> DataFrame:
     return topics.join(counts, "topic", "left").select(
         "topic", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                    for c in ("inserted", "updated", "deleted", "unknown_deletes")])
+
+
+def ingest_history(bronze: DataFrame) -> DataFrame:
+    """Per ingest run of bronze: when it ran, rows, upserts, deletes and
+    unusable records, oldest first."""
+    fields = with_change_fields(bronze)
+    return fields.groupBy("ingested_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("reject_reason").isNull() & F.col("op").isin(*UPSERT_OPS)).alias("upserts"),
+        F.count_if(F.col("reject_reason").isNull() & (F.col("op") == "d")).alias("deletes"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")).orderBy("ingested_at")
+
+
+def cdc_ingest_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Change history of bronze per ingest run.
+
+    Bronze is filled by two runs: the first up to the stored marks, the
+    second with the rest of both change topics.  Returns one row per run.
+    """
+    inputs = InputTables(spark, folder)
+    lake = Lakehouse(spark, new_run_folder(spark, "cdc-ingest-history"))
+    topics = [m.topic for m in MIRRORS]
+    log = inputs.change_messages
+    collected = load_marks(inputs.offset_marks.where(F.col("topic").isin(*topics)))
+    first = log.where(~above_marks(collected))
+    first_clock = utc_now()
+    ingest_changes(lake, first, topics, first_clock)
+    ingest_changes(lake, log, topics, utc_now())
+    return ingest_history(read_bronze(lake))
