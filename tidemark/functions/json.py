@@ -56,3 +56,15 @@ def is_json_object(parsed_with_corrupt: Column, corrupt_field: str = "_corrupt_r
 def safe_identifier(name: Column) -> Column:
     """True when ``name`` can be used as a column name as written."""
     return name.rlike(SAFE_IDENTIFIER_PATTERN)
+
+
+def parsed_once(parsed: Column) -> Column:
+    """``parsed`` as a generated column, evaluated exactly once per row.
+
+    Catalyst pushes filters below projections and then re-derives every
+    referenced field with its own pruned ``from_json``, parsing each message
+    once per field.  A filter cannot move below a generator, so emitting the
+    parse result through ``explode(array(...))`` (always one row out per row
+    in) keeps it to a single parse.
+    """
+    return F.explode(F.array(parsed))

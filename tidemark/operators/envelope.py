@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import raw_member_text
+from tidemark.functions.json import parsed_once, raw_member_text
 from tidemark.operators.log import distinct_coordinates, drop_tombstones
 
 UPSERT_OPS = ("c", "u", "r")
@@ -52,7 +52,7 @@ def parse_change_envelope(log: DataFrame, ingested_at: Column, exact_images: boo
     after_raw = raw_member_text(payload_text, "after")
     return (
         drop_tombstones(log)
-        .select(text.alias("value_json"), env.alias("_env"), "topic", "partition", "offset", "timestamp")
+        .select(text.alias("value_json"), parsed_once(env).alias("_env"), "topic", "partition", "offset", "timestamp")
         .select(
             payload["op"].alias("op"),
             payload["ts_ms"].alias("ts_ms"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.json import parsed_once
 from tidemark.operators.merge import latest_per_key
 
 # The 19 trip fields of a message, in message order, with their raw types.
@@ -82,7 +83,7 @@ def parse_trip_messages(log: DataFrame, ingested_at: Column, keep_text: bool = F
     parsed = F.from_json(text, _PARSE_SCHEMA)
     extra = [text.alias("value_text")] if keep_text else []
     return log.select(
-        *extra, parsed.alias("_p"), F.col("key").cast("string").alias("kafka_key"),
+        *extra, parsed_once(parsed).alias("_p"), F.col("key").cast("string").alias("kafka_key"),
         F.col("timestamp").alias("kafka_timestamp"), F.col("partition").cast("int").alias("kafka_partition"),
         F.col("offset").cast("bigint").alias("kafka_offset"),
     ).select(
