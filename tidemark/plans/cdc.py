@@ -43,7 +43,7 @@ from tidemark.operators.mirror import (
     state_columns,
 )
 from tidemark.operators.sequence import ordered_sequence
-from tidemark.settings import new_run_folder
+from tidemark.settings import materialize, new_run_folder
 from tidemark.sources.inputs import InputTables
 from tidemark.sources.lakehouse import Lakehouse
 from tidemark.sources.logs import log_range
@@ -61,10 +61,16 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def offset_bounds(log: DataFrame) -> dict:
+    """Lowest and highest offset per (topic, partition) of a log, read from
+    the coordinate columns only."""
+    rows = log.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    return {(r["topic"], r["partition"]): (r["lo"], r["hi"]) for r in rows}
+
+
 def latest_offsets(log: DataFrame) -> dict:
     """Latest offset per (topic, partition): the end bound of a bounded read."""
-    rows = log.groupBy("topic", "partition").agg(F.max("offset").alias("hi")).collect()
-    return {(r["topic"], r["partition"]): r["hi"] for r in rows}
+    return {k: hi for k, (_, hi) in offset_bounds(log).items()}
 
 
 # ---------------------------------------------------------------------------
@@ -81,9 +87,11 @@ def ingest_changes(lake: Lakehouse, log: DataFrame, topics: list[str], clock: da
     """
     lake.ensure_table(BRONZE_TABLE, BRONZE_SCHEMA)
     topic_log = log.where(F.col("topic").isin(*topics))
-    bounded = log_range(topic_log, marks=marks, end_offsets=latest_offsets(topic_log))
+    bounds = offset_bounds(topic_log)
+    bounded = log_range(topic_log, marks=marks, end_offsets={k: hi for k, (_, hi) in bounds.items()})
     rows = change_bronze(bounded, F.lit(clock))
-    return lake.append_new(BRONZE_TABLE, rows, BRONZE_COORDINATES, BRONZE_SCHEMA)
+    ranges = [{"kafka_topic": t, "kafka_partition": p, "_lo": lo, "_hi": hi} for (t, p), (lo, hi) in bounds.items()]
+    return lake.append_new(BRONZE_TABLE, rows, BRONZE_COORDINATES, BRONZE_SCHEMA, bounds=ranges)
 
 
 def read_bronze(lake: Lakehouse) -> DataFrame:
@@ -124,7 +132,8 @@ class MirrorRefresh:
             return False
         self.seen = [(r["topic"], r["partition"], r["max_offset"]) for r in seen]
         state = self.current()
-        winners = mirror_winners(self.batch, self.spec)
+        # Stored once: key discovery and the merge both read the winners.
+        winners = materialize(mirror_winners(self.batch, self.spec), f"winners-{self.spec.name}")
         columns = state_columns(self.spec, state, winners)
         self.next_gen = (self.gen or 0) + 1
         self.lake.write_generation(self.table, self.next_gen, apply_winners(state, winners, self.spec, columns))

@@ -25,7 +25,7 @@ from tidemark.operators.trips import (
     type_trips,
 )
 from tidemark.plans.cdc import utc_now
-from tidemark.settings import new_run_folder
+from tidemark.settings import materialize, new_run_folder
 from tidemark.sources.inputs import InputTables
 from tidemark.sources.lakehouse import Lakehouse
 from tidemark.sources.logs import log_range
@@ -72,15 +72,16 @@ def merge_trip_silver(lake: Lakehouse, rows: DataFrame) -> list:
     The merged days are staged to a new folder first (a written table cuts
     the lineage so the days being read can be replaced).  Returns the days.
     """
-    dated = rows.withColumn("pickup_date", F.to_date("pickup_datetime"))
-    days = [r[0] for r in dated.select("pickup_date").distinct().collect()]
+    # Staged once on shared storage: the day list and the merge read it.
+    staged = materialize(rows.withColumn("pickup_date", F.to_date("pickup_datetime")), "trip-batch")
+    days = [r[0] for r in staged.select("pickup_date").distinct().collect()]
     if not days:
         return days
     existing = lake.read(SILVER_TABLE)
     current = None
     if existing is not None:
         current = existing.where(F.col("pickup_date").isin(days))
-    merged = apply_keyed(current, dated.select(*TRIP_KEY), dated, TRIP_KEY)
+    merged = apply_keyed(current, staged.select(*TRIP_KEY), staged, TRIP_KEY)
     staging = f"staging/trips-{uuid.uuid4().hex[:12]}"
     merged.select(*SILVER_COLUMNS, "pickup_date").write.mode("overwrite").parquet(lake.path(staging))
     lake.replace_partitions(SILVER_TABLE, lake.read(staging), ["pickup_date"])

@@ -78,19 +78,22 @@ class Lakehouse:
         writer.parquet(self.path(name))
 
     def append_new(self, name: str, df: DataFrame, coordinates: list[str],
-                   schema: str | None = None) -> DataFrame:
+                   schema: str | None = None, bounds: list[dict] | None = None) -> DataFrame:
         """Append rows whose coordinates are not stored yet; returns them.
 
         The stored side is read only within the incoming offset range of each
         partition (literal predicates reach the scan), so the check stays
-        proportional to the batch, not to the table.
+        proportional to the batch, not to the table.  ``bounds`` may give
+        those ranges (``{group columns..., "_lo", "_hi"}`` per partition)
+        when the caller already knows them.
         """
         existing = self.read(name, schema)
         fresh = df
         if existing is not None:
             *groups, offset = coordinates
-            bounds = (df.groupBy(*groups)
-                      .agg(F.min(offset).alias("_lo"), F.max(offset).alias("_hi")).collect())
+            if bounds is None:
+                bounds = [r.asDict() for r in df.groupBy(*groups)
+                          .agg(F.min(offset).alias("_lo"), F.max(offset).alias("_hi")).collect()]
             if not bounds:
                 return df
             window = None
