@@ -44,14 +44,14 @@ def test_cutoff_and_events(spark):
         "run_timestamp", F.lit(dt.datetime(2026, 5, 1, 20, 0, 0, 900000)).cast("timestamp"))
     cutoff = H.last_run_cutoff(runs)
     ms = int(dt.datetime(2026, 5, 1, 20, 0, 0, tzinfo=dt.timezone.utc).timestamp() * 1000)
-    assert cutoff.first()["cutoff_ms"] == ms
+    assert cutoff == ms
     bronze = spark.createDataFrame(
         [("appsrv.public.customers", "c", ms), ("appsrv.public.customers", "u", ms + 1),
          ("appsrv.public.drivers", "d", ms + 500)], "kafka_topic string, op string, ts_ms bigint")
     row = H.events_since(bronze, cutoff).first().asDict()
     assert row == {"events_c": 0, "events_u": 1, "events_d": 1, "events_r": 0, "new_customers": 0,
                    "updated_customers": 1, "deleted_customers": 0}
-    first_run = H.events_since(bronze, H.last_run_cutoff(None, spark)).first()
+    first_run = H.events_since(bronze, H.last_run_cutoff(None)).first()
     assert first_run["events_c"] == 1
 
 

@@ -125,28 +125,72 @@ def alert_episodes(health: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def last_run_cutoff(health: DataFrame | None, spark=None) -> DataFrame:
-    """One row: latest run time floored to the second, in epoch ms (NULL
-    without history)."""
+def last_run_cutoff(health: DataFrame | None) -> int | None:
+    """Latest run time floored to the second, in epoch ms; None without
+    history.  One number reaches the driver and becomes a literal filter."""
     if health is None:
-        return spark.createDataFrame([(None,)], "cutoff_ms bigint")
-    return health.agg((F.unix_seconds(F.max("run_timestamp")) * 1000).alias("cutoff_ms"))
+        return None
+    return health.agg((F.unix_seconds(F.max("run_timestamp")) * 1000).alias("c")).first()["c"]
 
 
-def events_since(bronze: DataFrame, cutoff: DataFrame) -> DataFrame:
-    """One row of op counts for bronze events after the cutoff.
+CUSTOMER_TOPIC = "appsrv.public.customers"
+
+
+def _after(cutoff_ms: int | None) -> Column:
+    return F.lit(True) if cutoff_ms is None else F.col("ts_ms") > F.lit(cutoff_ms)
+
+
+def event_counts(cutoff_ms: int | None, where: Column | None = None) -> list[Column]:
+    """Aggregates counting change events after the cutoff: per op over both
+    topics, and the customer topic's c, u and d (events, not distinct ids)."""
+    base = _after(cutoff_ms) if where is None else where & _after(cutoff_ms)
+    customers = F.col("kafka_topic") == CUSTOMER_TOPIC
+    return [
+        *[F.count_if(base & (F.col("op") == o)).alias(f"events_{o}") for o in OPS],
+        F.count_if(base & customers & (F.col("op") == "c")).alias("new_customers"),
+        F.count_if(base & customers & (F.col("op") == "u")).alias("updated_customers"),
+        F.count_if(base & customers & (F.col("op") == "d")).alias("deleted_customers"),
+    ]
+
+
+def events_since(bronze: DataFrame, cutoff_ms: int | None) -> DataFrame:
+    """One row of op counts for bronze events after the cutoff (all events
+    on a first run).  Absent ops count 0."""
+    return bronze.agg(*event_counts(cutoff_ms))
 
-    Counts both topics per op and the customer topic's c, u and d changes
-    (events, not distinct ids).  Absent ops count 0.
-    """
-    events = bronze.crossJoin(cutoff).where(
-        F.col("cutoff_ms").isNull() | (F.col("ts_ms") > F.col("cutoff_ms")))
-    customers = F.col("kafka_topic") == "appsrv.public.customers"
-    return events.agg(
-        *[F.count_if(F.col("op") == o).alias(f"events_{o}") for o in OPS],
-        F.count_if(customers & (F.col("op") == "c")).alias("new_customers"),
-        F.count_if(customers & (F.col("op") == "u")).alias("updated_customers"),
-        F.count_if(customers & (F.col("op") == "d")).alias("deleted_customers"))
+
+def tagged(tag: str, df: DataFrame) -> DataFrame:
+    """Narrow rows of one layer for a combined count: ``tag``, topic, op and
+    change time where the layer has them."""
+    cols = set(df.columns)
+    return df.select(F.lit(tag).alias("tag"),
+                     (F.col("kafka_topic") if "kafka_topic" in cols else F.lit(None)).cast("string").alias("kafka_topic"),
+                     (F.col("op") if "op" in cols else F.lit(None)).cast("string").alias("op"),
+                     (F.col("ts_ms") if "ts_ms" in cols else F.lit(None)).cast("bigint").alias("ts_ms"))
+
+
+def layer_figures(bronze: DataFrame, silver: list[DataFrame], source: list[DataFrame],
+                  cutoff_ms: int | None, now: datetime) -> DataFrame:
+    """All figures of a monitoring run in one aggregation over the tagged
+    rows of every layer: no joins between one-row results."""
+    rows = tagged("bronze", bronze)
+    for df in silver:
+        rows = rows.unionByName(tagged("silver", df))
+    for df in source:
+        rows = rows.unionByName(tagged("source", df))
+    is_bronze = F.col("tag") == "bronze"
+    newest = F.max(F.when(is_bronze, F.col("ts_ms")))
+    age_ms = F.lit(epoch_seconds(now) * 1000) - newest
+    return rows.agg(
+        *event_counts(cutoff_ms, is_bronze),
+        F.count_if(is_bronze).alias("bronze_row_count"),
+        F.count_if(F.col("tag") == "silver").alias("silver_row_count"),
+        F.count_if(F.col("tag") == "source").alias("source_row_count"),
+        newest.alias("newest_ts_ms"),
+        (age_ms / F.lit(1000.0)).cast("double").alias("processing_lag_seconds"),
+    ).withColumn("bronze_silver_delta", F.col("bronze_row_count") - F.col("silver_row_count")) \
+     .withColumn("silver_pg_delta", F.col("silver_row_count") - F.col("source_row_count")) \
+     .withColumn("run_timestamp", F.lit(now).cast("timestamp"))
 
 
 def processing_lag(bronze: DataFrame, now: datetime) -> DataFrame:
@@ -161,23 +205,3 @@ def processing_lag(bronze: DataFrame, now: datetime) -> DataFrame:
     age_ms = F.lit(epoch_seconds(now) * 1000) - newest
     return bronze.agg(newest.alias("newest_ts_ms"), (age_ms / F.lit(1000.0)).cast("double")
                       .alias("processing_lag_seconds"))
-
-
-def layer_deltas(bronze_rows: DataFrame, silver_rows: DataFrame, source_rows: DataFrame) -> DataFrame:
-    """One row from three one-row counts (columns ``n``)."""
-    row = (bronze_rows.select(F.col("n").alias("bronze_row_count"))
-           .crossJoin(silver_rows.select(F.col("n").alias("silver_row_count")))
-           .crossJoin(source_rows.select(F.col("n").alias("source_row_count"))))
-    return row.select(
-        "bronze_row_count", "silver_row_count", "source_row_count",
-        (F.col("bronze_row_count") - F.col("silver_row_count")).alias("bronze_silver_delta"),
-        (F.col("silver_row_count") - F.col("source_row_count")).alias("silver_pg_delta"))
-
-
-def count_rows(*dfs: DataFrame) -> DataFrame:
-    """One row ``n``: the summed row counts of ``dfs``."""
-    counts = [df.agg(F.count(F.lit(1)).alias("n")) for df in dfs]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.agg(F.sum("n").cast("bigint").alias("n"))

@@ -33,22 +33,15 @@ class MirrorFigures:
         self.customers = mirror_state(parsed, CUSTOMERS)
         self.drivers = mirror_state(parsed, DRIVERS)
 
-    def bronze_count(self) -> DataFrame:
-        return H.count_rows(self.bronze)
-
-    def silver_count(self) -> DataFrame:
-        return H.count_rows(self.customers, self.drivers)
-
-    def source_count(self) -> DataFrame:
-        return H.count_rows(self.inputs.src_customers, self.inputs.src_drivers)
+    def figures(self, cutoff_ms: int | None, now: datetime) -> DataFrame:
+        return H.layer_figures(self.bronze, [self.customers.select("id"), self.drivers.select("id")],
+                               [self.inputs.src_customers.select("id"), self.inputs.src_drivers.select("id")],
+                               cutoff_ms, now)
 
 
 def health_row(figures: MirrorFigures, history: DataFrame | None, now: datetime) -> DataFrame:
     """The one-row result of a monitoring run at ``now``."""
-    deltas = H.layer_deltas(figures.bronze_count(), figures.silver_count(), figures.source_count())
-    events = H.events_since(figures.bronze, H.last_run_cutoff(history, figures.bronze.sparkSession))
-    lag = H.processing_lag(figures.bronze, now).select("processing_lag_seconds")
-    row = events.crossJoin(deltas).crossJoin(lag).withColumn("run_timestamp", F.lit(now).cast("timestamp"))
+    row = figures.figures(H.last_run_cutoff(history), now)
     return row.select(*[F.col(c).cast("double" if c == "processing_lag_seconds" else
                                      ("timestamp" if c == "run_timestamp" else "bigint")).alias(c)
                         for c in H.HEALTH_COLUMNS])
@@ -148,28 +141,36 @@ def processing_lag(spark: SparkSession, folder: str, now: datetime = RUN_CLOCK)
 def layer_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze, silver and source counts and their differences."""
     f = MirrorFigures(InputTables(spark, folder))
-    return H.layer_deltas(f.bronze_count(), f.silver_count(), f.source_count())
+    return f.figures(None, RUN_CLOCK).select("bronze_row_count", "silver_row_count", "source_row_count",
+                                              "bronze_silver_delta", "silver_pg_delta")
 
 
 def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each source table."""
     inputs = InputTables(spark, folder)
-    return (inputs.src_customers.agg(F.count(F.lit(1)).alias("customers"))
-            .crossJoin(inputs.src_drivers.agg(F.count(F.lit(1)).alias("drivers"))))
+    rows = (inputs.src_customers.select(F.lit("customers").alias("t"))
+            .unionByName(inputs.src_drivers.select(F.lit("drivers").alias("t"))))
+    return rows.agg(F.count_if(F.col("t") == "customers").alias("customers"),
+                    F.count_if(F.col("t") == "drivers").alias("drivers"))
 
 
 def drift_by_table(spark: SparkSession, folder: str) -> DataFrame:
     """Silver against source counts per mirrored table."""
     f = MirrorFigures(InputTables(spark, folder))
-    pairs = (("customers", f.customers, f.inputs.src_customers), ("drivers", f.drivers, f.inputs.src_drivers))
+    sides = (("customers", "silver", f.customers), ("drivers", "silver", f.drivers),
+             ("customers", "source", f.inputs.src_customers), ("drivers", "source", f.inputs.src_drivers))
     rows = None
-    for name, silver, source in pairs:
-        row = (silver.agg(F.count(F.lit(1)).alias("silver_rows"))
-               .crossJoin(source.agg(F.count(F.lit(1)).alias("source_rows")))
-               .select(F.lit(name).alias("source_table"), "silver_rows", "source_rows"))
-        rows = row if rows is None else rows.unionByName(row)
+    for table, side, df in sides:
+        part = df.select(F.lit(table).alias("source_table"), F.lit(side).alias("side"))
+        rows = part if rows is None else rows.unionByName(part)
+    # Both tables appear even when one side has no rows at all.
+    tables = spark.createDataFrame([("customers", None), ("drivers", None)], "source_table string, side string")
+    counts = rows.unionByName(tables).groupBy("source_table").agg(
+        F.count_if(F.col("side") == "silver").alias("silver_rows"),
+        F.count_if(F.col("side") == "source").alias("source_rows"))
     delta = F.col("silver_rows") - F.col("source_rows")
-    return rows.select("source_table", "silver_rows", "source_rows", delta.alias("delta"), (delta == 0).alias("in_sync"))
+    return counts.select("source_table", "silver_rows", "source_rows", delta.alias("delta"),
+                         (delta == 0).alias("in_sync"))
 
 
 def reconcile_customers(spark: SparkSession, folder: str) -> DataFrame:

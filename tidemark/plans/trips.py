@@ -182,11 +182,19 @@ def trip_merge_stats(spark: SparkSession, folder: str) -> DataFrame:
     typed = type_trips(parse_trip_messages(batch, F.current_timestamp())).dropDuplicates(TRIP_COORDINATES)
     second = refined(inputs, batch)
     cond = [second[k].eqNullSafe(first_keys[k]) for k in TRIP_KEY]
-    flagged = second.join(first_keys, cond, "left").select(F.coalesce("_present", F.lit(False)).alias("_p"))
-    counts = typed.agg(F.count(F.lit(1)).alias("batch_records"),
-                       F.count_if(reject_reason(F.col("_malformed")).isNotNull()).alias("rejected"))
-    outcome = flagged.agg(F.count_if(~F.col("_p")).alias("inserted"), F.count_if(F.col("_p")).alias("updated"))
-    return counts.crossJoin(outcome)
+    flagged = second.join(first_keys, cond, "left").select(
+        F.lit("kept").alias("_t"), F.lit(None).cast("boolean").alias("_rejected"),
+        F.coalesce("_present", F.lit(False)).alias("_present"))
+    records = typed.select(F.lit("record").alias("_t"),
+                           reject_reason(F.col("_malformed")).isNotNull().alias("_rejected"),
+                           F.lit(None).cast("boolean").alias("_present"))
+    # One aggregation over both tagged inputs gives the single row.
+    rows = records.unionByName(flagged)
+    return rows.agg(
+        F.count_if(F.col("_t") == "record").alias("batch_records"),
+        F.count_if((F.col("_t") == "record") & F.col("_rejected")).alias("rejected"),
+        F.count_if((F.col("_t") == "kept") & ~F.col("_present")).alias("inserted"),
+        F.count_if((F.col("_t") == "kept") & F.col("_present")).alias("updated"))
 
 
 # ---------------------------------------------------------------------------
@@ -244,12 +252,16 @@ def trip_layer_check(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes of the trip layers and whether they agree."""
     inputs = InputTables(spark, folder)
     coords = distinct_coordinates(inputs.trip_messages.select("topic", "partition", "offset"))
-    bronze = coords.agg(F.count(F.lit(1)).alias("bronze_rows"))
-    silver = refined(inputs)
-    silver_n = silver.agg(F.count(F.lit(1)).alias("silver_rows"))
-    gold = hourly_zone_stats(silver).agg(F.count(F.lit(1)).alias("gold_rows"),
-                                         F.coalesce(F.sum("trip_count"), F.lit(0)).cast("bigint").alias("gold_trips"))
-    row = bronze.crossJoin(silver_n).crossJoin(gold)
+    silver = materialize(refined(inputs), "trip-silver")
+    gold = hourly_zone_stats(silver)
+    rows = (coords.select(F.lit("bronze").alias("_t"), F.lit(0).cast("bigint").alias("_n"))
+            .unionByName(silver.select(F.lit("silver").alias("_t"), F.lit(0).cast("bigint").alias("_n")))
+            .unionByName(gold.select(F.lit("gold").alias("_t"), F.col("trip_count").alias("_n"))))
+    row = rows.agg(F.count_if(F.col("_t") == "bronze").alias("bronze_rows"),
+                   F.count_if(F.col("_t") == "silver").alias("silver_rows"),
+                   F.count_if(F.col("_t") == "gold").alias("gold_rows"),
+                   F.coalesce(F.sum(F.when(F.col("_t") == "gold", F.col("_n"))), F.lit(0)).cast("bigint")
+                   .alias("gold_trips"))
     ok = ((F.col("gold_trips") == F.col("silver_rows")) & (F.col("silver_rows") <= F.col("bronze_rows"))
           & (F.col("gold_rows") <= F.col("silver_rows")) & (F.col("bronze_rows") > 0)
           & (F.col("silver_rows") > 0) & (F.col("gold_rows") > 0))
