@@ -85,11 +85,15 @@ def ingest_changes(lake: Lakehouse, log: DataFrame, topics: list[str], clock: da
     bronze are skipped, so reruns and backfills add nothing.  Returns the
     rows appended by this run.
     """
-    lake.ensure_table(BRONZE_TABLE, BRONZE_SCHEMA)
     topic_log = log.where(F.col("topic").isin(*topics))
     bounds = offset_bounds(topic_log)
     bounded = log_range(topic_log, marks=marks, end_offsets={k: hi for k, (_, hi) in bounds.items()})
-    rows = change_bronze(bounded, F.lit(clock))
+    rows = change_bronze(bounded, F.lit(clock)).select(*BRONZE_COLUMNS)
+    if not lake.exists(BRONZE_TABLE):
+        # First run: nothing stored to skip; the append creates the table.
+        lake.append(BRONZE_TABLE, rows)
+        lake.ensure_table(BRONZE_TABLE, BRONZE_SCHEMA)
+        return rows
     ranges = [{"kafka_topic": t, "kafka_partition": p, "_lo": lo, "_hi": hi} for (t, p), (lo, hi) in bounds.items()]
     return lake.append_new(BRONZE_TABLE, rows, BRONZE_COORDINATES, BRONZE_SCHEMA, bounds=ranges)
 
@@ -162,7 +166,7 @@ def seed_mirror(lake: Lakehouse, spec: MirrorSpec, marks: DataFrame, clock: date
     collected = load_marks(marks)
     bronze = read_bronze(lake).where(F.col("kafka_topic") == spec.topic)
     done = bronze.where(~above_marks(collected, *[F.col(c) for c in BRONZE_COORDINATES]))
-    winners = mirror_winners(done, spec)
+    winners = materialize(mirror_winners(done, spec), f"winners-{spec.name}")
     columns = state_columns(spec, None, winners)
     lake.write_generation(f"silver/{spec.name}", 1, apply_winners(None, winners, spec, columns))
     lake.commit_progress(f"silver_{spec.name}", marks, 1, clock)
