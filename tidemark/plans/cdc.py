@@ -32,7 +32,6 @@ from tidemark.operators.log import (
     load_marks,
     above_marks,
     max_offset_per_partition,
-    merge_marks,
 )
 from tidemark.operators.merge import CHANGE_ORDER, latest_changes, latest_per_key, merge_outcomes
 from tidemark.operators.mirror import (
