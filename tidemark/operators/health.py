@@ -116,13 +116,10 @@ def alert_episodes(health: DataFrame) -> DataFrame:
                             F.xxhash64(*[F.col(c) for c in HEALTH_COLUMNS]).alias("_tie"),
                             drift_flag().alias("_drift"), silence_flag().alias("_silence"), lag_flag().alias("_lag"))
     order = ["run_timestamp", "_lag_rank", "_tie"]
-    parts = []
-    for kind in ("drift", "silence", "lag"):
-        islands = running_islands(ordered, order, F.col(f"_{kind}"))
-        parts.append(islands.groupBy("island").agg(
-            F.min("run_timestamp").alias("started_at"), F.max("run_timestamp").alias("ended_at"),
-            F.count(F.lit(1)).alias("runs")).select(F.lit(kind).alias("alert"), "started_at", "ended_at", "runs"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    islands = running_islands(ordered, order, {"drift": "_drift", "silence": "_silence", "lag": "_lag"})
+    return islands.groupBy(F.col("flag").alias("alert"), "island").agg(
+        F.min("run_timestamp").alias("started_at"), F.max("run_timestamp").alias("ended_at"),
+        F.count(F.lit(1)).alias("runs")).drop("island")
 
 
 def last_run_cutoff(health: DataFrame | None) -> int | None:
