@@ -83,7 +83,10 @@ def merge_trip_silver(lake: Lakehouse, rows: DataFrame) -> list:
         current = existing.where(F.col("pickup_date").isin(days))
     merged = apply_keyed(current, staged.select(*TRIP_KEY), staged, TRIP_KEY)
     staging = f"staging/trips-{uuid.uuid4().hex[:12]}"
-    merged.select(*SILVER_COLUMNS, "pickup_date").write.mode("overwrite").parquet(lake.path(staging))
+    # Clustered by pickup time: days land in few files, and a busy day is
+    # still split over several tasks.
+    (merged.select(*SILVER_COLUMNS, "pickup_date").repartitionByRange("pickup_date", "pickup_datetime")
+     .write.mode("overwrite").parquet(lake.path(staging)))
     lake.replace_partitions(SILVER_TABLE, lake.read(staging), ["pickup_date"])
     return days
 
@@ -118,7 +121,8 @@ def write_gold(lake: Lakehouse, silver: DataFrame, days: list | None = None) ->
     those day partitions."""
     if days is not None:
         silver = silver.where(F.to_date("pickup_datetime").isin(days))
-    gold = hourly_zone_stats(silver).withColumn("pickup_date", F.to_date("pickup_hour"))
+    # A day of gold is at most 24 hours x zones rows: one task per day.
+    gold = hourly_zone_stats(silver).withColumn("pickup_date", F.to_date("pickup_hour")).repartition("pickup_date")
     lake.replace_partitions(GOLD_TABLE, gold, ["pickup_date"])
     stored = lake.read(GOLD_TABLE)
     if days is not None:
