@@ -29,12 +29,16 @@ class InputTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare_session(spark)
         self.folder = folder.rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return widen(self.spark.read.parquet(self.path(name)))
+        """The table as a (lazy) DataFrame; each table is resolved once."""
+        if name not in self._tables:
+            self._tables[name] = widen(self.spark.read.parquet(self.path(name)))
+        return self._tables[name]
 
     @property
     def change_messages(self) -> DataFrame:
