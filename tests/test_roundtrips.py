@@ -66,3 +66,18 @@ def test_crash_between_state_and_progress_replays_the_batch(spark, sf0001):
     clean = mirror_state(change_bronze(log, F.current_timestamp()), CUSTOMERS)
     assert recovered.exceptAll(clean.select(*recovered.columns)).count() == 0
     assert clean.count() == recovered.count()
+
+
+def test_second_lakehouse_cycle_changes_nothing(spark, sf0001):
+    from tidemark.plans import cycle, health
+
+    rows = sorted(cycle.lakehouse_cycle(spark, sf0001).collect(), key=lambda r: r["run_timestamp"])
+    assert len(rows) == 2
+    first, second = rows
+    for c in ("bronze_row_count", "silver_row_count", "silver_pg_delta"):
+        assert first[c] == second[c]
+    assert sum(second[f"events_{o}"] for o in "cudr") == 0
+    layers = health.layer_deltas(spark, sf0001).first()
+    assert first["bronze_row_count"] == layers["bronze_row_count"]
+    assert first["silver_row_count"] == layers["silver_row_count"]
+    assert first["passed"] == (layers["silver_pg_delta"] == 0)

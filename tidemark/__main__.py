@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import cdc, health, logs, streams, trips
+from tidemark.plans import cdc, cycle, health, logs, streams, trips
 
-MODULES = (cdc, trips, health, logs, streams)
+MODULES = (cdc, trips, health, logs, streams, cycle)
 
 
 def find_job(name: str):
