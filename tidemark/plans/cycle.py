@@ -25,7 +25,6 @@ from tidemark.operators import health as H
 from tidemark.operators.dimension import zone_lookup
 from tidemark.operators.evolution import CUSTOMERS, DRIVERS, MIRRORS
 from tidemark.operators.log import max_offset_per_partition, merge_marks
-from tidemark.operators.trips import BRONZE_SCHEMA as TRIP_BRONZE_SCHEMA
 from tidemark.operators.trips import refine_trips
 from tidemark.plans import cdc, trips
 from tidemark.plans.health import record_run
@@ -82,5 +81,3 @@ def lakehouse_cycle(spark: SparkSession, folder: str) -> DataFrame:
     second = run_cycle(lake, inputs, cdc.utc_now())
     return spark.createDataFrame(first_rows, first.schema).unionByName(second)
 
-
-__all__ = ["run_cycle", "lakehouse_cycle", "TRIP_BRONZE_SCHEMA"]
