@@ -56,3 +56,25 @@ def stream_log(spark: SparkSession, path: str, fmt: str = "parquet", options: di
         if file_name:
             reader = reader.option("pathGlobFilter", file_name)
     return reader.load(path) if fmt != "kafka" else reader.load()
+
+
+# Trip log stream options on Kafka: from the earliest offset, at most 50,000
+# offsets per micro-batch.
+TRIP_STREAM_OPTIONS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "50000"}
+
+
+def kafka_log_stream(spark: SparkSession, bootstrap: str, topics: list[str],
+                     options: dict | None = None) -> DataFrame:
+    """A Kafka stream of the given topics with Kafka's own columns."""
+    opts = {"kafka.bootstrap.servers": bootstrap, "subscribe": ",".join(topics), **TRIP_STREAM_OPTIONS,
+            **(options or {})}
+    return stream_log(spark, None, fmt="kafka", options=opts)
+
+
+def kafka_log_range(spark: SparkSession, bootstrap: str, topic: str, starting: str = "earliest",
+                    ending: str = "latest") -> DataFrame:
+    """A bounded Kafka read of one topic between offset bounds (JSON offset
+    specs or ``earliest``/``latest``)."""
+    return read_log(spark, None, fmt="kafka", options={
+        "kafka.bootstrap.servers": bootstrap, "subscribe": topic,
+        "startingOffsets": starting, "endingOffsets": ending})
