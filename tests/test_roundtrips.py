@@ -81,3 +81,17 @@ def test_second_lakehouse_cycle_changes_nothing(spark, sf0001):
     assert first["bronze_row_count"] == layers["bronze_row_count"]
     assert first["silver_row_count"] == layers["silver_row_count"]
     assert first["passed"] == (layers["silver_pg_delta"] == 0)
+
+
+def test_plain_append_duplicates_bronze_but_not_the_mirror(spark, sf0001):
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    log = spark.read.parquet(f"{sf0001}/change_messages.parquet")
+    clock = cdc.utc_now()
+    cdc.ingest_changes(lake, log, [CUSTOMERS.topic], clock, skip_stored=False)
+    once = cdc.read_bronze(lake).count()
+    cdc.ingest_changes(lake, log, [CUSTOMERS.topic], clock, skip_stored=False)
+    assert cdc.read_bronze(lake).count() == 2 * once
+    state = cdc.MirrorRefresh(lake, CUSTOMERS, clock).run()
+    clean = mirror_state(change_bronze(log, F.current_timestamp()), CUSTOMERS)
+    assert state.exceptAll(clean.select(*state.columns)).count() == 0
+    assert state.count() == clean.count()

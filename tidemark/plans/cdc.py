@@ -77,19 +77,20 @@ def latest_offsets(log: DataFrame) -> dict:
 # ---------------------------------------------------------------------------
 
 def ingest_changes(lake: Lakehouse, log: DataFrame, topics: list[str], clock: datetime,
-                   marks: DataFrame | None = None) -> DataFrame:
+                   marks: DataFrame | None = None, skip_stored: bool = True) -> DataFrame:
     """Bounded read of each change topic into the append-only bronze table.
 
     The upper bounds are fixed when the run starts; coordinates already in
-    bronze are skipped, so reruns and backfills add nothing.  Returns the
-    rows appended by this run.
+    bronze are skipped, so reruns and backfills add nothing.  With
+    ``skip_stored=False`` every record is appended again (plain append);
+    the mirrors tolerate the repeats.  Returns the rows appended.
     """
     topic_log = log.where(F.col("topic").isin(*topics))
     bounds = offset_bounds(topic_log)
     bounded = log_range(topic_log, marks=marks, end_offsets={k: hi for k, (_, hi) in bounds.items()})
     rows = change_bronze(bounded, F.lit(clock)).select(*BRONZE_COLUMNS)
-    if not lake.exists(BRONZE_TABLE):
-        # First run: nothing stored to skip; the append creates the table.
+    if not skip_stored or not lake.exists(BRONZE_TABLE):
+        # First run (nothing stored to skip) or plain append.
         lake.append(BRONZE_TABLE, rows)
         lake.ensure_table(BRONZE_TABLE, BRONZE_SCHEMA)
         return rows
