@@ -70,7 +70,7 @@ class MirrorDriftError(RuntimeError):
 
 
 def validate_mirror(spark: SparkSession, folder: str, now: datetime = RUN_CLOCK) -> DataFrame:
-    """Verdict of a monitoring run: saved first, then judged on drift."""
+    """Outcome of a monitoring run: saved first, then checked for drift."""
     inputs = InputTables(spark, folder)
     lake = Lakehouse(spark, new_run_folder(spark, "validate"))
     row = health_row(MirrorFigures(inputs), inputs.health_runs, now)

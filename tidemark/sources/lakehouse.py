@@ -50,9 +50,8 @@ class Lakehouse:
         if schema is not None:
             reader = reader.schema(schema)
         try:
-            df = reader.parquet(self.path(name))
-            df.schema  # noqa: B018 - resolves the path now
-            return df
+            # Resolving the path (and schema) here raises for a missing table.
+            return reader.parquet(self.path(name))
         except AnalysisException as error:
             if _missing_path(error):
                 return None
