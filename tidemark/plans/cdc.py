@@ -36,6 +36,7 @@ from tidemark.operators.log import (
 from tidemark.operators.merge import CHANGE_ORDER, latest_changes, latest_per_key, merge_outcomes
 from tidemark.operators.mirror import (
     apply_winners,
+    conform,
     merge_columns,
     mirror_state,
     mirror_winners,
@@ -102,65 +103,107 @@ def read_bronze(lake: Lakehouse) -> DataFrame:
     return lake.read(BRONZE_TABLE, BRONZE_SCHEMA)
 
 
+# Mirrors are stored in hash buckets of the id; a merge rewrites only the
+# buckets its ids fall in.
+MIRROR_BUCKETS = 16
+
+
+def bucket_of(key: Column, buckets: int = MIRROR_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def read_mirror(lake: Lakehouse, spec: MirrorSpec, buckets: list[int] | None = None) -> DataFrame | None:
+    """The stored mirror (None before its first merge), columns in order.
+
+    Bucket files written by different merges may carry different columns;
+    they are read with merged schemas.  Rows with a NULL id only mark a
+    rewritten bucket (it may have lost all rows) and are left out.
+    """
+    path = lake.path(f"silver/{spec.name}")
+    try:
+        table = lake.spark.read.option("mergeSchema", "true").parquet(path)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            return None
+        raise
+    if buckets is not None:
+        table = table.where(F.col("bucket").isin(buckets))
+    names = [c for c in table.columns if c != "bucket"]
+    added = sorted(c for c in names if c not in spec.base_columns)
+    return conform(table.where(F.col("id").isNotNull()), spec, list(spec.base_columns) + added)
+
+
+def write_mirror(lake: Lakehouse, spec: MirrorSpec, rows: DataFrame, buckets: list[int]) -> None:
+    """Replace the given buckets of the stored mirror with ``rows``.
+
+    Every listed bucket gets a marker row, so a bucket whose ids were all
+    deleted is still replaced.  The rows are staged first: the buckets being
+    replaced may be the ones the rows were computed from.
+    """
+    spark = lake.spark
+    marked = spark.createDataFrame([(b,) for b in buckets], "bucket int").select(
+        *[F.lit(None).cast(spec.type_of(c)).alias(c) for c in rows.columns], "bucket")
+    out = rows.withColumn("bucket", bucket_of(F.col("id"))).unionByName(marked)
+    staged = materialize(out.repartition("bucket"), f"mirror-{spec.name}")
+    lake.replace_partitions(f"silver/{spec.name}", staged, ["bucket"])
+
+
 class MirrorRefresh:
     """One incremental merge of a mirror table from bronze.
 
-    ``write_state`` writes the next generation; ``commit`` then records the
-    progress (highest offset per partition, rejected records included) that
-    names it.  A failure between the two leaves the previous generation
-    current; running the refresh again re-applies the same batch, which
-    yields the same state.  Only marks (one row per log partition) and key
-    names reach the driver.
+    ``write_state`` rewrites the buckets holding the batch's ids; ``commit``
+    then records the progress (highest offset per partition, rejected
+    records included).  A failure between the two leaves the progress
+    behind; running the refresh again re-applies the same batch to the
+    rewritten buckets, which yields the same state.  Only marks (one row per
+    log partition), bucket numbers and key names reach the driver.
     """
 
     def __init__(self, lake: Lakehouse, spec: MirrorSpec, clock: datetime,
                  batch: DataFrame | None = None):
         self.lake, self.spec, self.clock = lake, spec, clock
         self.consumer = f"silver_{spec.name}"
-        self.table = f"silver/{spec.name}"
-        self.marks, self.gen = lake.progress_state(self.consumer)
+        self.marks, _ = lake.progress_state(self.consumer)
         if batch is None:
             bronze = read_bronze(lake).where(F.col("kafka_topic") == spec.topic)
             batch = bronze.where(above_marks(self.marks, *[F.col(c) for c in BRONZE_COORDINATES]))
         self.batch = batch
         self.seen: list[tuple] = []
-        self.next_gen: int | None = None
 
     def current(self) -> DataFrame | None:
-        return self.lake.read_generation(self.table, self.gen)
+        return read_mirror(self.lake, self.spec)
 
     def write_state(self) -> bool:
-        """Write the next state; False (and no write) for an empty batch."""
+        """Rewrite the touched buckets; False (and no write) for an empty batch."""
         seen = max_offset_per_partition(self.batch, *BRONZE_COORDINATES).collect()
         if not seen:
             return False
         self.seen = [(r["topic"], r["partition"], r["max_offset"]) for r in seen]
-        state = self.current()
-        # Stored once: key discovery and the merge both read the winners.
+        # Stored once: key discovery, the bucket list and the merge read it.
         winners = materialize(mirror_winners(self.batch, self.spec), f"winners-{self.spec.name}")
+        buckets = [r[0] for r in winners.select(bucket_of(F.col("id"))).distinct().collect()]
+        state = read_mirror(self.lake, self.spec, buckets)
         columns = state_columns(self.spec, state, winners)
-        self.next_gen = (self.gen or 0) + 1
-        self.lake.write_generation(self.table, self.next_gen, apply_winners(state, winners, self.spec, columns))
+        write_mirror(self.lake, self.spec, apply_winners(state, winners, self.spec, columns), buckets)
         return True
 
     def commit(self) -> None:
         marks = {(t, p): m for t, p, m in self.marks}
         for t, p, m in self.seen:
             marks[(t, p)] = max(m, marks.get((t, p), m))
-        self.lake.commit_marks(self.consumer, marks, self.next_gen, self.clock)
+        self.lake.commit_marks(self.consumer, marks, None, self.clock)
 
     def run(self) -> DataFrame:
         if self.write_state():
             self.commit()
-            return self.lake.read_generation(self.table, self.next_gen)
         return self.current()
 
 
 def seed_mirror(lake: Lakehouse, spec: MirrorSpec, marks: DataFrame, clock: datetime) -> DataFrame:
     """Build the state that matches stored marks and record it as current.
 
-    The state is rebuilt from bronze records at or below the marks; it is
-    written as the first generation with the marks as its progress.
+    The state is rebuilt from bronze records at or below the marks and
+    stored with the marks as its progress.
     """
     marks = marks.where(F.col("topic") == spec.topic).select("topic", "partition", "max_offset")
     collected = load_marks(marks)
@@ -168,13 +211,13 @@ def seed_mirror(lake: Lakehouse, spec: MirrorSpec, marks: DataFrame, clock: date
     done = bronze.where(~above_marks(collected, *[F.col(c) for c in BRONZE_COORDINATES]))
     winners = materialize(mirror_winners(done, spec), f"winners-{spec.name}")
     columns = state_columns(spec, None, winners)
-    lake.write_generation(f"silver/{spec.name}", 1, apply_winners(None, winners, spec, columns))
-    lake.commit_progress(f"silver_{spec.name}", marks, 1, clock)
-    return lake.read_generation(f"silver/{spec.name}", 1)
+    write_mirror(lake, spec, apply_winners(None, winners, spec, columns), list(range(MIRROR_BUCKETS)))
+    lake.commit_progress(f"silver_{spec.name}", marks, None, clock)
+    return read_mirror(lake, spec)
 
 
 def current_mirror(lake: Lakehouse, spec: MirrorSpec) -> DataFrame | None:
-    return lake.read_generation(f"silver/{spec.name}", lake.progress_generation(f"silver_{spec.name}"))
+    return read_mirror(lake, spec)
 
 
 # ---------------------------------------------------------------------------
@@ -316,8 +359,7 @@ def cdc_batched_replay(spark: SparkSession, folder: str) -> DataFrame:
 
     day_number = day_of(F.col("kafka_timestamp"))
     state, days = replay_batches(bronze, CUSTOMERS, day_of)
-    gen = len(days)
-    lake.write_generation(f"silver/{CUSTOMERS.name}", gen, state)
+    write_mirror(lake, CUSTOMERS, state, list(range(MIRROR_BUCKETS)))
     per_day = (bronze.withColumn("_day", day_number)
                .groupBy("_day", "kafka_topic", "kafka_partition").agg(F.max("kafka_offset").alias("m")).collect())
     marks: dict = {}
@@ -329,7 +371,7 @@ def cdc_batched_replay(spark: SparkSession, folder: str) -> DataFrame:
                 marks[key] = max(r["m"], marks.get(key, r["m"]))
         entries += [(t, p, m, i) for (t, p), m in marks.items()]
     lake.commit_mark_entries(f"silver_{CUSTOMERS.name}", entries, clock)
-    return lake.read_generation(f"silver/{CUSTOMERS.name}", gen)
+    return read_mirror(lake, CUSTOMERS)
 
 
 def state_as_of_with_marks(bronze: DataFrame, spec: MirrorSpec, as_of_ms: int) -> tuple[DataFrame, DataFrame]:
