@@ -3,11 +3,10 @@
 * Append tables (bronze): new rows are appended; rows whose log
   coordinates are already stored are skipped, so a rerun or a backfill over
   an ingested range adds nothing.
-* Generation tables (change mirrors): each merge writes the whole next state
-  to a new ``gen=<n>`` folder; the progress log names the generation that
-  matches its marks.  A crash after the state write but before the progress
-  write leaves the previous generation current, and the rerun rewrites the
-  next one.
+* Generation tables: a whole state written to a new ``gen=<n>`` folder,
+  for states that are rebuilt as a whole.
+* Partitioned tables (change mirrors by id bucket, trips by pickup day):
+  only the partitions present in a result are replaced.
 * Day-partitioned tables (trip silver and gold): only the day partitions
   present in a result are replaced.
 * Progress log: append-only ``(topic, partition, max_offset, updated_at,
