@@ -95,3 +95,16 @@ def test_plain_append_duplicates_bronze_but_not_the_mirror(spark, sf0001):
     clean = mirror_state(change_bronze(log, F.current_timestamp()), CUSTOMERS)
     assert state.exceptAll(clean.select(*state.columns)).count() == 0
     assert state.count() == clean.count()
+
+
+def test_bucket_emptied_by_deletes_is_replaced(spark):
+    from tests.builders import envelope, log, record
+
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    clock = cdc.utc_now()
+    created = [record(envelope("c", after={"id": i, "name": f"n{i}"}, ts_ms=i), i) for i in range(1, 4)]
+    cdc.ingest_changes(lake, log(spark, created), [CUSTOMERS.topic], clock)
+    assert cdc.MirrorRefresh(lake, CUSTOMERS, clock).run().count() == 3
+    deleted = created + [record(envelope("d", before={"id": i}, ts_ms=10 + i), 10 + i) for i in range(1, 4)]
+    cdc.ingest_changes(lake, log(spark, deleted), [CUSTOMERS.topic], clock)
+    assert cdc.MirrorRefresh(lake, CUSTOMERS, clock).run().count() == 0
