@@ -8,7 +8,10 @@ usually do, instead of failing the whole record.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,19 +29,27 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@lru_cache(maxsize=None)
+def _single_machine_folder(application: str) -> str:
+    return tempfile.mkdtemp(prefix="tidemark-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for tables and checkpoints written by jobs.
 
-    This is ``spark.checkpoint.dir`` when the cluster names one.  Without it
-    the session's warehouse folder is used, which is where Spark itself
-    keeps managed tables.
+    This is the folder that ``spark.checkpoint.dir`` names.  A session whose
+    driver and executors are one process (master ``local`` or ``local[n]``)
+    may leave it unset and gets a new temporary folder; on a cluster a
+    missing setting is an error, because executors would not find each
+    other's files.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir() if hasattr(spark, "sparkContext") else None
-    if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir")
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    context = spark.sparkContext
+    if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return _single_machine_folder(context.applicationId)
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
@@ -47,23 +58,14 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
-    """Cut the lineage of ``df`` on reliable shared storage.
-
-    With a checkpoint folder (``spark.checkpoint.dir``) this is an eager
-    ``checkpoint()``; otherwise ``df`` is written as a Parquet table in a new
-    folder under :func:`shared_folder` and read back.  Either way every
-    later use sees the same rows, even for plans that contain
-    nondeterministic steps, and lost executors do not force a recompute of
-    the upstream stages.
+    """Cut the lineage of ``df``: write it as Parquet in a new folder under
+    :func:`shared_folder` and read it back.
+
+    Every later use sees the same rows, even for plans with nondeterministic
+    steps, lost executors do not force a recompute of the stages above, and
+    later reads still prune columns and know the table's size.
     """
     spark = df.sparkSession
-    checkpoint_dir = None
-    try:
-        checkpoint_dir = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        checkpoint_dir = None
-    if checkpoint_dir:
-        return df.checkpoint(eager=True)
     path = new_run_folder(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
