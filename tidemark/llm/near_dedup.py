@@ -12,9 +12,9 @@ reaches a threshold; linked documents form groups and the smallest
    The population count of the XOR of two odd sketches estimates how far
    apart the sets are; pairs that may reach the threshold are confirmed on
    the full sets.
-4. Buckets that still hold several groups compare the sketches of members of
-   different groups, in blocks, and those pairs are confirmed the same way.
-   So a bucket whose members are all alike never emits all its pairs.
+4. Buckets that still hold several groups compare members of different groups
+   in blocks, again by sketches and then by full sets, and report only links
+   that join groups.  So no bucket ever emits all its pairs.
 
 With 25 bands of 4 values a pair at similarity 0.8 shares no band with a
 probability of 2 in a million.
@@ -43,7 +43,7 @@ SKETCH_WORDS = 8
 #: standard deviations of a sample of 100 values.
 SLACK = 0.2
 #: Members of a bucket that are compared in one task at a time.
-BLOCK = 2048
+BLOCK = 1024
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _RANDOM = np.random.default_rng(20240229)
@@ -98,6 +98,11 @@ def _features(width: int):
     return run
 
 
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both > 0 and 100 * both >= percent * (len(x) + len(y) - both)
+
+
 def _reaches(percent: int, width: int):
     """Keeps the pairs whose full shingle sets reach ``percent``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,9 +120,7 @@ def _reaches(percent: int, width: int):
             ids_a, ids_b = rows.column("a").to_pylist(), rows.column("b").to_pylist()
             kept = []
             for a, b, left, right in zip(ids_a, ids_b, lefts, rights):
-                x, y = shingles(a, left), shingles(b, right or b"")
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                kept.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
+                kept.append(_alike(shingles(a, left), shingles(b, right or b""), percent))
             yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b")], names=["a", "b"]).filter(pa.array(kept, pa.bool_()))
     return run
 
@@ -136,22 +139,30 @@ def _flipped(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("int")), F.lit(0), lambda s, x: s + x)
 
 
-def _close_across_groups(limit: int):
-    """Pairs of one block pair of a bucket whose sketches are close and whose
-    members belong to different groups."""
+def _joining_links(limit: int, percent: int, width: int):
+    """Links between different groups in one pair of blocks of a bucket, as many
+    as it takes to join them.  Each pair is looked at only in the first band
+    that it shares."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        first, second = int(rows["i"].iloc[0]), int(rows["j"].iloc[0])
-        left, right = rows[rows["block"] == first], rows[rows["block"] == second]
-        sketches = [np.array(x["sketch"].tolist(), np.int64).view(np.uint64).reshape(len(x), SKETCH_WORDS) for x in (left, right)]
+        hashes, first, second = WordHashes(), rows["i"].iloc[0], rows["j"].iloc[0]
+        rows = rows.sort_values(["block", "doc_id"], ignore_index=True)
+        ids, band = rows["doc_id"].to_numpy(), int(rows["band"].iloc[0])
+        sketches, bands = np.stack(rows["sketch"]).view(np.uint64), np.stack(rows["bands"])
+        sets = [shingle_set(t.encode(), width, hashes) for t in rows["text"]]
+        sizes = np.array([len(s) for s in sets])
+        group = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+        start = 0 if first == second else int((rows["block"] == first).sum())
         found = []
-        for start in range(0, len(left), 256):
-            near = np.bitwise_count(sketches[0][start:start + 256, None] ^ sketches[1][None]).sum(axis=2, dtype=np.int64) <= limit
-            near &= left["component"].to_numpy()[start:start + 256, None] != right["component"].to_numpy()[None]
-            x, y = np.nonzero(near)
-            found.append(np.stack([left["doc_id"].to_numpy()[start + x], right["doc_id"].to_numpy()[y]], axis=1))
-        pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        return pd.DataFrame({"a": pairs.max(axis=1), "b": pairs.min(axis=1)}).drop_duplicates()
+        for x in range(len(rows) if first == second else start):
+            others = np.arange(max(x + 1, start), len(rows))
+            others = others[(group[others] != group[x]) & (100 * np.minimum(sizes[others], sizes[x]) >= percent * np.maximum(sizes[others], sizes[x]))]
+            others = others[np.bitwise_count(sketches[others] ^ sketches[x]).sum(axis=1, dtype=np.int64) <= limit]
+            others = others[(bands[others, :band] != bands[x, :band]).all(axis=1)]
+            for y in others:
+                if group[x] != group[y] and _alike(sets[x], sets[y], percent):
+                    found.append((max(ids[x], ids[y]), min(ids[x], ids[y])))
+                    group[group == group[y]] = group[x]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
     return run
 
 
@@ -171,12 +182,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                           .select("same", "x.*"), "classes")
     sketches = classes.select("doc_id", "text_hash", "sketch")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs ``a, b`` that reach the threshold."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(sketches, "doc_id").select("doc_id", "text_hash")
-        needed = materialize(texts.join(wanted, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"]), "texts")
-        side = lambda x: needed.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
-        return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(_reaches(percent, shingle_words), "a long, b long")
+    def with_texts(ids: DataFrame) -> DataFrame:
+        """``doc_id, text`` of the given classes."""
+        wanted = ids.distinct().join(sketches, "doc_id").select("doc_id", "text_hash")
+        return materialize(texts.join(wanted, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"]).drop("text_hash"), "texts")
 
     limit = _flipped_limit(percent)
     members = classes.select("doc_id", F.posexplode("bands").alias("band", "value"))
@@ -184,7 +193,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     pairs = members.join(buckets, ["band", "value"]).where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
     side = lambda x: sketches.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}"))
     tried = materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(_flipped(F.col("sketch_a"), F.col("sketch_b")) <= limit).select("a", "b"), "pairs")
-    links = materialize(confirmed(tried), "links")
+    needed = with_texts(tried.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    side = lambda x: needed.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
+    links = materialize(tried.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(_reaches(percent, shingle_words), "a long, b long"), "links")
     groups = connected_components(links)
 
     placed = members.join(buckets.where("members > 2"), ["band", "value"]).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
@@ -192,13 +203,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     placed = materialize(placed, "placed")
     split = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "value")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    open_members = placed.join(split, ["band", "value"]).join(sketches.drop("text_hash"), "doc_id") \
+    open_members = materialize(placed.join(split, ["band", "value"]), "open")
+    open_members = open_members.join(classes.select("doc_id", "sketch", "bands"), "doc_id").join(with_texts(open_members.select("doc_id")), "doc_id") \
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))) \
         .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
-    more = open_members.groupBy("band", "value", "i", "j").applyInPandas(_close_across_groups(limit), "a long, b long").distinct()
-    more = materialize(more.join(tried, ["a", "b"], "left_anti"), "pairs")
-    groups = connected_components(links.unionByName(confirmed(more)))
+    more = open_members.groupBy("band", "value", "i", "j").applyInPandas(_joining_links(limit, percent, shingle_words), "a long, b long")
+    groups = connected_components(links.unionByName(more))
 
     rows = features.select("doc_id", "text_hash", "n_shingles", "same") \
         .join(classes.select("same", F.col("doc_id").alias("first")), "same", "left") \
