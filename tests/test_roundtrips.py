@@ -1,6 +1,5 @@
 """Round trips and brute-force replays of the stored pipelines."""
 
-import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -27,17 +26,24 @@ def test_snapshot_messages_decode_back_to_the_source(spark, sf001):
     assert src.exceptAll(state.select(*cols)).count() == 0
 
 
-def test_one_pass_day_replay_equals_day_by_day_refreshes(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    one_pass = cdc.cdc_batched_replay(spark, folder)
+def test_restored_mirror_catches_up(spark):
+    """Rows and marks of an earlier day become current together, and the next
+    merge continues from there."""
+    from tests.builders import envelope, log, record
+
+    day = 24 * 60
+    rows = [record(envelope("c", after={"id": 1, "name": "a"}, ts_ms=1), 1), record(envelope("c", after={"id": 2, "name": "b"}, ts_ms=2), 2),
+            record(envelope("u", after={"id": 1, "name": "wrong"}, ts_ms=3), 3, minutes=day),
+            record(envelope("d", before={"id": 2}, ts_ms=4), 1, partition=1, minutes=2 * day)]
     lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    log = spark.read.parquet(f"{folder}/change_messages.parquet")
-    cdc.ingest_changes(lake, log, [CUSTOMERS.topic], cdc.utc_now())
-    brute = cdc.replay_day_by_day(lake, CUSTOMERS, cdc.utc_now())
-    assert sorted(one_pass.columns) == sorted(brute.columns)
-    cols = one_pass.columns
-    assert one_pass.select(*cols).exceptAll(brute.select(*cols)).count() == 0
-    assert brute.select(*cols).exceptAll(one_pass.select(*cols)).count() == 0
+    cdc.ingest_changes(lake, log(spark, rows), [CUSTOMERS.topic], cdc.utc_now())
+    generations = cdc.store_daily_generations(lake, CUSTOMERS)
+    assert sorted((r["generation"], r["partition"], r["max_offset"], r["row_count"]) for r in generations.collect()) == [
+        (1, 0, 2, 2), (2, 0, 3, 2), (3, 0, 3, 1), (3, 1, 1, 1)]
+    names = lambda df: sorted(map(tuple, df.select("id", "name").collect()))
+    assert names(cdc.restore_mirror(lake, CUSTOMERS, generations.where("generation = 1"), cdc.utc_now())) == [(1, "a"), (2, "b")]
+    assert lake.progress_state("silver_customers")[0] == [(CUSTOMERS.topic, 0, 2)]
+    assert names(cdc.MirrorRefresh(lake, CUSTOMERS, cdc.utc_now()).run()) == [(1, "wrong")]
 
 
 def test_rerun_leaves_state_and_progress_unchanged(spark, sf0001):
@@ -97,7 +103,7 @@ def test_plain_append_duplicates_bronze_but_not_the_mirror(spark, sf0001):
     assert state.count() == clean.count()
 
 
-def test_bucket_emptied_by_deletes_is_replaced(spark):
+def test_mirror_emptied_by_deletes_is_replaced(spark):
     from tests.builders import envelope, log, record
 
     lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))

@@ -10,7 +10,7 @@ from tidemark.operators.log import distinct_coordinates
 from tidemark.operators.trips import trip_bronze
 from tidemark.plans import cdc, streams, trips
 from tidemark.sources.lakehouse import Lakehouse
-from tidemark.sources.logs import stream_log
+from tidemark.sources.logs import stream_log, table_files
 from tidemark.streaming.bronze import run_once
 
 TRIP_FIELDS = [c for c in streams.TRIP_BRONZE_COLUMNS if c != "ingested_at"]
@@ -43,9 +43,9 @@ def test_trip_bronze_continuous_equals_one_shot(spark, sf0001):
 def test_restart_resumes_without_repeats(spark, sf0001):
     lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     checkpoint = lake.path("_checkpoints/bronze")
-    stream = stream_log(spark, sf0001, file_name="change_messages.parquet")
+    stream = stream_log(spark, table_files(sf0001, "change_messages"))
     first = run_once(lake, stream, "cdc_bronze", "changes", checkpoint).count()
-    again = run_once(lake, stream_log(spark, sf0001, file_name="change_messages.parquet"),
+    again = run_once(lake, stream_log(spark, table_files(sf0001, "change_messages")),
                      "cdc_bronze", "changes", checkpoint).count()
     assert first == again > 0
     coords = lake.read("cdc_bronze").groupBy("kafka_topic", "kafka_partition", "kafka_offset").count()
@@ -92,3 +92,11 @@ def test_bronze_rerun_adds_nothing(spark, sf0001):
     cdc.ingest_changes(lake, log, topics, cdc.utc_now())
     assert cdc.read_bronze(lake).count() == n == change_bronze(log, F.current_timestamp()).count()
     assert os.path.isdir(lake.path("cdc_bronze"))
+
+
+def test_streams_read_logs_stored_as_folders(spark, sf0001, tmp_path):
+    for name in ("trip_messages", "change_messages"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job, columns in ((streams.trips_bronze_stream, ["kafka_partition", "kafka_offset"]),
+                         (streams.cdc_bronze_stream, ["kafka_topic", "kafka_partition", "kafka_offset"])):
+        assert _rows(job(spark, str(tmp_path)), columns) == _rows(job(spark, sf0001), columns) != []

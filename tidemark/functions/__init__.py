@@ -3,19 +3,13 @@
 from tidemark.functions.decimal import decode_connector_decimal
 from tidemark.functions.json import (
     image_map,
-    is_json_object,
     raw_member_text,
     safe_identifier,
 )
-from tidemark.functions.time import epoch_ms_to_timestamp, floor_seconds_ms, timestamp_to_epoch_ms
 
 __all__ = [
     "decode_connector_decimal",
-    "epoch_ms_to_timestamp",
-    "floor_seconds_ms",
     "image_map",
-    "is_json_object",
     "raw_member_text",
     "safe_identifier",
-    "timestamp_to_epoch_ms",
 ]

@@ -18,44 +18,42 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _INNER_OBJECT = r"\{(?:[^{}\"]++|" + _STRING + r")*+\}"
 _OBJECT = r"\{(?:[^{}\"]++|" + _STRING + r"|" + _INNER_OBJECT + r")*+\}"
 
+# A number that is the value of a top-level member, after all that precedes it
+# since the last one.  Quoted, it keeps its spelling in a parse.
+_ARRAY = r"\[(?:[^\[\]\"]++|" + _STRING + r")*+\]"
+_TOP_LEVEL_NUMBER = (r"((?:\G(?!\A)|\A\s*+\{)(?:[^\"{\[0-9\-]++|" + _STRING + "|" + _ARRAY + "|" + _OBJECT + r")*+)(-?[0-9][0-9.eE+\-]*+)")
+
 # Identifiers that may become column names: a letter or underscore, then
 # letters, digits or underscores.
-SAFE_IDENTIFIER_PATTERN = r"^[A-Za-z_][A-Za-z0-9_]*$"
+SAFE_IDENTIFIER_PATTERN = r"[A-Za-z_][A-Za-z0-9_]*"
 
 
-def raw_member_text(raw: Column, member: str) -> Column:
+def raw_member_text(raw: Column, member: str, parsed: Column) -> Column:
     """Exact text of the object value of ``member`` inside ``raw``.
 
-    Returns NULL when the member is absent or not an object.  The caller
-    decides, from a proper parse, whether the member belongs where expected.
+    ``parsed`` is the value as Spark's JSON reader renders it.  Members of the
+    same name may occur elsewhere in the message, so only text that renders to
+    ``parsed`` counts.  NULL when there is none, for example because the
+    object is nested more than one level deep.
     """
-    pattern = r'"' + member + r'"\s*+:\s*+(' + _OBJECT + r")"
-    text = F.regexp_extract(raw, pattern, 1)
-    return F.when(text != "", text)
+    pattern = r'"' + member + r'"\s*+:\s*+(?=(' + _OBJECT + r"))"
+    same = F.filter(F.regexp_extract_all(raw, F.lit(pattern), F.lit(1)),
+                    lambda text: F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string")["v"] == parsed)
+    return F.when(parsed.isNotNull(), F.get(same, F.lit(0)))
 
 
 def image_map(image_text: Column) -> Column:
     """A row image (JSON object text) as ``map<string,string>``.
 
-    Strings come unquoted, numbers and booleans as text, JSON null as NULL.
-    Keys keep their case.  Malformed or non-object text gives NULL.
-    """
-    return F.from_json(image_text, "map<string,string>")
-
-
-def is_json_object(parsed_with_corrupt: Column, corrupt_field: str = "_corrupt_record") -> Column:
-    """True when a ``from_json`` result parsed a JSON object.
-
-    ``parsed_with_corrupt`` must come from a schema that includes the
-    ``corrupt_field`` string column, which Spark fills for text that is not a
-    JSON object (arrays, scalars, cut-off documents).
+    Strings come unquoted, numbers as written, booleans as text, JSON null as
+    NULL.  Keys keep their case.  Malformed or non-object text gives NULL.
     """
-    return parsed_with_corrupt.isNotNull() & parsed_with_corrupt[corrupt_field].isNull()
+    return F.from_json(F.regexp_replace(image_text, _TOP_LEVEL_NUMBER, '$1"$2"'), "map<string,string>")
 
 
 def safe_identifier(name: Column) -> Column:
     """True when ``name`` can be used as a column name as written."""
-    return name.rlike(SAFE_IDENTIFIER_PATTERN)
+    return name.rlike(rf"\A{SAFE_IDENTIFIER_PATTERN}\z")
 
 
 def parsed_once(parsed: Column) -> Column:

@@ -45,11 +45,7 @@ def parse_change_envelope(log: DataFrame, ingested_at: Column, exact_images: boo
     text = F.col("value").cast("string")
     env = F.from_json(text, _ENVELOPE_SCHEMA)
     payload = F.col("_env.payload")
-    # Images are cut from the text after the payload key only, which skips
-    # the long schema part of each message.
-    payload_text = F.substring_index(F.col("value_json"), '"payload"', -1)
-    before_raw = raw_member_text(payload_text, "before")
-    after_raw = raw_member_text(payload_text, "after")
+    image = lambda name: F.coalesce(raw_member_text(F.col("value_json"), name, payload[name]), payload[name]) if exact_images else payload[name]
     return (
         drop_tombstones(log)
         .select(text.alias("value_json"), parsed_once(env).alias("_env"), "topic", "partition", "offset", "timestamp")
@@ -57,10 +53,8 @@ def parse_change_envelope(log: DataFrame, ingested_at: Column, exact_images: boo
             payload["op"].alias("op"),
             payload["ts_ms"].alias("ts_ms"),
             payload["source"]["lsn"].alias("source_lsn"),
-            (F.when(payload["before"].isNotNull(), F.coalesce(before_raw, payload["before"]))
-             if exact_images else payload["before"]).alias("before_json"),
-            (F.when(payload["after"].isNotNull(), F.coalesce(after_raw, payload["after"]))
-             if exact_images else payload["after"]).alias("after_json"),
+            image("before").alias("before_json"),
+            image("after").alias("after_json"),
             F.col("value_json"),
             F.col("topic").alias("kafka_topic"),
             F.col("partition").cast("int").alias("kafka_partition"),

@@ -85,7 +85,7 @@ def evolved_columns(spec: MirrorSpec, discovered: list[str]) -> list[str]:
     import re
 
     safe = re.compile(SAFE_IDENTIFIER_PATTERN)
-    candidates = {k for k in discovered if safe.match(k) and k not in spec.base_columns}
+    candidates = {k for k in discovered if safe.fullmatch(k) and k not in spec.base_columns}
     candidates |= set(spec.extra_columns)
     names = set(spec.base_columns) | candidates
     added = sorted(
@@ -101,13 +101,23 @@ def discover_columns(winners: DataFrame, spec: MirrorSpec) -> list[str]:
     Only key names reach the driver.  Raises when upserts exist and none of
     their images has an ``id`` key.
     """
-    rows = image_keys(winners.where(F.col("topic") == spec.topic)).select("json_key").collect()
-    keys = [r["json_key"] for r in rows]
-    if keys and "id" not in keys:
+    own = winners.where(F.col("topic") == spec.topic)
+    keys = [r["json_key"] for r in image_keys(own).select("json_key").collect()]
+    if "id" not in keys and (keys or not own.where(F.col("op").isin(*UPSERT_OPS) & F.col("after_json").isNotNull()).isEmpty()):
         raise ValueError(f"upsert images of {spec.topic} have no 'id' key")
     return evolved_columns(spec, keys)
 
 
+def numeric_text(text: Column) -> Column:
+    """Decimal numbers, with or without an exponent, as DOUBLE; else NULL."""
+    return F.when(text.rlike(r"\A\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"), text.try_cast("double"))
+
+
+def json_boolean(image_text: Column, name: str) -> Column:
+    """The member ``name`` if it is JSON true or false; text gives NULL."""
+    return F.from_json(image_text, f"`{name}` boolean")[name]
+
+
 def project_image(upserts: DataFrame, spec: MirrorSpec, columns: list[str]) -> DataFrame:
     """Upsert winners to mirror rows with the given columns.
 
@@ -123,13 +133,12 @@ def project_image(upserts: DataFrame, spec: MirrorSpec, columns: list[str]) -> D
         kind = spec.type_of(name)
         text = image[name]
         if kind == "DOUBLE":
-            return text.try_cast("double").alias(name)
+            return numeric_text(text).alias(name)
         if kind == "BOOLEAN":
-            return (F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
-                    .cast("boolean").alias(name))
+            return json_boolean(F.col("after_json"), name).alias(name)
         return text.alias(name)
 
-    return (upserts.select("id", image_map(F.col("after_json")).alias("_image"))
+    return (upserts.select("id", "after_json", image_map(F.col("after_json")).alias("_image"))
             .select(*[column(c) for c in columns]))
 
 

@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 
 COORDINATES = ("topic", "partition", "offset")
 
-# Above this many marks the range filter is a join instead of a literal
-# predicate (one predicate term per log partition reaches the file scan).
-MAX_LITERAL_MARKS = 2000
-
-
 def drop_tombstones(log: DataFrame) -> DataFrame:
     """Remove null-valued records (deletes are followed by one)."""
     return log.where(F.col("value").isNotNull())
@@ -41,31 +36,15 @@ def load_marks(marks: DataFrame | None) -> list[tuple[str, int, int]]:
 
 def above_marks(marks: list[tuple[str, int, int]], topic: Column | None = None,
                 partition: Column | None = None, offset: Column | None = None) -> Column:
-    """Predicate: the record lies beyond its partition's mark.
+    """Whether a record is new: no mark of its partition is at or above it.
 
-    Partitions without a mark are taken whole.  Built from literals so that
-    Catalyst pushes it into the log scan.
+    The marks are literals, so the condition reaches the log scan.
     """
-    topic = F.col("topic") if topic is None else topic
-    partition = F.col("partition") if partition is None else partition
-    offset = F.col("offset") if offset is None else offset
-    if not marks:
-        return F.lit(True)
-    terms = [(topic == t) & (partition == p) & (offset > m) for t, p, m in marks]
-    marked = reduce(lambda a, b: a | b, [(topic == t) & (partition == p) for t, p, _ in marks])
-    return reduce(lambda a, b: a | b, terms) | ~marked
-
-
-def split_by_marks(log: DataFrame, marks: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """``(at_or_below, above)`` the stored marks, per (topic, partition)."""
-    collected = load_marks(marks)
-    if len(collected) <= MAX_LITERAL_MARKS:
-        beyond = above_marks(collected)
-        return log.where(~beyond), log.where(beyond)
-    tagged = log.join(F.broadcast(marks.select("topic", "partition", F.col("max_offset").alias("_mark"))),
-                      ["topic", "partition"], "left")
-    beyond = F.col("_mark").isNull() | (F.col("offset") > F.col("_mark"))
-    return tagged.where(~beyond).drop("_mark"), tagged.where(beyond).drop("_mark")
+    t, p, o = (F.col(name) if given is None else given for name, given in zip(COORDINATES, (topic, partition, offset)))
+    done = F.lit(False)
+    for mark_topic, mark_partition, highest in marks:
+        done = done | ((t == mark_topic) & (p == mark_partition) & (o <= highest))
+    return ~done
 
 
 def max_offset_per_partition(df: DataFrame, topic="topic", partition="partition",

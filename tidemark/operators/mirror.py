@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.envelope import UPSERT_OPS, applicable_changes
+from tidemark.operators.envelope import applicable_changes
 from tidemark.operators.evolution import MirrorSpec, discover_columns, project_image
 from tidemark.operators.merge import apply_keyed, is_delete, latest_changes
 from tidemark.settings import materialize
@@ -69,7 +69,3 @@ def state_columns(spec: MirrorSpec, state: DataFrame | None, winners: DataFrame)
     if state is None:
         return discovered
     return merge_columns(spec, state.columns, discovered)
-
-
-def upsert_images(winners: DataFrame) -> DataFrame:
-    return winners.where(F.col("op").isin(*UPSERT_OPS))

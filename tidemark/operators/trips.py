@@ -83,14 +83,15 @@ def parse_trip_messages(log: DataFrame, ingested_at: Column, keep_text: bool = F
     parsed = F.from_json(text, _PARSE_SCHEMA)
     extra = [text.alias("value_text")] if keep_text else []
     return log.select(
-        *extra, parsed_once(parsed).alias("_p"), F.col("key").cast("string").alias("kafka_key"),
+        *extra, text.alias("_text"), parsed_once(parsed).alias("_p"), F.col("key").cast("string").alias("kafka_key"),
         F.col("timestamp").alias("kafka_timestamp"), F.col("partition").cast("int").alias("kafka_partition"),
         F.col("offset").cast("bigint").alias("kafka_offset"),
     ).select(
         *[F.col("_p")[n].alias(n) for n, _ in TRIP_FIELDS],
         "kafka_key", "kafka_timestamp", "kafka_partition", "kafka_offset",
         ingested_at.cast("timestamp").alias("ingested_at"),
-        (F.col("_p").isNull() | F.col("_p")["_corrupt_record"].isNotNull()).alias("_malformed"),
+        # A field of the wrong type is flagged too, so flagged text is parsed again without types.
+        F.when(F.col("_p").isNull() | F.col("_p")["_corrupt_record"].isNotNull(), F.from_json("_text", "map<string,string>").isNull()).otherwise(False).alias("_malformed"),
         *(["value_text"] if keep_text else []),
     )
 
@@ -172,15 +173,6 @@ def refine_trips(bronze: DataFrame, zones: DataFrame, keep: tuple[str, ...] = ()
     return refined.select(*SILVER_COLUMNS, *keep)
 
 
-def _exact_sum(c: str) -> Column:
-    # Summing as DECIMAL makes totals independent of the summation order.
-    return F.sum(F.col(c).cast("decimal(38,6)")).cast("double")
-
-
-def _exact_avg(c: str) -> Column:
-    return F.sum(F.col(c).cast("decimal(38,6)")).cast("double") / F.count(c)
-
-
 def hourly_zone_stats(silver: DataFrame) -> DataFrame:
     """Gold: per pickup hour and zone, trips, mean fare and distance, revenue.
 
@@ -189,9 +181,9 @@ def hourly_zone_stats(silver: DataFrame) -> DataFrame:
     """
     return silver.groupBy(F.date_trunc("hour", "pickup_datetime").alias("pickup_hour"), "pickup_zone").agg(
         F.count(F.lit(1)).alias("trip_count"),
-        _exact_avg("fare_amount").alias("avg_fare"),
-        _exact_avg("trip_distance").alias("avg_distance"),
-        _exact_sum("total_amount").alias("total_revenue"),
+        F.avg("fare_amount").alias("avg_fare"),
+        F.avg("trip_distance").alias("avg_distance"),
+        F.sum("total_amount").alias("total_revenue"),
     )
 
 
@@ -199,10 +191,6 @@ def with_pickup_date(gold: DataFrame) -> DataFrame:
     return gold.withColumn("pickup_date", F.to_date("pickup_hour"))
 
 
-exact_sum = _exact_sum
-exact_avg = _exact_avg
-
-
 def encode_trip_messages(trips: DataFrame, key: str = "vendor_id") -> DataFrame:
     """Refined trips back to trip messages: ``key`` text and a flat JSON
     value with the 19 raw field names.

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.decimal import decode_connector_decimal
@@ -24,6 +24,7 @@ from tidemark.operators.evolution import (
     MIRRORS,
     MirrorSpec,
     classify_keys,
+    empty_mirror,
     evolved_columns,
     image_keys,
 )
@@ -33,11 +34,9 @@ from tidemark.operators.log import (
     above_marks,
     max_offset_per_partition,
 )
-from tidemark.operators.merge import CHANGE_ORDER, latest_changes, latest_per_key, merge_outcomes
+from tidemark.operators.merge import latest_changes, latest_per_key, merge_outcomes
 from tidemark.operators.mirror import (
     apply_winners,
-    conform,
-    merge_columns,
     mirror_state,
     mirror_winners,
     state_columns,
@@ -68,11 +67,6 @@ def offset_bounds(log: DataFrame) -> dict:
     return {(r["topic"], r["partition"]): (r["lo"], r["hi"]) for r in rows}
 
 
-def latest_offsets(log: DataFrame) -> dict:
-    """Latest offset per (topic, partition): the end bound of a bounded read."""
-    return {k: hi for k, (_, hi) in offset_bounds(log).items()}
-
-
 # ---------------------------------------------------------------------------
 # Stored pipeline: bronze ingest and mirror merges
 # ---------------------------------------------------------------------------
@@ -86,9 +80,9 @@ def ingest_changes(lake: Lakehouse, log: DataFrame, topics: list[str], clock: da
     ``skip_stored=False`` every record is appended again (plain append);
     the mirrors tolerate the repeats.  Returns the rows appended.
     """
-    topic_log = log.where(F.col("topic").isin(*topics))
+    topic_log = log_range(log.where(F.col("topic").isin(*topics)), marks=marks)
     bounds = offset_bounds(topic_log)
-    bounded = log_range(topic_log, marks=marks, end_offsets={k: hi for k, (_, hi) in bounds.items()})
+    bounded = log_range(topic_log, end_offsets={k: hi for k, (_, hi) in bounds.items()})
     rows = change_bronze(bounded, F.lit(clock)).select(*BRONZE_COLUMNS)
     if not skip_stored or not lake.exists(BRONZE_TABLE):
         # First run (nothing stored to skip) or plain append.
@@ -103,95 +97,56 @@ def read_bronze(lake: Lakehouse) -> DataFrame:
     return lake.read(BRONZE_TABLE, BRONZE_SCHEMA)
 
 
-# Mirrors are stored in hash buckets of the id; a merge rewrites only the
-# buckets its ids fall in.
-MIRROR_BUCKETS = 16
-
-
-def bucket_of(key: Column, buckets: int = MIRROR_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def read_mirror(lake: Lakehouse, spec: MirrorSpec, buckets: list[int] | None = None) -> DataFrame | None:
-    """The stored mirror (None before its first merge), columns in order.
-
-    Bucket files written by different merges may carry different columns;
-    they are read with merged schemas.  Rows with a NULL id only mark a
-    rewritten bucket (it may have lost all rows) and are left out.
-    """
-    path = lake.path(f"silver/{spec.name}")
-    try:
-        table = lake.spark.read.option("mergeSchema", "true").parquet(path)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return None
-        raise
-    if buckets is not None:
-        table = table.where(F.col("bucket").isin(buckets))
-    names = [c for c in table.columns if c != "bucket"]
-    added = sorted(c for c in names if c not in spec.base_columns)
-    return conform(table.where(F.col("id").isNotNull()), spec, list(spec.base_columns) + added)
-
-
-def write_mirror(lake: Lakehouse, spec: MirrorSpec, rows: DataFrame, buckets: list[int]) -> None:
-    """Replace the given buckets of the stored mirror with ``rows``.
-
-    Every listed bucket gets a marker row, so a bucket whose ids were all
-    deleted is still replaced.  The rows are staged first: the buckets being
-    replaced may be the ones the rows were computed from.
-    """
-    spark = lake.spark
-    marked = spark.createDataFrame([(b,) for b in buckets], "bucket int").select(
-        *[F.lit(None).cast(spec.type_of(c)).alias(c) for c in rows.columns], "bucket")
-    out = rows.withColumn("bucket", bucket_of(F.col("id"))).unionByName(marked)
-    staged = materialize(out.repartition("bucket"), f"mirror-{spec.name}")
-    lake.replace_partitions(f"silver/{spec.name}", staged, ["bucket"])
+def read_mirror(lake: Lakehouse, spec: MirrorSpec) -> DataFrame:
+    """The current mirror: the generation that the newest progress names.
+    Before the first merge it has its declared columns and no rows."""
+    state = lake.current_generation(f"silver/{spec.name}", f"silver_{spec.name}")
+    return empty_mirror(lake.spark, spec, evolved_columns(spec, [])) if state is None else state
 
 
 class MirrorRefresh:
     """One incremental merge of a mirror table from bronze.
 
-    ``write_state`` rewrites the buckets holding the batch's ids; ``commit``
-    then records the progress (highest offset per partition, rejected
-    records included).  A failure between the two leaves the progress
-    behind; running the refresh again re-applies the same batch to the
-    rewritten buckets, which yields the same state.  Only marks (one row per
-    log partition), bucket numbers and key names reach the driver.
+    ``write_state`` stores the next state as a new generation; ``commit`` then
+    records it with its progress (highest offset per partition, rejected
+    records included), which makes both current at once.  After a failure
+    between the two the old state and progress still hold, and the next
+    refresh applies the same records again.  Only marks (one row per log
+    partition) and key names reach the driver.
     """
 
     def __init__(self, lake: Lakehouse, spec: MirrorSpec, clock: datetime,
                  batch: DataFrame | None = None):
         self.lake, self.spec, self.clock = lake, spec, clock
         self.consumer = f"silver_{spec.name}"
-        self.marks, _ = lake.progress_state(self.consumer)
+        self.marks, self.gen = lake.progress_state(self.consumer)
         if batch is None:
             bronze = read_bronze(lake).where(F.col("kafka_topic") == spec.topic)
             batch = bronze.where(above_marks(self.marks, *[F.col(c) for c in BRONZE_COORDINATES]))
         self.batch = batch
         self.seen: list[tuple] = []
 
-    def current(self) -> DataFrame | None:
+    def current(self) -> DataFrame:
         return read_mirror(self.lake, self.spec)
 
     def write_state(self) -> bool:
-        """Rewrite the touched buckets; False (and no write) for an empty batch."""
+        """Store the next state; False (and no write) for an empty batch."""
         seen = max_offset_per_partition(self.batch, *BRONZE_COORDINATES).collect()
         if not seen:
             return False
         self.seen = [(r["topic"], r["partition"], r["max_offset"]) for r in seen]
-        # Stored once: key discovery, the bucket list and the merge read it.
+        # Stored once: key discovery and the merge read it.
         winners = materialize(mirror_winners(self.batch, self.spec), f"winners-{self.spec.name}")
-        buckets = [r[0] for r in winners.select(bucket_of(F.col("id"))).distinct().collect()]
-        state = read_mirror(self.lake, self.spec, buckets)
+        state = None if self.gen is None else self.current()
         columns = state_columns(self.spec, state, winners)
-        write_mirror(self.lake, self.spec, apply_winners(state, winners, self.spec, columns), buckets)
+        self.gen = self.lake.write_generation(f"silver/{self.spec.name}", apply_winners(state, winners, self.spec, columns))
         return True
 
     def commit(self) -> None:
         marks = {(t, p): m for t, p, m in self.marks}
         for t, p, m in self.seen:
             marks[(t, p)] = max(m, marks.get((t, p), m))
-        self.lake.commit_marks(self.consumer, marks, None, self.clock)
+        self.lake.commit_marks(self.consumer, marks, self.gen, self.clock)
 
     def run(self) -> DataFrame:
         if self.write_state():
@@ -199,6 +154,13 @@ class MirrorRefresh:
         return self.current()
 
 
+def store_mirror(lake: Lakehouse, spec: MirrorSpec, state: DataFrame, marks: DataFrame, clock: datetime) -> DataFrame:
+    """Make ``state`` and the progress ``marks`` that it matches current."""
+    gen = lake.write_generation(f"silver/{spec.name}", state)
+    lake.commit_marks(f"silver_{spec.name}", {(t, p): m for t, p, m in load_marks(marks)}, gen, clock)
+    return read_mirror(lake, spec)
+
+
 def seed_mirror(lake: Lakehouse, spec: MirrorSpec, marks: DataFrame, clock: datetime) -> DataFrame:
     """Build the state that matches stored marks and record it as current.
 
@@ -206,18 +168,9 @@ def seed_mirror(lake: Lakehouse, spec: MirrorSpec, marks: DataFrame, clock: date
     stored with the marks as its progress.
     """
     marks = marks.where(F.col("topic") == spec.topic).select("topic", "partition", "max_offset")
-    collected = load_marks(marks)
     bronze = read_bronze(lake).where(F.col("kafka_topic") == spec.topic)
-    done = bronze.where(~above_marks(collected, *[F.col(c) for c in BRONZE_COORDINATES]))
-    winners = materialize(mirror_winners(done, spec), f"winners-{spec.name}")
-    columns = state_columns(spec, None, winners)
-    write_mirror(lake, spec, apply_winners(None, winners, spec, columns), list(range(MIRROR_BUCKETS)))
-    lake.commit_progress(f"silver_{spec.name}", marks, None, clock)
-    return read_mirror(lake, spec)
-
-
-def current_mirror(lake: Lakehouse, spec: MirrorSpec) -> DataFrame | None:
-    return read_mirror(lake, spec)
+    done = bronze.where(~above_marks(load_marks(marks), *[F.col(c) for c in BRONZE_COORDINATES]))
+    return store_mirror(lake, spec, mirror_state(done, spec), marks, clock)
 
 
 # ---------------------------------------------------------------------------
@@ -299,79 +252,96 @@ def cdc_crash_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return MirrorRefresh(lake, CUSTOMERS, clock).run()
 
 
-def replay_day_by_day(lake: Lakehouse, spec: MirrorSpec, clock: datetime) -> DataFrame | None:
+def replay_day_by_day(lake: Lakehouse, spec: MirrorSpec, clock: datetime) -> DataFrame:
     """Apply bronze one UTC day of record time at a time, each day as its
-    own incremental refresh (state write, then progress)."""
+    own incremental refresh: the day's state, then its progress."""
     bronze = read_bronze(lake).where(F.col("kafka_topic") == spec.topic)
     day = F.to_date(F.col("kafka_timestamp"))
-    days = [r[0] for r in bronze.select(day.alias("d")).distinct().orderBy("d").collect()]
-    state = None
-    for d in days:
-        state = MirrorRefresh(lake, spec, clock, batch=bronze.where(day == F.lit(d))).run()
-    return state
-
-
-def replay_batches(bronze: DataFrame, spec: MirrorSpec, batch_of) -> tuple[DataFrame, list[int]]:
-    """The state after applying ``bronze`` batch by batch, in one pass.
-
-    Applying batches in order replaces, for every id, its row by the winner
-    of the last batch that touched it.  So the final state keeps per id the
-    winner of (batch, ts_ms, lsn, offset, partition); the columns are those
-    the batches add one after another.  Returns the state and the batch
-    numbers present.  ``batch_of`` maps a record-time column to a batch number.
-    """
-    changes = applicable_changes(bronze, spec.topic).withColumn("batch", batch_of(F.col("timestamp")))
-    batch = batch_of(F.col("kafka_timestamp"))
-    per_batch = latest_per_key(changes, ["topic", "batch", "id"], CHANGE_ORDER,
-                               ["op", "ts_ms", "lsn", "offset", "partition", "timestamp", "after_json"])
-    keys = (per_batch.where(F.col("op").isin(*UPSERT_OPS))
-            .select("batch", F.explode(F.map_keys(image_map(F.col("after_json")))).alias("k"))
-            .distinct().collect())
-    batches = sorted({r["batch"] for r in bronze.select(batch.alias("batch")).distinct().collect()})
-    by_batch: dict = {}
-    for r in keys:
-        by_batch.setdefault(r["batch"], []).append(r["k"])
-    columns = None
-    for b in batches:
-        found = by_batch.get(b, [])
-        if found and "id" not in found:
-            raise ValueError(f"upsert images of {spec.topic} have no 'id' key in batch {b}")
-        columns = merge_columns(spec, columns, evolved_columns(spec, found))
-    final = latest_per_key(per_batch, ["topic", "id"], ["batch"],
-                           ["op", "ts_ms", "lsn", "offset", "partition", "timestamp", "after_json"])
-    return apply_winners(None, final, spec, columns or evolved_columns(spec, [])), batches
+    for d in [r[0] for r in bronze.select(day.alias("d")).distinct().orderBy("d").collect()]:
+        MirrorRefresh(lake, spec, clock, batch=bronze.where(day == F.lit(d))).run()
+    return read_mirror(lake, spec)
 
 
 def cdc_batched_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the customer log one UTC day of record time at a time.
 
     Each day's winners replace whole rows, later days winning even over a
-    newer change time; the final state is written once and a progress entry
-    is stored for every day, in day order.
+    newer change time.  Every day's state is stored with its progress.
     """
     inputs = InputTables(spark, folder)
     lake = Lakehouse(spark, new_run_folder(spark, "cdc-batched"))
     clock = utc_now()
     ingest_changes(lake, inputs.change_messages, [CUSTOMERS.topic], clock)
-    bronze = read_bronze(lake).where(F.col("kafka_topic") == CUSTOMERS.topic)
-    def day_of(ts: Column) -> Column:
-        return F.datediff(F.to_date(ts), F.lit("1970-01-01"))
-
-    day_number = day_of(F.col("kafka_timestamp"))
-    state, days = replay_batches(bronze, CUSTOMERS, day_of)
-    write_mirror(lake, CUSTOMERS, state, list(range(MIRROR_BUCKETS)))
-    per_day = (bronze.withColumn("_day", day_number)
-               .groupBy("_day", "kafka_topic", "kafka_partition").agg(F.max("kafka_offset").alias("m")).collect())
-    marks: dict = {}
-    entries = []
-    for i, d in enumerate(days, start=1):
-        for r in per_day:
-            if r["_day"] == d:
-                key = (r["kafka_topic"], r["kafka_partition"])
-                marks[key] = max(r["m"], marks.get(key, r["m"]))
-        entries += [(t, p, m, i) for (t, p), m in marks.items()]
-    lake.commit_mark_entries(f"silver_{CUSTOMERS.name}", entries, clock)
-    return read_mirror(lake, CUSTOMERS)
+    return replay_day_by_day(lake, CUSTOMERS, clock)
+
+
+def store_daily_generations(lake: Lakehouse, spec: MirrorSpec) -> DataFrame:
+    """Build a mirror in daily merges, each stored with its marks.
+
+    A day's marks are the highest offsets among records of that day or
+    earlier, and its merge takes what lies between the day before's marks and
+    its own.  Returns ``generation, log_date, topic, partition, max_offset,
+    row_count``, counting generations from 1."""
+    bronze = read_bronze(lake).where(F.col("kafka_topic") == spec.topic)
+    day = F.to_date("kafka_timestamp")
+    # One small row per day and log partition.
+    tops = bronze.groupBy(day.alias("day"), "kafka_partition").agg(F.max("kafka_offset").alias("top")).orderBy("day").collect()
+    coordinates = [F.col(c) for c in BRONZE_COORDINATES]
+    marks: dict[int, int] = {}
+    for log_date in sorted({r["day"] for r in tops}):
+        before = [(spec.topic, p, m) for p, m in marks.items()]
+        for r in tops:
+            if r["day"] == log_date:
+                marks[r["kafka_partition"]] = max(r["top"], marks.get(r["kafka_partition"], r["top"]))
+        upto = [(spec.topic, p, m) for p, m in marks.items()]
+        if sorted(before) != sorted(upto):
+            batch = bronze.where(above_marks(before, *coordinates) & ~above_marks(upto, *coordinates))
+            MirrorRefresh(lake, spec, datetime.combine(log_date, datetime.min.time()), batch=batch).run()
+    commits = lake.read(f"progress/silver_{spec.name}")
+    if commits is None:
+        return lake.spark.createDataFrame([], GENERATION_SCHEMA)
+    rows = lake.spark.read.parquet(lake.path(f"silver/{spec.name}")).groupBy("gen").count()
+    return commits.join(rows, "gen", "left").select(
+        F.dense_rank().over(Window.partitionBy("topic").orderBy("gen")).cast("bigint").alias("generation"), F.to_date("updated_at").alias("log_date"),
+        "topic", "partition", "max_offset", F.coalesce("count", F.lit(0)).alias("row_count"), "gen")
+
+
+GENERATION_SCHEMA = "generation bigint, log_date date, topic string, partition int, max_offset bigint, row_count bigint, gen bigint"
+
+
+def restore_mirror(lake: Lakehouse, spec: MirrorSpec, generation: DataFrame, clock: datetime) -> DataFrame:
+    """Make an earlier generation current again, together with its marks.
+
+    ``generation`` has its rows of :func:`store_daily_generations`; none
+    restores the state before the first merge."""
+    gen = generation.select(F.max("gen")).first()[0]
+    state = empty_mirror(lake.spark, spec, evolved_columns(spec, [])) if gen is None else lake.spark.read.parquet(lake.path(f"silver/{spec.name}/gen={gen}"))
+    return store_mirror(lake, spec, state, generation, clock)
+
+
+def mirror_generations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored daily generation of both mirrors: its marks and row count."""
+    lake = Lakehouse(spark, new_run_folder(spark, "mirror-generations"))
+    ingest_changes(lake, InputTables(spark, folder).change_messages, [m.topic for m in MIRRORS], utc_now())
+    customers, drivers = (store_daily_generations(lake, spec) for spec in MIRRORS)
+    return customers.unionByName(drivers).select("topic", "generation", "partition", "log_date", "max_offset", "row_count")
+
+
+RESTORE_BEFORE = date(2026, 3, 16)
+
+
+def mirror_restore(spark: SparkSession, folder: str, before: date = RESTORE_BEFORE) -> DataFrame:
+    """Undo a bad merge: restore the last generation of customers from before a
+    day, then merge everything beyond its marks.  Returns the mirror at both
+    points, as stages ``restored`` and ``caught_up``."""
+    lake = Lakehouse(spark, new_run_folder(spark, "mirror-restore"))
+    ingest_changes(lake, InputTables(spark, folder).change_messages, [CUSTOMERS.topic], utc_now())
+    old = store_daily_generations(lake, CUSTOMERS).where(F.col("log_date") < F.lit(before))
+    newest = old.select(F.max("gen")).first()[0]
+    restored = restore_mirror(lake, CUSTOMERS, old.where(F.col("gen") == newest) if newest is not None else old, utc_now())
+    caught_up = MirrorRefresh(lake, CUSTOMERS, utc_now()).run()
+    return restored.withColumn("stage", F.lit("restored")).unionByName(caught_up.withColumn("stage", F.lit("caught_up")), allowMissingColumns=True) \
+        .select("stage", *caught_up.columns)
 
 
 def state_as_of_with_marks(bronze: DataFrame, spec: MirrorSpec, as_of_ms: int) -> tuple[DataFrame, DataFrame]:
@@ -389,12 +359,12 @@ AS_OF = datetime(2026, 3, 16, 0, 0, 0)
 
 
 def state_as_of(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Customer mirror as of a past time (progress is the second output)."""
-    inputs = InputTables(spark, folder)
-    bronze = _bronze(inputs)
+    """Customer mirror as of a past time, stored as current with the progress
+    that matches it, so that the next merge continues from there."""
+    bronze = parse_change_envelope(InputTables(spark, folder).change_messages, F.current_timestamp())
     as_of_ms = int(as_of.replace(tzinfo=timezone.utc).timestamp() * 1000)
-    state, _ = state_as_of_with_marks(bronze, CUSTOMERS, as_of_ms)
-    return state
+    lake = Lakehouse(spark, new_run_folder(spark, "state-as-of"))
+    return store_mirror(lake, CUSTOMERS, *state_as_of_with_marks(bronze, CUSTOMERS, as_of_ms), utc_now())
 
 
 # ---------------------------------------------------------------------------

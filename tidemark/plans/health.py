@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tidemark.operators.envelope import parse_change_envelope
 from tidemark.operators.evolution import CUSTOMERS, DRIVERS
 from tidemark.operators.mirror import mirror_state
 from tidemark.operators.reconcile import reconcile_rows
-from tidemark.settings import new_run_folder
+from tidemark.settings import materialize, new_run_folder
 from tidemark.sources.inputs import InputTables
 from tidemark.sources.lakehouse import Lakehouse
 
@@ -30,8 +31,15 @@ class MirrorFigures:
         # keep the latest record per key, where repeats do not matter.
         self.bronze = parsed.select("kafka_topic", "kafka_partition", "kafka_offset", "op", "ts_ms") \
             .dropDuplicates(["kafka_topic", "kafka_partition", "kafka_offset"])
-        self.customers = mirror_state(parsed, CUSTOMERS)
-        self.drivers = mirror_state(parsed, DRIVERS)
+        self._parsed = parsed
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return mirror_state(self._parsed, CUSTOMERS)
+
+    @cached_property
+    def drivers(self) -> DataFrame:
+        return mirror_state(self._parsed, DRIVERS)
 
     def figures(self, cutoff_ms: int | None, now: datetime) -> DataFrame:
         return H.layer_figures(self.bronze, [self.customers.select("id"), self.drivers.select("id")],
@@ -48,12 +56,14 @@ def health_row(figures: MirrorFigures, history: DataFrame | None, now: datetime)
 
 
 def record_run(lake: Lakehouse, history: DataFrame, row: DataFrame) -> DataFrame:
-    """Append the run to the stored history and rebuild the alerts table."""
+    """Append the run to the stored history, rebuild the alerts table and
+    return the stored row."""
+    row = materialize(row, "health-run")
     if not lake.exists("health/history"):
         lake.append("health/history", history.select(*H.HEALTH_COLUMNS))
     lake.append("health/history", row)
     lake.replace("health/alerts", H.with_alerts(lake.read("health/history")))
-    return lake.read("health/history")
+    return row
 
 
 def health_run(spark: SparkSession, folder: str, now: datetime = RUN_CLOCK) -> DataFrame:
@@ -61,8 +71,7 @@ def health_run(spark: SparkSession, folder: str, now: datetime = RUN_CLOCK) -> D
     inputs = InputTables(spark, folder)
     lake = Lakehouse(spark, new_run_folder(spark, "health-run"))
     row = health_row(MirrorFigures(inputs), inputs.health_runs, now)
-    record_run(lake, inputs.health_runs, row)
-    return row
+    return record_run(lake, inputs.health_runs, row)
 
 
 class MirrorDriftError(RuntimeError):
@@ -74,8 +83,7 @@ def validate_mirror(spark: SparkSession, folder: str, now: datetime = RUN_CLOCK)
     inputs = InputTables(spark, folder)
     lake = Lakehouse(spark, new_run_folder(spark, "validate"))
     row = health_row(MirrorFigures(inputs), inputs.health_runs, now)
-    record_run(lake, inputs.health_runs, row)
-    return row.select("run_timestamp", "silver_pg_delta", (F.col("silver_pg_delta") == 0).alias("passed"))
+    return record_run(lake, inputs.health_runs, row).select("run_timestamp", "silver_pg_delta", (F.col("silver_pg_delta") == 0).alias("passed"))
 
 
 def gate(verdict: DataFrame) -> None:

@@ -15,8 +15,6 @@ from tidemark.operators.trips import (
     SILVER_COLUMNS,
     TRIP_KEY,
     clean_trips,
-    exact_avg,
-    exact_sum,
     hourly_zone_stats,
     parse_trip_messages,
     refine_trips,
@@ -242,8 +240,8 @@ def top_zones_by_revenue(spark: SparkSession, folder: str, top: int = 10) -> Dat
 def trip_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, revenue and mean distance per pickup and dropoff zone."""
     return refined(InputTables(spark, folder)).groupBy("pickup_zone", "dropoff_zone").agg(
-        F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("revenue"),
-        exact_avg("trip_distance").alias("avg_distance"))
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"),
+        F.avg("trip_distance").alias("avg_distance"))
 
 
 def trip_log_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,5 +316,5 @@ def zone_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
     boroughs = zone_lookup(inputs.zones).select(F.col("location_id").alias("_loc"), "borough")
     joined = silver.join(boroughs, silver["pu_location_id"] == boroughs["_loc"], "left")
     return joined.groupBy(F.to_date("pickup_datetime").alias("pickup_date"), "borough").agg(
-        F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("revenue"),
-        exact_avg("fare_amount").alias("avg_fare"))
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"),
+        F.avg("fare_amount").alias("avg_fare"))

@@ -13,16 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.settings import prepare_session
 
 
-def widen(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has
-    cores (a file of few row groups) over all cores.  Large inputs already
-    come in many splits and are left alone, so no shuffle is added there."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class InputTables:
     """Reads ``<folder>/<name>.parquet``."""
 
@@ -37,7 +27,7 @@ class InputTables:
     def read(self, name: str) -> DataFrame:
         """The table as a (lazy) DataFrame; each table is resolved once."""
         if name not in self._tables:
-            self._tables[name] = widen(self.spark.read.parquet(self.path(name)))
+            self._tables[name] = self.spark.read.parquet(self.path(name))
         return self._tables[name]
 
     @property

@@ -3,10 +3,8 @@
 * Append tables (bronze): new rows are appended; rows whose log
   coordinates are already stored are skipped, so a rerun or a backfill over
   an ingested range adds nothing.
-* Generation tables: a whole state written to a new ``gen=<n>`` folder,
-  for states that are rebuilt as a whole.
-* Partitioned tables (change mirrors by id bucket, trips by pickup day):
-  only the partitions present in a result are replaced.
+* Generation tables (change mirrors): each state is a new ``gen=<n>`` folder,
+  current once the progress log names it.
 * Day-partitioned tables (trip silver and gold): only the day partitions
   present in a result are replaced.
 * Progress log: append-only ``(topic, partition, max_offset, updated_at,
@@ -16,6 +14,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -106,18 +105,17 @@ class Lakehouse:
         return fresh
 
     # -- generation tables -----------------------------------------------
-    def generation_path(self, name: str, gen: int) -> str:
-        return f"{self.path(name)}/gen={gen}"
-
-    def read_generation(self, name: str, gen: int | None) -> DataFrame | None:
-        if gen is None:
-            return None
-        return self.spark.read.parquet(self.generation_path(name, gen))
-
-    def write_generation(self, name: str, gen: int, df: DataFrame) -> DataFrame:
-        """Write a full state as generation ``gen`` and return it read back."""
-        df.write.mode("overwrite").parquet(self.generation_path(name, gen))
-        return self.read_generation(name, gen)
+    def write_generation(self, name: str, df: DataFrame) -> int:
+        """Store a whole state in a folder of its own and return its number.
+        Numbers rise with time, and no folder is ever written twice."""
+        gen = time.time_ns()
+        df.write.parquet(f"{self.path(name)}/gen={gen}")
+        return gen
+
+    def current_generation(self, name: str, consumer: str) -> DataFrame | None:
+        """The state that the consumer's newest progress names."""
+        _, gen = self.progress_state(consumer)
+        return None if gen is None else self.spark.read.parquet(f"{self.path(name)}/gen={gen}")
 
     # -- day-partitioned tables ------------------------------------------
     def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
@@ -137,21 +135,17 @@ class Lakehouse:
             return None
         return log.groupBy("topic", "partition").agg(F.max("max_offset").alias("max_offset"))
 
-    def progress_generation(self, consumer: str) -> int | None:
-        log = self.read(f"progress/{consumer}", PROGRESS_SCHEMA)
-        if log is None:
-            return None
-        return log.agg(F.max("gen")).first()[0]
-
     def progress_state(self, consumer: str) -> tuple[list[tuple[str, int, int]], int | None]:
         """Current marks ``[(topic, partition, max_offset)]`` and generation,
-        in one small read; ``([], None)`` on the first run."""
+        in one small read; ``([], None)`` on the first run.  The newest
+        generation's marks count alone, so a restored state has its own."""
         log = self.read(f"progress/{consumer}", PROGRESS_SCHEMA)
         if log is None:
             return [], None
-        rows = log.groupBy("topic", "partition").agg(F.max("max_offset").alias("m"), F.max("gen").alias("g")).collect()
-        gens = [r["g"] for r in rows if r["g"] is not None]
-        return [(r["topic"], r["partition"], r["m"]) for r in rows], (max(gens) if gens else None)
+        rows = log.groupBy("topic", "partition").agg(
+            F.max("gen").alias("g"), F.max_by("max_offset", F.struct("gen", "max_offset")).alias("m")).collect()
+        gen = max((r["g"] for r in rows if r["g"] is not None), default=None)
+        return [(r["topic"], r["partition"], r["m"]) for r in rows if r["g"] == gen], gen
 
     def commit_marks(self, consumer: str, marks: dict, gen: int | None, clock: datetime) -> None:
         """Append marks ``{(topic, partition): max_offset}`` for ``gen``."""
@@ -160,7 +154,8 @@ class Lakehouse:
     def commit_mark_entries(self, consumer: str, entries: list[tuple], clock: datetime) -> None:
         """Append ``(topic, partition, max_offset, gen)`` progress entries."""
         rows = [(t, int(p), int(m), clock, None if g is None else int(g)) for t, p, m, g in entries]
-        self.append(f"progress/{consumer}", self.spark.createDataFrame(rows, PROGRESS_SCHEMA))
+        # One file, so that either all marks of a commit are there or none.
+        self.append(f"progress/{consumer}", self.spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1))
 
     def commit_progress(self, consumer: str, marks: DataFrame, gen: int | None,
                         clock: datetime) -> None:

@@ -42,19 +42,21 @@ def log_range(log: DataFrame, topic: str | None = None, marks: DataFrame | None
     return rows
 
 
-def stream_log(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None,
-               file_name: str | None = None) -> DataFrame:
+def table_files(folder: str, name: str) -> str:
+    """A pattern for a file stream of the table ``name``, which may be one file
+    or a folder of part files."""
+    return f"{folder.rstrip('/')}/{name}.parquet*"
+
+
+def stream_log(spark: SparkSession, path: str | None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Streaming read of a log from its earliest record.
 
     For Kafka pass ``fmt="kafka"`` and ``options`` with
-    ``startingOffsets="earliest"`` and ``maxOffsetsPerTrigger``.  For files,
-    ``file_name`` restricts the stream to matching files of ``path``.
+    ``startingOffsets="earliest"`` and ``maxOffsetsPerTrigger``.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt != "kafka":
         reader = reader.schema(LOG_SCHEMA)
-        if file_name:
-            reader = reader.option("pathGlobFilter", file_name)
     return reader.load(path) if fmt != "kafka" else reader.load()
 
 
