@@ -113,7 +113,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     without a ``doc_id`` stay only if no equal row has one; of repeated rows
     with the ``doc_id`` that stays, all stay.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("fingerprint", F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("fingerprint", F.xxhash64("text"))
     owners = min(MAX_OWNERS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sent = materialize(texts.select("doc_id", "fingerprint", F.unhex(F.sha2("text", 256)).alias("sha")).mapInArrow(
         _send(owners), "doc_id long, sha binary, fingerprint long, repeated boolean, sender long, owner int, slot int, code binary"), "fingerprints")

@@ -175,7 +175,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     shingles and no links.  Rows that share a ``doc_id`` count as one
     document.  Rows without a ``doc_id`` are linked with nothing and kept.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     features = materialize(texts.mapInArrow(_features(shingle_words), "doc_id long, text_hash long, n_shingles long, same binary, bands array<long>, sketch array<long>"), "shingles")
     linkable = features.where("doc_id IS NOT NULL AND same IS NOT NULL")
     classes = materialize(linkable.groupBy("same").agg(F.min_by(F.struct("doc_id", "text_hash", "bands", "sketch"), F.struct("doc_id", "text_hash")).alias("x"))

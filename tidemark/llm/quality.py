@@ -6,7 +6,7 @@ over its words, and a softmax layer turns it into a probability.  Vectors and
 layer are fitted together by stochastic gradient descent on a bounded sample
 of labelled documents.  For scoring, the layer is multiplied into the table,
 so that a word has one number, computed when a task first meets the word.  A
-word that repeats the one before it counts as one more, special word.
+word that repeats the one before it counts as a special word instead.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ REPEATED = b"\x00repeated"
 
 def _tokens(text: bytes) -> list[bytes]:
     words = text.split()
-    return words + [REPEATED] * sum(map(eq, words, words[1:]))
+    if any(map(eq, words, words[1:])):
+        return words[:1] + [REPEATED if a == b else b for a, b in zip(words, words[1:])]
+    return words
 
 
 def _hashed(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,7 +107,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         scores = Scores(model.word_scores)
         for rows, texts in text_slices(batches):
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(model.score(texts, scores))], names=["doc_id", "score"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,7 +121,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     little-endian unsigned 32-bit integers.  A null text is encoded as an
     empty one, which has no tokens.  The text of a special token becomes that
     token."""
-    return docs.select("doc_id", "text").mapInArrow(_encode(vocabulary), "doc_id long, n_tokens long, ids binary")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_encode(vocabulary), "doc_id long, n_tokens long, ids binary")
 
 
 def decode_documents(tokens: DataFrame, vocabulary: str) -> DataFrame:

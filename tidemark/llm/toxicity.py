@@ -194,7 +194,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), rows.column("text_hash"), pa.array(combine(chances, lengths)), pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                 names=["doc_id", "text_hash", "score", "spans"])
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, "doc_id long, text_hash long, score double, spans array<struct<start:int,end:int>>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, "doc_id long, text_hash long, score double, spans array<struct<start:int,end:int>>")
 
 
 def _spans(text: bytes, words: np.ndarray) -> list[dict[str, int]]:
