@@ -34,11 +34,16 @@ def _words(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The lines with at least ``SHORT`` words and their place: documents in
-    order of ``doc_id``, those without one last."""
+    """All lines and their place: documents in order of ``doc_id``, those
+    without one last."""
     text = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    # A generator keeps Spark from splitting a line again for every use of its words.
-    return text.select(F.struct("doc", "text_hash", "line").alias("place"), F.explode(F.array(_words(F.col("content")))).alias("words")).where(F.size("words") >= SHORT)
+    return text.select(F.struct("doc", "text_hash", "line").alias("place"), "content")
+
+
+def _split(lines: DataFrame) -> DataFrame:
+    """Lines with at least ``SHORT`` words, as ``words``.  A generator keeps
+    Spark from splitting a line again for every use of its words."""
+    return lines.select("*", F.explode(F.array(_words(F.col("content")))).alias("words")).drop("content").where(F.size("words") >= SHORT)
 
 
 def _halves() -> Column:
@@ -89,16 +94,15 @@ def _within_one_word(a: Column, b: Column) -> Column:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc, text_hash, line`` of every line that goes."""
-    lines = _lines(docs)
     same = [F.xxhash64("words").alias("h1"), F.xxhash64(F.lit("again"), "words").alias("h2")]
-    distinct = materialize(lines.select("place", *same, _halves().alias("halves")).groupBy("h1", "h2")
-                           .agg(F.min("place").alias("first"), F.count("*").alias("times"), F.any_value("halves").alias("halves")), "lines")
-    copies = lines.select("place", *same).join(distinct.where("times > 1").select("h1", "h2", "first"), ["h1", "h2"]).where("place <> first").select("place")
+    lines = materialize(_split(_lines(docs)).select("place", *same, _halves().alias("halves")), "lines")
+    distinct = materialize(lines.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.any_value("halves").alias("halves")), "distinct")
+    copies = lines.select("place", "h1", "h2").join(distinct.where("times > 1").select("h1", "h2", "first"), ["h1", "h2"]).where("place <> first").select("place")
 
-    halves = distinct.select("first", F.explode("halves").alias("half")).select("first", "half.*")
-    shared = materialize(halves.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select("key"), "halves")
+    halves = distinct.select("first", "h1", F.explode("halves").alias("half")).select("first", "h1", "half.*")
+    shared = materialize(halves.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high").select("key"), "halves")
     suspects = halves.join(shared, "key").groupBy(F.col("first").alias("place")).agg(F.bool_or("head").alias("head"), F.bool_or(~F.col("head")).alias("tail"))
-    suspects = materialize(lines.join(suspects, "place"), "suspects")
+    suspects = materialize(_split(_lines(docs).join(suspects, "place")), "suspects")
 
     variants = _neighbourhood(suspects)
     role = F.col("role")
