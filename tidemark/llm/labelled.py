@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.text import CACHE_WORDS
+
 #: Labelled documents that a model is fitted on at most; longer texts than
 #: MAX_CHARS aren't examples.  Together they bound what the driver holds.
 MAX_EXAMPLES, MAX_CHARS = 5000, 50_000
@@ -78,7 +80,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 class Scores(dict):
     """Scores of words, each computed once while it stays in the table."""
 
-    def __init__(self, score, most: int = 400_000):
+    def __init__(self, score, most: int = CACHE_WORDS):
         self.score, self.most = score, most
 
     def of(self, words: list[bytes]) -> np.ndarray:

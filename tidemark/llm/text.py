@@ -16,7 +16,7 @@ from tidemark.settings import prepare_session
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Entries that a per-task cache of words may hold before it starts anew.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 200_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -23,6 +23,9 @@ from tidemark.llm.text import CACHE_WORDS, read_table, text_slices
 #: How byte-level vocabularies of this family split text into words.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+#: Encodings are large until their ids are taken from them.
+ENCODED_AT_ONCE = 4096
+
 
 def read_vocabulary(path: str) -> str:
     """The definition of a tokenizer, read on the driver and sent with tasks."""
@@ -72,7 +75,7 @@ class WordTable:
             new = {w for ws in words for w in ws}
         if new:
             new = list(new)
-            codes = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            codes = [e.ids for start in range(0, len(new), ENCODED_AT_ONCE) for e in self.tokenizer.encode_batch_fast(new[start:start + ENCODED_AT_ONCE], add_special_tokens=False)]
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
             lengths = np.fromiter(map(len, codes), np.int64, len(codes))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
@@ -88,7 +91,7 @@ class WordTable:
 def _encode(vocabulary: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(vocabulary)
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, max_bytes=1 << 20):
             ids = table.encode([t.decode() for t in texts])
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array([len(i) for i in ids], pa.int64()), pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())],
@@ -110,7 +113,7 @@ def _byte_pieces(vocabulary: str) -> list[bytes]:
 def _decode(vocabulary: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = _byte_pieces(vocabulary).__getitem__
-        for rows, codes in text_slices(batches, "ids"):
+        for rows, codes in text_slices(batches, "ids", 1 << 20):
             texts = [b"".join(map(piece, np.frombuffer(c, "<u4").tolist())).decode("utf-8", "replace") for c in codes]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("n_tokens"), rows.column("ids"), pa.array(texts, pa.string())], names=["doc_id", "n_tokens", "ids", "text"])
     return run

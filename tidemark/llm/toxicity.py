@@ -108,9 +108,8 @@ def _unlike(words_of: list[np.ndarray], count: int) -> list[int]:
     of a copied toxic text look telling.  Near copies share three smallest
     words under three random orders in nearly one of two tries."""
     random, seen, kept = np.random.default_rng(11), set(), []
-    orders = [random.permutation(count) for _ in range(36)]
-    for i, words in enumerate(words_of):
-        low = [int(order[words].min()) for order in orders]
+    lows = np.array([[order[words].min() for words in words_of] for order in (random.permutation(count) for _ in range(36))]).T.tolist()
+    for i, low in enumerate(lows):
         marks = {(k, *low[k:k + 3]) for k in range(0, len(low), 3)}
         if not marks & seen:
             kept.append(i)
