@@ -94,13 +94,14 @@ def _within_one_word(a: Column, b: Column) -> Column:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc, text_hash, line`` of every line that goes."""
-    same = [F.xxhash64("words").alias("h1"), F.xxhash64(F.lit("again"), "words").alias("h2")]
-    lines = materialize(_split(_lines(docs)).select("place", *same, _halves().alias("halves")), "lines")
+    # The hashes of both halves at a line's own length identify it.
+    lines = _split(_lines(docs)).select("place", F.explode(F.array(_halves())).alias("halves"))
+    lines = materialize(lines.select("place", "halves", F.col("halves")[0]["key"].alias("h1"), F.col("halves")[1]["key"].alias("h2")), "lines")
     distinct = materialize(lines.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.any_value("halves").alias("halves")), "distinct")
     copies = lines.select("place", "h1", "h2").join(distinct.where("times > 1").select("h1", "h2", "first"), ["h1", "h2"]).where("place <> first").select("place")
 
-    halves = distinct.select("first", "h1", F.explode("halves").alias("half")).select("first", "h1", "half.*")
-    shared = materialize(halves.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high").select("key"), "halves")
+    halves = distinct.select("first", F.col("h1").bitwiseXOR(F.col("h2")).alias("id"), F.explode("halves").alias("half")).select("first", "id", "half.*")
+    shared = materialize(halves.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key"), "halves")
     suspects = halves.join(shared, "key").groupBy(F.col("first").alias("place")).agg(F.bool_or("head").alias("head"), F.bool_or(~F.col("head")).alias("tail"))
     suspects = materialize(_split(_lines(docs).join(suspects, "place")), "suspects")
 
