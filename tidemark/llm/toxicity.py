@@ -140,12 +140,12 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     examples, or with nothing else, no word is ever likely to be toxic."""
     toxic = np.asarray(labels, np.int64)
     moves, weights, bias = np.zeros((2, 2)), np.zeros(BUCKETS), -6.0
-    split = [t.encode().split() for t in texts]
-    toxic, split = toxic[[bool(ws) for ws in split]], [ws for ws in split if ws]
+    # One text is split at a time: the words of all would fill the driver's memory.
+    place: dict[bytes, int] = {}
+    codes = [np.array([place.setdefault(w, len(place)) for w in t.encode().split()], np.int64) for t in texts]
+    toxic, codes = toxic[[len(c) > 0 for c in codes]], [c for c in codes if len(c)]
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(weights, bias, moves)
-    place: dict[bytes, int] = {}
-    codes = [np.array([place.setdefault(w, len(place)) for w in ws], np.int64) for ws in split]
     word, bucket = features = _features(list(place))
     marked = _word_labels(features, [np.unique(c) for c in codes], toxic, len(place))
     if not marked.any():
