@@ -452,6 +452,37 @@ def driver_change_timeline(spark: SparkSession, folder: str) -> DataFrame:
                      {"rating": "DOUBLE", "city": "STRING", "active": "BOOLEAN"})
 
 
+def field_changes(changes: DataFrame) -> DataFrame:
+    """What each change of a source row altered, one row per version and field.
+
+    ``changes`` are applicable changes without repeats.  A version's image is
+    compared with the one before it; a delete or a missing image has no
+    fields, and a missing key equals JSON null.
+    """
+    fields = changes.withColumn("image", F.when(F.col("op") != "d", F.col("after_json")))
+    seq = ordered_sequence(fields, ["id"], ["ts_ms", "lsn", "offset", "partition"], lead=["image", "op", "ts_ms"])
+
+    def step(version: Column, old: Column, new: Column, op: str, ts_ms: str) -> Column:
+        return F.struct(version.alias("version"), old.alias("old"), new.alias("new"), F.col(op).alias("op"), F.col(ts_ms).alias("ts_ms"))
+
+    # Each row leads to its successor; the first one also follows on nothing.
+    steps = F.array(F.when(F.col("seq") == 1, step(F.col("seq"), F.lit(None).cast("string"), F.col("image"), "op", "ts_ms")),
+                    F.when(F.col("next_op").isNotNull(), step(F.col("seq") + 1, F.col("image"), F.col("next_image"), "next_op", "next_ts_ms")))
+    none = F.create_map().cast("map<string,string>")
+    versions = (seq.select(F.col("id").cast("bigint").alias("id"), F.explode(F.array_compact(steps)).alias("s")).select("id", "s.*")
+                .withColumn("old", F.coalesce(image_map(F.col("old")), none)).withColumn("new", F.coalesce(image_map(F.col("new")), none)))
+    keys = versions.withColumn("field", F.explode(F.array_union(F.map_keys("old"), F.map_keys("new"))))
+    return keys.select("id", "version", "field", "op", F.timestamp_millis("ts_ms").alias("changed_at"),
+                       F.col("old")[F.col("field")].alias("old_value"), F.col("new")[F.col("field")].alias("new_value")) \
+        .where((F.col("field") != "id") & ~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def customer_field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit trail of customers: fields altered, with old and new value."""
+    bronze = parse_change_envelope(InputTables(spark, folder).change_messages, F.current_timestamp())
+    return field_changes(applicable_changes(bronze, CUSTOMERS.topic, distinct=True))
+
+
 def key_change_frequency(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
     """Per topic, the ids with the most applicable change records."""
     from pyspark.sql import Window

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import health as H
-from tidemark.operators.envelope import parse_change_envelope
+from tidemark.operators.envelope import applicable_changes, parse_change_envelope
 from tidemark.operators.evolution import CUSTOMERS, DRIVERS
 from tidemark.operators.mirror import mirror_state
+from tidemark.operators.rebuild import rebuild_runs
 from tidemark.operators.reconcile import reconcile_rows
 from tidemark.settings import materialize, new_run_folder
 from tidemark.sources.inputs import InputTables
@@ -193,3 +194,12 @@ def reconcile_drivers(spark: SparkSession, folder: str) -> DataFrame:
     f = MirrorFigures(InputTables(spark, folder))
     return reconcile_rows(f.drivers, f.inputs.src_drivers, DRIVERS,
                           ["name", "license_number", "city", "active", "phone", "rating", "created_at"])
+
+
+def health_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Monitoring history recomputed from the change log, one row per run."""
+    inputs = InputTables(spark, folder)
+    parsed = parse_change_envelope(inputs.change_messages, F.current_timestamp(), exact_images=False)
+    coordinates = ["kafka_topic", "kafka_partition", "kafka_offset"]
+    bronze = parsed.select(*coordinates, "kafka_timestamp", "op", "ts_ms").dropDuplicates(coordinates)
+    return rebuild_runs(inputs.health_runs, bronze, applicable_changes(parsed, distinct=True))

@@ -12,6 +12,7 @@ from tidemark.operators.dimension import zone_lookup
 from tidemark.operators.log import distinct_coordinates, load_marks, above_marks, max_offset_per_partition, merge_marks
 from tidemark.operators.merge import apply_keyed
 from tidemark.operators.trips import (
+    BRONZE_SCHEMA,
     SILVER_COLUMNS,
     TRIP_KEY,
     clean_trips,
@@ -128,6 +129,16 @@ def write_gold(lake: Lakehouse, silver: DataFrame, days: list | None = None) ->
     return stored.drop("pickup_date")
 
 
+GOLD_SCHEMA = ("pickup_hour timestamp, pickup_zone string, trip_count bigint, avg_fare double, avg_distance double, "
+               "total_revenue double")
+
+
+def read_gold(lake: Lakehouse) -> DataFrame:
+    """All stored gold rows; none before the first trip."""
+    gold = lake.read(GOLD_TABLE)
+    return lake.spark.createDataFrame([], GOLD_SCHEMA) if gold is None else gold.drop("pickup_date")
+
+
 def _seeded_lake(spark: SparkSession, folder: str, label: str):
     """Lake whose trip silver holds the records at or below the stored marks."""
     inputs = InputTables(spark, folder)
@@ -199,6 +210,37 @@ def trip_merge_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if((F.col("_t") == "kept") & F.col("_present")).alias("updated"))
 
 
+BRONZE_TABLE = "bronze/trips"
+INGEST_RUNS = "progress/trip_ingest_runs"
+INGEST_RUN_SCHEMA = "run int, records_read bigint, appended bigint, skipped bigint"
+
+
+def ingest_trips(lake: Lakehouse, log: DataFrame, run: int, clock: datetime) -> None:
+    """Append the records of ``log`` that trip bronze doesn't hold yet, then
+    store the run's counts.  ``clock`` must differ between runs."""
+    lake.ensure_table(BRONZE_TABLE, BRONZE_SCHEMA)
+    ranges = log.groupBy(F.col("partition").alias("kafka_partition")).agg(
+        F.min("offset").alias("_lo"), F.max("offset").alias("_hi"), F.count(F.lit(1)).alias("_n")).collect()
+    read = sum(r["_n"] for r in ranges)
+    if ranges:
+        lake.append_new(BRONZE_TABLE, trip_bronze(distinct_coordinates(log), F.lit(clock)), TRIP_COORDINATES, BRONZE_SCHEMA,
+                        bounds=[r.asDict() for r in ranges])
+    appended = lake.read(BRONZE_TABLE, BRONZE_SCHEMA).where(F.col("ingested_at") == F.lit(clock)).count()
+    lake.append(INGEST_RUNS, lake.spark.createDataFrame([(run, read, appended, read - appended)], INGEST_RUN_SCHEMA).coalesce(1))
+
+
+def trip_ingest_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Records read, appended and skipped by two runs into trip bronze: one up
+    to the stored marks, and one that lost its progress and reads everything."""
+    inputs = InputTables(spark, folder)
+    lake = Lakehouse(spark, new_run_folder(spark, "trip-ingest-history"))
+    log = inputs.trip_messages.where(F.col("topic") == TRIP_TOPIC)
+    marks = load_marks(inputs.offset_marks.where(F.col("topic") == TRIP_TOPIC))
+    for run, part in enumerate((log.where(~above_marks(marks)), log), start=1):
+        ingest_trips(lake, part, run, utc_now())
+    return lake.read(INGEST_RUNS, INGEST_RUN_SCHEMA)
+
+
 # ---------------------------------------------------------------------------
 # Reports
 # ---------------------------------------------------------------------------
