@@ -22,7 +22,7 @@ WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 #: Each refinement cuts a bucket into 2 ** STEP_BITS; positions have
 #: LEVELS * STEP_BITS bits.
-STEP_BITS, LEVELS = 12, 4
+STEP_BITS, LEVELS = 16, 3
 #: After the first threshold, documents beyond it that still fit into the rest
 #: of the budget are offered so many times.
 TOP_UPS = 2
@@ -52,25 +52,27 @@ def source_budgets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_co
 
 def _threshold(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     """``source, until, left``: everything at a position before ``until`` fits
-    into the source's budget, of which ``left`` words remain."""
-    state = budgets.select("source", F.lit(0).cast("long").alias("bucket"), F.col("budget").alias("left"), F.lit(True).alias("open"))
+    into the source's budget, of which ``left`` words remain.  A bucket with a
+    single document needs no finer ones, so most searches end early."""
+    state = budgets.select("source", F.lit(0).cast("long").alias("until"), F.col("budget").alias("left"), F.lit(True).alias("open"))
     bits = STEP_BITS * LEVELS
+    end = F.lit(1 << bits)
     for _ in range(LEVELS):
         before, bits = bits, bits - STEP_BITS
-        inside = rows.join(state.where("open").select(F.col("source").alias("_source"), "bucket"),
-                           F.col("source").eqNullSafe(F.col("_source")) & (F.shiftright("position", before) == F.col("bucket")))
-        words = inside.groupBy("source", F.shiftright("position", bits).alias("cell")).agg(F.sum("size").alias("words"))
-        total = F.sum("words").over(Window.partitionBy("source").orderBy("cell"))
-        words = words.withColumn("total", total).join(state.select(F.col("source").alias("_source"), F.col("left").alias("_left")), F.col("source").eqNullSafe(F.col("_source")))
-        over = words.groupBy("source").agg(
-            F.min(F.when(F.col("total") > F.col("_left"), F.struct("cell", (F.col("_left") - F.col("total") + F.col("words")).alias("left")))).alias("cut"),
-            F.max("total").alias("all")).withColumnRenamed("source", "_source")
+        inside = rows.join(state.where("open").select(F.col("source").alias("_source"), "until", F.col("left").alias("_left")),
+                           F.col("source").eqNullSafe(F.col("_source")) & (F.shiftright("position", before) == F.shiftright("until", before)))
+        words = inside.groupBy("source", "_left", F.shiftright("position", bits).alias("cell")).agg(F.sum("size").alias("words"), F.count("*").alias("documents"))
+        words = words.withColumn("total", F.sum("words").over(Window.partitionBy("source").orderBy("cell")))
+        cut = F.struct("cell", (F.col("_left") - F.col("total") + F.col("words")).alias("left"), (F.col("documents") > 1).alias("open"))
+        over = words.groupBy("source").agg(F.min(F.when(F.col("total") > F.col("_left"), cut)).alias("cut"), F.max("total").alias("all")).withColumnRenamed("source", "_source")
         found = state.join(over, F.col("source").eqNullSafe(F.col("_source")), "left")
-        # Without a bucket that is too large, all rows fit: the threshold is the end of the bucket.
+        # An open source without a bucket that is too large fits as a whole.
         state = materialize(found.select(
-            "source", F.coalesce("cut.cell", F.shiftleft(F.col("bucket") + 1, before - bits)).alias("bucket"),
-            F.coalesce("cut.left", F.col("left") - F.coalesce("all", F.lit(0))).alias("left"), (F.col("open") & F.col("cut").isNotNull()).alias("open")), "thresholds")
-    return state.select("source", F.col("bucket").alias("until"), "left")
+            "source", F.coalesce(F.shiftleft("cut.cell", bits), F.when(F.col("open"), end), "until").alias("until"),
+            F.coalesce("cut.left", F.col("left") - F.coalesce("all", F.lit(0))).alias("left"), F.coalesce("cut.open", F.lit(False)).alias("open")), "thresholds")
+        if state.where("open").isEmpty():
+            break
+    return state.select("source", "until", "left")
 
 
 def _with_source(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -94,16 +96,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies
     plan = materialize(source_budgets(sizes, weights, most_copies).withColumn("whole", whole)
                        .withColumn("budget", F.floor(F.col("target") - F.col("whole") * F.col("source_size"))), "budgets")
 
-    taken = _threshold(rows, plan)
-    plan = plan.join(taken.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "budget")
+    # The plan is written after each step: Spark then knows its size and need not shuffle all rows by source.
+    plan = materialize(_with_source(plan.drop("budget"), _threshold(rows, plan)), "budgets")
     chosen = F.col("position") < F.col("until")
     for k in range(TOP_UPS):
         rest = _with_source(rows, plan).where(~chosen & (F.col("size") <= F.col("left"))).select("source", "position", "size")
         more = _threshold(rest, plan.select("source", F.col("left").alias("budget")))
-        plan = _with_source(plan.withColumnRenamed("left", f"fits_{k}").withColumnRenamed("until", f"until_{k}"), more)
+        plan = materialize(_with_source(plan.withColumnRenamed("left", f"fits_{k}").withColumnRenamed("until", f"until_{k}"), more), "budgets")
         chosen = F.lit(False)
         for i in range(k + 1):
-            chosen = chosen | (F.col(f"position") < F.col(f"until_{i}")) & (F.col("size") <= F.col(f"fits_{i - 1}") if i else F.lit(True))
+            chosen = chosen | (F.col("position") < F.col(f"until_{i}")) & (F.col("size") <= F.col(f"fits_{i - 1}") if i else F.lit(True))
         chosen = chosen | (F.col("position") < F.col("until")) & (F.col("size") <= F.col(f"fits_{k}"))
     return _with_source(rows, plan).select("doc_id", "text_hash", "source", "size", "source_size", "target",
                                            (F.col("whole") + F.when(chosen, 1).otherwise(0)).cast("int").alias("copies"))
