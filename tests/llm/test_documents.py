@@ -88,17 +88,18 @@ def test_lines_go_that_occur_earlier_up_to_one_word(spark, texts):
         p = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
         return abs(len(a) - len(b)) <= 1 and a[p + (len(a) >= len(b)):] == b[p + (len(b) >= len(a)):]
 
-    extra = ["a b c d e f g\nA  b c d e f g\nshort line\nshort line", "a b c d e f\nx a b c d e f", "b c d e f g h\na b c e d f g"]
+    extra = ["a b c d e f g\nA  b c d e f g\nshort line\nshort line", "a b c d e f\nx a b c d e f", "b c d e f g h\na b c e d f g",
+             "All rights reserved.\n}\na b c d", "}\nall  rights reserved.\na b c e\n\n版权所有", "版权所有\na b c d"]
     seen, want = [], {}
     for i, text in enumerate(texts + extra):
         kept = []
         for line in (text or "").split("\n"):
             words = line.lower().split()
-            if len(words) >= 5:
-                if any(words == other or near(words, other) for other in seen):
-                    seen.append(words)
-                    continue
+            if re.search(r"[^\W_]", line):
+                repeated = any(words == other or min(len(words), len(other)) >= 5 and near(words, other) for other in seen)
                 seen.append(words)
+                if repeated:
+                    continue
             kept.append(line)
         want[i] = None if text is None else "\n".join(kept)
     out = deduplicate_lines(docs(spark, texts + extra))

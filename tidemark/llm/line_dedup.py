@@ -12,8 +12,9 @@ needs comparing with the earliest alone.  Two lines within one word of each
 other share their first or their second half, so only lines that share a half
 with another line emit their neighbourhood.
 
-All lines of fewer than ``SHORT`` words stay, repeated or not: headings,
-brackets and list items are no copied passages.
+Lines of fewer than ``SHORT`` words go only if an equal line occurs earlier:
+one word is too much of them to call the rest a copy.  Short lines without a
+letter or digit, such as brackets and rules, stay.
 """
 
 from __future__ import annotations
@@ -41,9 +42,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    """Lines with at least ``SHORT`` words, as ``words``.  A generator keeps
-    Spark from splitting a line again for every use of its words."""
-    return lines.select("*", F.explode(F.array(_words(F.col("content")))).alias("words")).drop("content").where(F.size("words") >= SHORT)
+    """Lines that can be repeats, as ``words``.  A generator keeps Spark from
+    splitting a line again for every use of its words."""
+    return lines.select("*", F.explode(F.array(_words(F.col("content")))).alias("words")) \
+        .where((F.size("words") >= SHORT) | F.col("content").rlike(r"[\p{L}\p{N}]")).drop("content")
 
 
 def _halves() -> Column:
@@ -94,9 +96,9 @@ def _within_one_word(a: Column, b: Column) -> Column:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc, text_hash, line`` of every line that goes."""
-    # The hashes of both halves at a line's own length identify it.
-    lines = _split(_lines(docs)).select("place", F.explode(F.array(_halves())).alias("halves"))
-    lines = materialize(lines.select("place", "halves", F.col("halves")[0]["key"].alias("h1"), F.col("halves")[1]["key"].alias("h2")), "lines")
+    # The hashes of both halves at a line's own length identify it.  Short lines need no halves beyond that.
+    lines = _split(_lines(docs)).select("place", (F.size("words") >= SHORT).alias("long"), F.explode(F.array(_halves())).alias("halves"))
+    lines = materialize(lines.select("place", F.when(F.col("long"), F.col("halves")).alias("halves"), F.col("halves")[0]["key"].alias("h1"), F.col("halves")[1]["key"].alias("h2")), "lines")
     distinct = materialize(lines.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.any_value("halves").alias("halves")), "distinct")
     copies = lines.select("place", "h1", "h2").join(distinct.where("times > 1").select("h1", "h2", "first"), ["h1", "h2"]).where("place <> first").select("place")
 
