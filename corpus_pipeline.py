@@ -28,10 +28,11 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that occur earlier.  A document that loses all it
-    had goes; one that was empty before stays."""
+    """Documents without lines that occur earlier.  A document that loses lines
+    and has no letter or digit left goes, so nothing stays of a copy; one that
+    had none before stays."""
     cleaned = deduplicate_lines(docs)
-    return cleaned.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+    return cleaned.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"[\p{L}\p{N}]")).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

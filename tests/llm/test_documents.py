@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_repeated_lines
 from tidemark.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
 from tidemark.llm.graph import connected_components
 from tidemark.llm.licenses import license_notices
@@ -107,6 +108,13 @@ def test_lines_go_that_occur_earlier_up_to_one_word(spark, texts):
     assert out.where("lines_removed > 0 AND n_chars <> length(text)").count() == 0
 
 
+def test_nothing_stays_of_a_copied_document(spark):
+    text = "a b c d e f g\nHaanth.\n---\n}"
+    rows = docs(spark, [text, text, "", "---", "Haanth.\n一行没有空格的新文字", "a b c d e f g\nnew"])
+    kept = {r["doc_id"]: r["text"] for r in without_repeated_lines(spark, rows, "").collect()}
+    assert kept == {0: text, 2: "", 3: "---", 4: "一行没有空格的新文字", 5: "new"}
+
+
 def test_mix_takes_what_the_targets_say(spark):
     rng = random.Random(2)
     sources = [rng.choice(["a", "a", "a", "b", "c", None]) for _ in range(600)]
