@@ -144,6 +144,14 @@ def test_secrets_and_their_parts(spark):
                    7: [("assign", "api_key='" + "0123456789abcdef" * 2), ("hex", "0123456789abcdef" * 2)]}
 
 
+def test_a_key_directly_after_its_name(spark):
+    # Made up for the test.
+    access, key = f"AKIA{'Z9' * 8}", "Ab1+" * 10
+    text = f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\n"
+    spans = secret_spans(docs(spark, [text])).first()["spans"]
+    assert [(KINDS[s["kind"]], text[s["start"]:s["end"]]) for s in spans] == [("access", access), ("key", key)]
+
+
 def test_license_notices(spark):
     filler = " ".join(f"w{i}" for i in range(500))
     texts = [None, "", "MIT License", f"{filler}\nReleased under\nthe MIT license!", f"licensed under the Apache License, version 2.0 {filler}", filler]
