@@ -159,6 +159,30 @@ def test_license_notices(spark):
     assert got == {(3, "MIT"), (4, "Apache-2.0")}
 
 
+def test_licenses_and_versions_are_told_apart(spark):
+    header = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License"
+    want = {
+        "Licensed under the GNU General Public License, version 2": {"GPL-2.0"},
+        "Licensed under the GNU General Public License, version 3": {"GPL-3.0"},
+        "under the terms of the GNU Lesser General Public License v2.1": {"LGPL-2.1"},
+        header.format("program", "", 2): {"GPL", "GPL-2.0"},
+        header.format("program", "", 1): {"GPL"},
+        header.format("library", "Lesser ", 2.1): {"LGPL", "LGPL-2.1"},
+        header.format("program", "Affero ", 3): {"AGPL", "AGPL-3.0"},
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+        "copyright notice and this permission notice appear in all copies.": {"ISC"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+        "Released under CC0 1.0.": {"CC0-1.0"},
+        "Licensed under CC BY-NC-SA 4.0.": {"CC-BY-NC-SA-4.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": {"CC-BY-SA-3.0"},
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 3.0.": set(),
+    }
+    got = defaultdict(set)
+    for r in license_notices(docs(spark, list(want))).collect():
+        got[r["doc_id"]].add(r["license"])
+    assert {text: got[i] for i, text in enumerate(want)} == want
+
+
 def test_tokens_equal_the_library_and_decode_back(spark, texts):
     from tokenizers import Tokenizer
 
