@@ -152,6 +152,15 @@ def test_a_key_directly_after_its_name(spark):
     assert [(KINDS[s["kind"]], text[s["start"]:s["end"]]) for s in spans] == [("access", access), ("key", key)]
 
 
+def test_keys_name_their_identifiers(spark):
+    # Made up for the test.
+    near, far, key = f"AKIA{'Z9' * 8}", f"AKIA{'Y8' * 8}", "Ab1+" * 10
+    text = f"{near} {key} https://host.example/x" + " " * 300 + far
+    spans = secret_spans(docs(spark, [text])).first()["spans"]
+    part = lambda p: text[p["start"]:p["end"]]
+    assert [(part(s), [part(p) for p in s["parts"]]) for s in spans] == [(near, [key]), (key, [near]), ("https://host.example/x", [near, key]), (far, [])]
+
+
 def test_license_notices(spark):
     filler = " ".join(f"w{i}" for i in range(500))
     texts = [None, "", "MIT License", f"{filler}\nReleased under\nthe MIT license!", f"licensed under the Apache License, version 2.0 {filler}", filler]

@@ -5,7 +5,8 @@ password-like name, a cloud access identifier, a long run of hex digits.
 Weak candidates look like ordinary text on their own: a 40-character key, an
 account name, an endpoint.  They are reported only when the parts that
 complete them lie within ``SCOPE`` characters: a key beside an identifier, an
-account beside a secret, an endpoint beside both.
+account beside a secret, an endpoint beside both.  Each span names the parts
+that complete it.
 """
 
 from __future__ import annotations
@@ -48,8 +49,10 @@ def _matches(kind: int) -> Column:
 
 def secret_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, spans`` for texts with credentials; ``spans`` is an
-    array of ``start, kind, end`` in code points, end exclusive, in order of
-    start and kind.  Repeated rows give one row."""
+    array of ``start, kind, end, parts`` in code points, end exclusive, in order
+    of start and kind.  ``parts`` are the spans within ``SCOPE`` that complete
+    this one: secrets of an identifier, identifiers of a secret, both of an
+    endpoint.  Repeated rows give one row."""
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where(F.col("text").rlike(_CUE))
     steps = texts.select("doc_id", "text_hash", F.explode(F.concat(*map(_matches, range(len(KINDS))))).alias("m")).select("doc_id", "text_hash", "m.*").distinct()
     document = ["doc_id", "text_hash"]
@@ -57,26 +60,39 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     spans = steps.withColumn("end", end.cast("int")).where("valid").select(*document, (F.col("end") - F.col("match")).alias("start"), "kind", "end")
 
     near = Window.partitionBy(*document).orderBy("start").rangeBetween(-SCOPE, SCOPE)
-    beside = lambda *kinds: F.max(F.col("kind").isin(*kinds)).over(near)
-    identifier, secret = beside(ACCESS, ACCOUNT), beside(ASSIGN, HEX, KEY)
-    linked = F.when(F.col("kind") == KEY, identifier).when(F.col("kind") == ACCOUNT, secret).when(F.col("kind") == ENDPOINT, identifier & secret).otherwise(True)
-    return spans.withColumn("linked", linked).where("linked").groupBy(*document).agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))
+    # SCOPE characters hold few spans, so the lists stay short however long a text is.
+    beside = lambda *kinds: F.collect_list(F.when(F.col("kind").isin(*kinds), F.struct("start", "kind", "end"))).over(near)
+    spans = spans.select("*", beside(ACCESS, ACCOUNT).alias("identifiers"), beside(ASSIGN, HEX, KEY).alias("secrets"))
+    both = F.when((F.size("identifiers") > 0) & (F.size("secrets") > 0), F.concat("identifiers", "secrets")).otherwise(F.slice("secrets", 1, 0))
+    parts = F.when(F.col("kind").isin(ACCESS, ACCOUNT), F.col("secrets")).when(F.col("kind") == ENDPOINT, both).otherwise(F.col("identifiers"))
+    return spans.withColumn("parts", F.sort_array(parts)).where(F.col("kind").isin(ASSIGN, ACCESS, HEX) | (F.size("parts") > 0)) \
+        .groupBy(*document).agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "parts"))).alias("spans"))
+
+
+def _named(span: Column) -> Column:
+    """``kind:start:end``."""
+    return F.concat_ws(":", F.get(F.array(*map(F.lit, KINDS)), span["kind"]), span["start"], span["end"])
 
 
 def _listed(spans: Column) -> Column:
-    """``kind:start:end``, joined by commas."""
-    names = F.array(*map(F.lit, KINDS))
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+    """Named spans, joined by commas."""
+    return F.array_join(F.transform(spans, _named), ",")
+
+
+def _links(spans: Column) -> Column:
+    """``span=part+part`` for every span with parts, joined by commas."""
+    linked = F.filter(spans, lambda s: F.size(s["parts"]) > 0)
+    return F.array_join(F.transform(linked, lambda s: F.concat(_named(s), F.lit("="), F.array_join(F.transform(s["parts"], _named), "+"))), ",")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in all ``documents``: one row per document with the number
     of assignments, access identifiers and hex runs, a digest of these spans,
-    and all spans as text.  A null text has none."""
+    and all spans and their links as text.  A null text has none."""
     docs = read_table(spark, folder, "documents")
     found = secret_spans(docs).withColumnRenamed("doc_id", "_id").withColumnRenamed("text_hash", "_hash")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash")).join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
-    spans = F.coalesce("spans", F.array().cast("array<struct<start:int,kind:int,end:int>>"))
+    spans = F.coalesce("spans", F.array().cast("array<struct<start:int,kind:int,end:int,parts:array<struct<start:int,kind:int,end:int>>>>"))
     count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
     return rows.select("doc_id", count(ASSIGN).alias("n_assign"), count(ACCESS).alias("n_access"), count(HEX).alias("n_hex"),
-                       F.sha2(_listed(F.filter(spans, lambda s: s["kind"] <= HEX)), 256).alias("base_sha256"), _listed(spans).alias("spans"))
+                       F.sha2(_listed(F.filter(spans, lambda s: s["kind"] <= HEX)), 256).alias("base_sha256"), _listed(spans).alias("spans"), _links(spans).alias("links"))
