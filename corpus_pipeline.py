@@ -1,9 +1,9 @@
-"""Turns raw documents into token ids for training.
+"""Turns raw documents into token ids for training, and back into text.
 
 ``STAGES`` names the stages in order.  Each function takes ``(spark, docs,
 folder)``, where ``folder`` holds the ``labels`` table, and returns the
 documents that stay, with the columns they came with; the last one returns
-token ids.  :func:`run` stores every stage as Parquet in the shared folder and
+token ids and the text they stand for.  :func:`run` stores every stage as Parquet in the shared folder and
 hands the stored table to the next one, so a lost executor never sets the
 pipeline back by more than a stage.
 """
@@ -17,7 +17,7 @@ from tidemark.llm.line_dedup import deduplicate_lines
 from tidemark.llm.mixing import apply_mix
 from tidemark.llm.near_dedup import drop_near_duplicates
 from tidemark.llm.text import read_table
-from tidemark.llm.tokenization import default_vocabulary, encode_documents
+from tidemark.llm.tokenization import decode_documents, default_vocabulary, encode_documents
 from tidemark.llm.toxicity import drop_toxic
 from tidemark.settings import materialize
 
@@ -46,8 +46,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``doc_id, n_tokens, ids`` of every document."""
-    return encode_documents(docs, default_vocabulary())
+    """``doc_id, n_tokens, ids`` of every document, and the ``text`` decoded from
+    the ids."""
+    vocabulary = default_vocabulary()
+    return decode_documents(encode_documents(docs, vocabulary), vocabulary)
 
 
 STAGES = [

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import without_repeated_lines
+from corpus_pipeline import token_ids, without_repeated_lines
 from tidemark.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
 from tidemark.llm.graph import connected_components
 from tidemark.llm.licenses import license_notices
@@ -204,6 +204,11 @@ def test_tokens_equal_the_library_and_decode_back(spark, texts):
         assert got[i]["text"] == (text or "")
 
 
+def test_the_pipeline_returns_decoded_text(spark):
+    rows = token_ids(spark, docs(spark, ["naïve 漢字", None]), "").collect()
+    assert {r["doc_id"]: (r["n_tokens"] > 0, r["text"]) for r in rows} == {0: (True, "naïve 漢字"), 1: (False, "")}
+
+
 def test_rows_without_an_id(spark):
     rows = docs(spark, ["a b c d e f", "a b c d e f", "x"]).withColumn("doc_id", F.when(F.col("doc_id") == 1, 1))
     assert sorted(r["group_size"] for r in exact_duplicates(rows).collect()) == [1, 2, 2]
