@@ -19,8 +19,19 @@ WORD = r"[^\x20\x09-\x0D]+"
 CACHE_WORDS = 200_000
 
 
+#: Bytes that Spark hands to a Python worker at once, but for a longer row.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bounds the Arrow batches of this session by size, so that the memory of
+    Python workers does not depend on how long texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of ``folder``."""
+    bound_batches(spark)
     return prepare_session(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -3,14 +3,15 @@
 Text is mostly repeated words, so a task keeps a table of distinct words with
 their token ids, encodes a word when it first meets it, and puts the ids of a
 text together by looking up the word at each position.  Decoding looks up the
-bytes of every id.  The tables stay within a fixed number of words, and no
-text is shuffled.
+bytes of every id.  The table stays within a fixed number of words beside those
+of the texts at hand, and no text is shuffled.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,16 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import CACHE_WORDS, read_table, text_slices
+from tidemark.llm.text import bound_batches, read_table, text_slices
 
 #: How byte-level vocabularies of this family split text into words.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 #: Encodings are large until their ids are taken from them.
-ENCODED_AT_ONCE = 4096
+ENCODED_AT_ONCE = 2048
+#: Words that a task remembers; when there are more, it forgets all that the
+#: texts at hand don't use.
+WORDS_KEPT = 1 << 17
 
 
 def read_vocabulary(path: str) -> str:
@@ -42,50 +46,34 @@ def _tokenizer(vocabulary: str):
     return tokenizer
 
 
-def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Positions of the runs ``starts[i] .. starts[i] + lengths[i]``, joined."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
-
-
-class WordTable:
-    """Token ids of distinct words."""
+class WordTable(dict):
+    """Token ids of distinct words, as little-endian unsigned 32-bit integers."""
 
     def __init__(self, vocabulary: str):
+        # Spark runs a task on each core already; threads of the encoder would only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = _tokenizer(vocabulary)
         # Added tokens are found in a text before it is split into words.
         self.added = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
-        self._clear()
-
-    def _clear(self) -> None:
-        self.places: dict[str, int] = {}
-        self.starts, self.lengths, self.ids = (np.zeros(0, np.int64) for _ in range(3))
 
     def _words(self, text: str) -> list[str]:
         if self.split_added and any(a in text for a in self.added):
             return [w for part in self.split_added.split(text) for w in ([part] if part in self.added else WORDS.findall(part))]
         return WORDS.findall(text)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         words = [self._words(t) for t in texts]
-        new = {w for ws in words for w in ws if w not in self.places}
-        if len(self.places) + len(new) > CACHE_WORDS and self.places:
-            self._clear()
-            new = {w for ws in words for w in ws}
-        if new:
-            new = list(new)
-            codes = [e.ids for start in range(0, len(new), ENCODED_AT_ONCE) for e in self.tokenizer.encode_batch_fast(new[start:start + ENCODED_AT_ONCE], add_special_tokens=False)]
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-            lengths = np.fromiter(map(len, codes), np.int64, len(codes))
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for c in codes for i in c), np.int64, int(lengths.sum()))])
-        out = []
-        for ws in words:
-            at = np.fromiter(map(self.places.__getitem__, ws), np.int64, len(ws))
-            out.append(self.ids[_gather(self.starts[at], self.lengths[at])])
-        return out
+        used = set().union(*words)
+        new = [w for w in used if w not in self]
+        if len(self) + len(new) > WORDS_KEPT:
+            for word in [w for w in self if w not in used]:
+                del self[word]
+        for start in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[start:start + ENCODED_AT_ONCE]
+            for word, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self[word] = pack(f"<{len(code)}I", *code.ids)
+        return [b"".join(map(self.__getitem__, ws)) for ws in words]
 
 
 def _encode(vocabulary: str):
@@ -93,28 +81,24 @@ def _encode(vocabulary: str):
         table = WordTable(vocabulary)
         for rows, texts in text_slices(batches, max_bytes=1 << 20):
             ids = table.encode([t.decode() for t in texts])
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array([len(i) for i in ids], pa.int64()), pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())],
-                names=["doc_id", "n_tokens", "ids"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
     return run
 
 
-def _byte_pieces(vocabulary: str) -> list[bytes]:
+def token_pieces(vocabulary: str) -> list[bytes]:
     """The bytes of every id.  A vocabulary spells the 188 printable bytes of
     Latin-1 as themselves and the others, in order, from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
     values = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-    tokenizer = _tokenizer(vocabulary)
-    spelled = {i: p for p, i in tokenizer.get_vocab(with_added_tokens=True).items()}
+    spelled = {i: p for p, i in _tokenizer(vocabulary).get_vocab(with_added_tokens=True).items()}
     return [bytes(values[c] for c in p) if all(c in values for c in p) else p.encode() for p in (spelled.get(i, "") for i in range(max(spelled) + 1))]
 
 
-def _decode(vocabulary: str):
+def _decode(pieces: list[bytes]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = _byte_pieces(vocabulary).__getitem__
         for rows, codes in text_slices(batches, "ids", 1 << 20):
-            texts = [b"".join(map(piece, np.frombuffer(c, "<u4").tolist())).decode("utf-8", "replace") for c in codes]
+            texts = [b"".join(map(pieces.__getitem__, np.frombuffer(c, "<u4").tolist())).decode("utf-8", "replace") for c in codes]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("n_tokens"), rows.column("ids"), pa.array(texts, pa.string())], names=["doc_id", "n_tokens", "ids", "text"])
     return run
 
@@ -124,12 +108,15 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     little-endian unsigned 32-bit integers.  A null text is encoded as an
     empty one, which has no tokens.  The text of a special token becomes that
     token."""
+    bound_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_encode(vocabulary), "doc_id long, n_tokens long, ids binary")
 
 
 def decode_documents(tokens: DataFrame, vocabulary: str) -> DataFrame:
-    """Adds the ``text`` of the ``ids`` of :func:`encode_documents`."""
-    return tokens.select("doc_id", "n_tokens", "ids").mapInArrow(_decode(vocabulary), "doc_id long, n_tokens long, ids binary, text string")
+    """Adds the ``text`` of the ``ids`` of :func:`encode_documents`.  The pieces
+    are read on the driver, so tasks hold no tokenizer."""
+    bound_batches(tokens.sparkSession)
+    return tokens.select("doc_id", "n_tokens", "ids").mapInArrow(_decode(token_pieces(vocabulary)), "doc_id long, n_tokens long, ids binary, text string")
 
 
 def default_vocabulary() -> str:
