@@ -87,4 +87,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts on the URLs of all ``pages`` by the rules of this library."""
-    return judge_urls(read_table(spark, folder, "pages"), spark.createDataFrame(RULES, "rule string, verdict string"))
+    rules = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in RULES])
+    return judge_urls(read_table(spark, folder, "pages"), spark.range(1).select(F.inline(rules)))
