@@ -84,7 +84,8 @@ def test_golomb_codes_round_trip(count):
     assert (golomb_decode(golomb_encode(values)) == values).all()
 
 
-def test_lines_go_that_occur_earlier_up_to_one_word(spark, texts):
+@pytest.mark.parametrize("fewest", [5, 2, 0])
+def test_lines_go_that_occur_earlier_up_to_one_word(spark, texts, fewest):
     def near(a, b):
         p = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
         return abs(len(a) - len(b)) <= 1 and a[p + (len(a) >= len(b)):] == b[p + (len(b) >= len(a)):]
@@ -96,14 +97,14 @@ def test_lines_go_that_occur_earlier_up_to_one_word(spark, texts):
         kept = []
         for line in (text or "").split("\n"):
             words = line.lower().split()
-            if re.search(r"[^\W_]", line):
-                repeated = any(words == other or min(len(words), len(other)) >= 5 and near(words, other) for other in seen)
+            if len(words) >= max(fewest, 1) or re.search(r"[^\W_]", line):
+                repeated = any(words == other or min(len(words), len(other)) >= fewest and near(words, other) for other in seen)
                 seen.append(words)
                 if repeated:
                     continue
             kept.append(line)
         want[i] = None if text is None else "\n".join(kept)
-    out = deduplicate_lines(docs(spark, texts + extra))
+    out = deduplicate_lines(docs(spark, texts + extra), fewest)
     assert {r["doc_id"]: r["text"] for r in out.collect()} == want
     assert out.where("lines_removed > 0 AND n_chars <> length(text)").count() == 0
 
@@ -134,6 +135,13 @@ def test_mix_takes_what_the_targets_say(spark):
     assert apply_mix(rows).columns == rows.columns and mix_sources(rows.limit(0)).count() == 0
 
 
+def test_no_document_is_taken_more_often_than_allowed(spark):
+    # The small source reaches its limit; some of its documents have no words.
+    rows = docs(spark, ["w " * 100] * 20 + ["a b", "c", None, "", " "], ["b"] * 20 + ["a"] * 5)
+    copies = {r["doc_id"]: r["copies"] for r in mix_sources(rows).collect()}
+    assert max(copies.values()) == 3 and copies[20] == copies[21] == 3
+
+
 def test_secrets_and_their_parts(spark):
     key = "Ab1+" * 10
     texts = [None, "", f"é password: {'x' * 8} token=short", f"AKIA{'Z9' * 8} and {key} at https://host.example/x", key, "https://host.example/x",

@@ -25,6 +25,25 @@ def test_marginals_sum_over_all_labellings(length):
     assert np.allclose(both[1:], want)
 
 
+def test_marginals_of_long_chains():
+    rng = np.random.default_rng(3)
+    lengths, moves = np.array([700, 0, 256, 257, 3, 1]), rng.normal(size=(2, 2))
+    evidence, start = rng.normal(size=lengths.sum()), 0
+    got = marginals(evidence, lengths, moves)
+    for n in lengths:
+        w, step = np.exp(np.stack([np.zeros(n), evidence[start:start + n]], 1)), np.exp(moves)
+        ahead, behind = np.ones((n, 2)), np.ones((n, 2))
+        for t in range(n):
+            ahead[t] = w[t] * (ahead[t - 1] @ step if t else 1)
+            ahead[t] /= ahead[t].sum()
+        for t in range(n - 2, -1, -1):
+            behind[t] = step @ (w[t + 1] * behind[t + 1])
+            behind[t] /= behind[t].sum()
+        both = ahead * behind
+        assert np.allclose(got[start:start + n], both[:, 1] / both.sum(axis=1))
+        start += n
+
+
 def _corpus(count):
     rng = random.Random(8)
     words = ["".join(rng.choice("aeioulmnrst") for _ in range(rng.randint(2, 8))) for _ in range(800)]
@@ -68,6 +87,11 @@ def test_examples_are_bounded_and_distinct(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(99, 1), (3, None), (None, 1)], "doc_id long, toxic int")
     sample = examples(docs, labels, "toxic", F.lit(True), 10)
     assert len(sample) <= 10 and sample["text"].is_unique
+    # A text that does not fit is passed over, the others stay examples.
+    long = docs.unionByName(spark.createDataFrame([(50, "x" * 1000)], docs.schema))
+    labels = labels.unionByName(spark.createDataFrame([(50, 1)], labels.schema))
+    sample = examples(long, labels, "toxic", F.lit(True), 100, 500)
+    assert len(sample) == 20 and sample["text"].str.len().max() < 4
 
 
 def test_top_k_equals_sorting(spark):

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import CACHE_WORDS
+from tidemark.settings import materialize
 
-#: Labelled documents that a model is fitted on at most; longer texts than
-#: MAX_CHARS aren't examples.  Together they bound what the driver holds.
-MAX_EXAMPLES, MAX_CHARS = 5000, 50_000
+#: Labelled documents that a model is fitted on at most, and the characters that
+#: they have together.  This is all text that the driver holds.
+MAX_EXAMPLES, MAX_CHARS = 5000, 25_000_000
 
 _STEP = np.uint64(0x100000001B3)
 
@@ -21,15 +22,24 @@ def fold_of(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def examples(docs: DataFrame, labels: DataFrame, label: str, learn: Column, limit: int = MAX_EXAMPLES) -> pd.DataFrame:
-    """``text, label`` of at most ``limit`` labelled documents, chosen by a
-    hash of their id, one of each repeated text.  ``learn`` says which rows of
-    ``labels`` may be used.  Null labels and texts are left out."""
+def examples(docs: DataFrame, labels: DataFrame, label: str, learn: Column, limit: int = MAX_EXAMPLES, chars: int = MAX_CHARS) -> pd.DataFrame:
+    """``text, label`` of labelled documents for fitting, one of each repeated
+    text.
+
+    They are a bounded sample: at most ``limit`` documents, in the order of a
+    hash of their id, with ``chars`` characters together.  One that no longer
+    fits is passed over.  ``learn`` says which rows of ``labels`` may be used.
+    Null labels and null or empty texts are left out."""
     chosen = labels.where(learn & F.col(label).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    texts = docs.select("doc_id", "text").where(F.length("text").between(1, MAX_CHARS))
     # At most ``limit`` pairs of numbers are broadcast.
-    rows = texts.join(F.broadcast(chosen), "doc_id").toPandas()
+    sample = materialize(docs.select("doc_id", "text").where("text <> ''").join(F.broadcast(chosen), "doc_id"), "examples")
+    fitting, left = [], chars
+    for row in sample.groupBy("doc_id").agg(F.sum(F.length("text")).alias("size")).orderBy(F.xxhash64("doc_id"), "doc_id").collect():
+        if row["size"] <= left:
+            fitting.append(row["doc_id"])
+            left -= row["size"]
+    rows = sample.where(F.col("doc_id").isin(fitting)).toPandas()
     return rows.drop_duplicates("text").sort_values("doc_id", ignore_index=True)[["text", "label"]]
 
 

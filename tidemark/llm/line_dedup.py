@@ -12,9 +12,9 @@ needs comparing with the earliest alone.  Two lines within one word of each
 other share their first or their second half, so only lines that share a half
 with another line emit their neighbourhood.
 
-Lines of fewer than ``SHORT`` words go only if an equal line occurs earlier:
-one word is too much of them to call the rest a copy.  Short lines without a
-letter or digit, such as brackets and rules, stay.
+Short lines go only if an equal line occurs earlier: one word is too much of
+them to call the rest a copy.  Those without a letter or digit, such as brackets
+and rules, stay.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.text import read_table
 from tidemark.settings import materialize
 
-SHORT = 5
+#: Words from which on a line is compared up to one word, unless told otherwise.
+FEWEST_WORDS = 5
 
 _REPLACED, _WHOLE, _SHORTENED = 0, 1, 2
 
@@ -41,11 +42,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     return text.select(F.struct("doc", "text_hash", "line").alias("place"), "content")
 
 
-def _split(lines: DataFrame) -> DataFrame:
+def _split(lines: DataFrame, fewest: int) -> DataFrame:
     """Lines that can be repeats, as ``words``.  A generator keeps Spark from
     splitting a line again for every use of its words."""
     return lines.select("*", F.explode(F.array(_words(F.col("content")))).alias("words")) \
-        .where((F.size("words") >= SHORT) | F.col("content").rlike(r"[\p{L}\p{N}]")).drop("content")
+        .where((F.size("words") >= fewest) | F.col("content").rlike(r"[\p{L}\p{N}]")).drop("content")
 
 
 def _halves() -> Column:
@@ -94,10 +95,10 @@ def _within_one_word(a: Column, b: Column) -> Column:
     return (F.abs(F.size(a) - F.size(b)) <= 1) & (after(a, b) == after(b, a))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, fewest: int = FEWEST_WORDS) -> DataFrame:
     """``doc, text_hash, line`` of every line that goes."""
     # The hashes of both halves at a line's own length identify it.  Short lines need no halves beyond that.
-    lines = _split(_lines(docs)).select("place", (F.size("words") >= SHORT).alias("long"), F.explode(F.array(_halves())).alias("halves"))
+    lines = _split(_lines(docs), fewest).select("place", (F.size("words") >= fewest).alias("long"), F.explode(F.array(_halves())).alias("halves"))
     lines = materialize(lines.select("place", F.when(F.col("long"), F.col("halves")).alias("halves"), F.col("halves")[0]["key"].alias("h1"), F.col("halves")[1]["key"].alias("h2")), "lines")
     distinct = materialize(lines.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.any_value("halves").alias("halves")), "distinct")
     copies = lines.select("place", "h1", "h2").join(distinct.where("times > 1").select("h1", "h2", "first"), ["h1", "h2"]).where("place <> first").select("place")
@@ -105,7 +106,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     halves = distinct.select("first", F.col("h1").bitwiseXOR(F.col("h2")).alias("id"), F.explode("halves").alias("half")).select("first", "id", "half.*")
     shared = materialize(halves.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key"), "halves")
     suspects = halves.join(shared, "key").groupBy(F.col("first").alias("place")).agg(F.bool_or("head").alias("head"), F.bool_or(~F.col("head")).alias("tail"))
-    suspects = materialize(_split(_lines(docs).join(suspects, "place")), "suspects")
+    suspects = materialize(_split(_lines(docs).join(suspects, "place"), fewest), "suspects")
 
     variants = _neighbourhood(suspects)
     role = F.col("role")
@@ -119,17 +120,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return copies.unionByName(checked).distinct().select("place.*")
 
 
-def deduplicate_lines(docs: DataFrame) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, fewest: int = FEWEST_WORDS) -> DataFrame:
     """``docs`` without the lines that an earlier document or an earlier line
     of the same document has, and ``lines_removed`` per row.
 
+    A line of ``fewest`` words or more also goes if it differs from an earlier
+    one, of as many words, by one word; shorter ones must be equal.  0 compares
+    all lines that way.  Lines without words stay.
+
     ``n_chars``, if there, follows the text.  Null and empty texts stay as they
     are; a text that loses all its lines becomes empty.  Repeated rows are one
     document: they lose the same lines.  Of lines at the same place none is
     earlier, so the first copy always stays.  A column ``lines_removed`` of
     ``docs`` is replaced.
     """
-    gone = repeated_lines(docs).groupBy(F.col("doc").alias("_doc"), F.col("text_hash").alias("_hash")).agg(F.collect_list("line").alias("_gone"))
+    gone = repeated_lines(docs, max(fewest, 1)).groupBy(F.col("doc").alias("_doc"), F.col("text_hash").alias("_hash")).agg(F.collect_list("line").alias("_gone"))
     joined = docs.join(materialize(gone, "removed"), (F.coalesce(docs["doc_id"], F.lit(2**63 - 1)) == F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
     # A generator keeps Spark from splitting a text again for every line that stays.
     joined = joined.select("*", F.explode(F.array(F.when(F.col("_gone").isNotNull(), F.split(docs["text"], "\n")))).alias("_lines"))

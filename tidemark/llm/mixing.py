@@ -107,6 +107,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies
         for i in range(k + 1):
             chosen = chosen | (F.col("position") < F.col(f"until_{i}")) & (F.col("size") <= F.col(f"fits_{i - 1}") if i else F.lit(True))
         chosen = chosen | (F.col("position") < F.col("until")) & (F.col("size") <= F.col(f"fits_{k}"))
+    # A document without words costs nothing, so no threshold keeps it from one copy too many.
+    chosen = chosen & ((F.col("size") > 0) | (F.col("whole") < most_copies))
     return _with_source(rows, plan).select("doc_id", "text_hash", "source", "size", "source_size", "target",
                                            (F.col("whole") + F.when(chosen, 1).otherwise(0)).cast("int").alias("copies"))
 

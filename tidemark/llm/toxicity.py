@@ -33,6 +33,8 @@ PURITY = 0.98
 STEPS, RATE, DECAY = 25, 0.5, 1e-4
 #: Marginals below this say nothing on their own, however many there are.
 NOTABLE = 0.2
+#: Words of a chain that are gone through in a row, and of all chains fitted at once.
+BLOCK, FITTED_AT_ONCE = 256, 1 << 18
 
 _EDGES = b".,;:!?\"'()[]{}*_-"
 
@@ -45,31 +47,57 @@ def _features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([w for w, _ in parts]), (np.concatenate([h for _, h in parts]) % np.uint64(BUCKETS)).astype(np.int64)
 
 
+def _messages(weight: np.ndarray, lengths: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """Odds of the toxic label at every word of chains laid end to end, given
+    what stands before it.
+
+    Chains are cut into blocks that advance together.  What a block makes of
+    the odds before it is a 2 x 2 matrix, so those are known before its own
+    words are gone through, and a very long text costs no more than many short
+    ones."""
+    lengths = lengths[lengths > 0]
+    blocks = -(-lengths // BLOCK)
+    number = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    starts = np.repeat(np.cumsum(lengths) - lengths, blocks) + number * BLOCK
+    sizes = np.minimum(BLOCK, np.repeat(lengths, blocks) - number * BLOCK)
+    before = np.ones(len(number))
+
+    full = np.flatnonzero(number + 1 < np.repeat(blocks, blocks))  # blocks with another one after them
+    if len(full):
+        opens = number[full] == 0
+        made = np.repeat(np.eye(2)[:, :, None], len(full), axis=2)
+        for t in range(BLOCK):
+            after = np.einsum("pn,pck->nck", step, made)
+            if t == 0:
+                after[:, :, opens] = np.eye(2)[:, :, None]
+            after[1] *= weight[starts[full] + t]
+            made = after / after.max(axis=(0, 1))
+        for k in range(int(number.max())):
+            now = number[full] == k
+            odds = before[full[now]]
+            before[full[now] + 1] = (made[1, 0, now] + made[1, 1, now] * odds) / (made[0, 0, now] + made[0, 1, now] * odds)
+
+    order = np.argsort(-sizes, kind="stable")
+    starts, before, opens = starts[order], before[order], number[order] == 0
+    active = np.searchsorted(-sizes[order], -np.arange(int(sizes.max(initial=0))), side="left")
+    found = np.empty_like(weight)
+    for t, count in enumerate(active):
+        at = starts[:count] + t
+        odds = found[at - 1] if t else before
+        passed = (step[0, 1] + odds * step[1, 1]) / (step[0, 0] + odds * step[1, 0])
+        found[at] = weight[at] * (passed if t else np.where(opens, 1, passed))
+    return found
+
+
 def marginals(evidence: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """Probability of the toxic label at every word of chains laid end to end.
 
     ``evidence`` is each word's log-odds, ``moves`` the 2 x 2 log-weights of
-    one label after another.  All chains advance together, longest first, so
-    the work is one pass over the words however their lengths vary.  Messages
-    are kept as ratios of the two labels and need no scaling."""
+    one label after another.  Messages are kept as ratios of the two labels and
+    need no scaling."""
     weight, step = np.exp(np.clip(evidence, -30, 30)), np.exp(moves)
-    order = np.argsort(-lengths, kind="stable")
-    starts, sizes = (np.cumsum(lengths) - lengths)[order], lengths[order]
-    longest = int(sizes[0]) if len(sizes) else 0
-    active = np.searchsorted(-sizes, -np.arange(longest), side="left")
-    ahead, behind = np.empty_like(weight), np.ones_like(weight)
-    for t in range(longest):
-        at = starts[:active[t]] + t
-        if t:
-            before = ahead[at - 1]
-            ahead[at] = weight[at] * (step[0, 1] + before * step[1, 1]) / (step[0, 0] + before * step[1, 0])
-        else:
-            ahead[at] = weight[at]
-    for t in range(longest - 2, -1, -1):
-        at = starts[:active[t + 1]] + t
-        after = weight[at + 1] * behind[at + 1]
-        behind[at] = (step[1, 0] + step[1, 1] * after) / (step[0, 0] + step[0, 1] * after)
-    odds = ahead * behind
+    behind = _messages(weight[::-1], lengths[::-1], step.T)[::-1]
+    odds = _messages(weight, lengths, step) * behind / weight
     return odds / (1 + odds)
 
 
@@ -142,7 +170,7 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     moves, weights, bias = np.zeros((2, 2)), np.zeros(BUCKETS), -6.0
     # One text is split at a time: the words of all would fill the driver's memory.
     place: dict[bytes, int] = {}
-    codes = [np.array([place.setdefault(w, len(place)) for w in t.encode().split()], np.int64) for t in texts]
+    codes = [np.array([place.setdefault(w, len(place)) for w in t.encode().split()], np.int32) for t in texts]
     toxic, codes = toxic[[len(c) > 0 for c in codes]], [c for c in codes if len(c)]
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(weights, bias, moves)
@@ -150,23 +178,23 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     marked = _word_labels(features, [np.unique(c) for c in codes], toxic, len(place))
     if not marked.any():
         return ToxicityModel(weights, bias, moves)
-    # Clean texts teach through every word too, but a part of them is enough.
-    chosen = [c for i, (c, t) in enumerate(zip(codes, toxic)) if t or i % 8 == 0]
-    lengths = np.fromiter(map(len, chosen), np.int64, len(chosen))
-    at = np.concatenate(chosen)
-    truth = marked[at].astype(np.float64)
-    inside = np.ones(len(at), bool)
-    inside[np.cumsum(lengths) - lengths] = False
-    now = np.flatnonzero(inside)
-    pairs = lambda p: np.array([[((1 - p[now - 1]) * (1 - p[now])).sum(), ((1 - p[now - 1]) * p[now]).sum()], [(p[now - 1] * (1 - p[now])).sum(), (p[now - 1] * p[now]).sum()]])
     # The order of labels is counted, the weights of words are learned given it.
-    seen = pairs(truth) + 1e-3
+    seen = np.full((2, 2), 1e-3)
+    for code in codes:
+        truth = marked[code]
+        np.add.at(seen, (truth[:-1].astype(int), truth[1:].astype(int)), 1)
     seen[1] += 20 * seen[0] / seen[0].sum()  # few toxic words say little about their order
     moves[1, 1] = log(seen[1, 1] / seen[1, 0]) - log(seen[0, 1] / seen[0, 0])
+    # The chains of a part lie end to end; all parts at once would fill the driver's memory.
+    parts = np.cumsum([len(c) for c in codes]) // FITTED_AT_ONCE
+    chains = [codes[i:j] for i, j in zip(np.searchsorted(parts, np.unique(parts)), np.searchsorted(parts, np.unique(parts), side="right"))]
     sums, total = np.full(BUCKETS, 1e-6), 1e-6
     for _ in range(STEPS):
         evidence = bias + np.bincount(word, weights[bucket], minlength=len(place))
-        rest = np.bincount(at, truth - marginals(evidence[at], lengths, moves), minlength=len(place))
+        rest = np.zeros(len(place))
+        for some in chains:
+            at = np.concatenate(some)
+            rest += np.bincount(at, marked[at] - marginals(evidence[at], np.array([len(c) for c in some]), moves), minlength=len(place))
         slope = np.bincount(bucket, rest[word], minlength=BUCKETS) - DECAY * weights
         sums += slope**2
         total += rest.sum() ** 2
