@@ -10,8 +10,8 @@ from tidemark.operators.log import distinct_coordinates
 from tidemark.operators.trips import trip_bronze
 from tidemark.plans import cdc, streams, trips
 from tidemark.sources.lakehouse import Lakehouse
-from tidemark.sources.logs import stream_log, table_files
-from tidemark.streaming.bronze import run_once
+from tidemark.sources.logs import capped_log_stream, stream_log, table_files
+from tidemark.streaming.bronze import batch_history, run_once
 
 TRIP_FIELDS = [c for c in streams.TRIP_BRONZE_COLUMNS if c != "ingested_at"]
 
@@ -100,3 +100,25 @@ def test_streams_read_logs_stored_as_folders(spark, sf0001, tmp_path):
     for job, columns in ((streams.trips_bronze_stream, ["kafka_partition", "kafka_offset"]),
                          (streams.cdc_bronze_stream, ["kafka_topic", "kafka_partition", "kafka_offset"])):
         assert _rows(job(spark, str(tmp_path)), columns) == _rows(job(spark, sf0001), columns) != []
+
+
+def test_micro_batches_are_capped_and_monitored(spark, sf0001):
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    records = spark.read.parquet(f"{sf0001}/trip_messages.parquet")
+    run = lambda: run_once(lake, capped_log_stream(records, lake.path("_log"), most=100), "bronze", "trips", lake.path("_checkpoint"), history="monitoring")
+    bronze = run().count()
+    rows = batch_history(lake, "monitoring").collect()
+    assert run().count() == bronze and len(batch_history(lake, "monitoring").collect()) == len(rows)  # a restart adds nothing
+    read, partitions = {}, {}
+    for r in sorted(rows, key=lambda r: r["batch_id"]):
+        read[r["batch_id"]] = read.get(r["batch_id"], 0) + r["records"]
+        partitions.setdefault(r["partition"], []).append(r)
+    assert len(read) >= bronze / 100 and max(read.values()) <= 100 and sum(read.values()) == bronze
+    for batches in partitions.values():
+        assert all(a["last_offset"] < b["first_offset"] and a["backlog"] == b["records"] + b["backlog"] for a, b in zip(batches, batches[1:]))
+        assert batches[-1]["backlog"] == 0
+
+
+def test_no_micro_batch_of_the_trip_stream_exceeds_the_cap(spark):
+    rows = streams.trip_stream_progress(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).groupBy("batch_id").agg(F.sum("records").alias("n")).collect()
+    assert len(rows) > 1 and max(r["n"] for r in rows) <= 50_000

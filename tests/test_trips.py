@@ -1,5 +1,8 @@
 """Trip typing, cleaning, deduplication and gold on hand-built logs."""
 
+import tempfile
+
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.dimension import zone_lookup
@@ -11,6 +14,8 @@ from tidemark.operators.trips import (
     trip_bronze,
     type_trips,
 )
+from tidemark.plans.trips import merge_trip_silver, read_trip_silver
+from tidemark.sources.lakehouse import Lakehouse
 from tests.builders import log, record, trip
 
 TOPIC = "trips.yellow"
@@ -93,3 +98,21 @@ def test_encoded_messages_parse_back_to_the_same_trips(spark):
     cols = [c for c in SILVER_COLUMNS if c not in ("kafka_partition", "kafka_offset")]
     assert sorted(map(tuple, again.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, silver.select(*cols).collect()), key=repr)
+
+
+def test_a_crash_during_a_merge_loses_no_trip(spark, monkeypatch):
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    refine = lambda *messages: refine_trips(trip_bronze(log(spark, list(messages)), F.current_timestamp()), _zones(spark))
+    first = [record(trip(VendorID=v), v, topic="trips.yellow") for v in (1, 2, 3)]
+    late = record(trip(VendorID=4, total_amount=9.0), 9, topic="trips.yellow")
+    merge_trip_silver(lake, refine(*first))
+    before = sorted(map(repr, read_trip_silver(lake).collect()))
+    # The day's new rows are written, and the process stops before they become current.
+    append = Lakehouse.append
+    monkeypatch.setattr(Lakehouse, "append", lambda self, name, *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")) if name.startswith("days/") else append(self, name, *a, **k))
+    with pytest.raises(RuntimeError):
+        merge_trip_silver(lake, refine(late))
+    monkeypatch.undo()
+    assert sorted(map(repr, read_trip_silver(lake).collect())) == before
+    merge_trip_silver(lake, refine(late))
+    assert sorted(r["vendor_id"] for r in read_trip_silver(lake).collect()) == [1, 2, 3, 4]

@@ -32,6 +32,21 @@ def test_image_text_is_cut_from_the_payload(spark, value, after):
     assert change_bronze(log(spark, [record(value, 1)]), F.current_timestamp()).first()["after_json"] == after
 
 
+DEEP = '{"id":1, "x":{"y":{"z":1.00,"s":"}{\\\\\\"]"}}, "w":  2.50,"l":[[{"a":[{"b":{"after":{"c":3.0}}}]}]], "v":4.00}'
+
+
+@pytest.mark.parametrize("image", [DEEP, '{"id":2,"after":' + DEEP + ',"n":1.0}', '{"a":' * 30 + '{"id":3.0}' + "}" * 30])
+def test_image_text_nested_at_any_depth(spark, image):
+    value = '{"schema":{"after":{"id":0}},"payload":{"op":"u","before":' + image + ',\n"after" : ' + image + "}}"
+    row = change_bronze(log(spark, [record(value, 1)]), F.current_timestamp()).first()
+    assert row["after_json"] == row["before_json"] == image
+
+
+def test_numbers_after_nested_values_keep_their_spelling(spark):
+    got = _one(spark, DEEP, image_map)
+    assert (got["id"], got["w"], got["v"]) == ("1", "2.50", "4.00")
+
+
 def test_numbers_keep_their_spelling(spark):
     text = '{"a":4.00,"b":-1e2,"c":"x 1","d":[1,{"q":2}],"e":{"f":3},"g":12345678901234567890.123456789,"h":true,"i":null}'
     got = _one(spark, text, image_map)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,30 +67,23 @@ def merge_trip_silver(lake: Lakehouse, rows: DataFrame) -> list:
     """Merge refined rows into day-partitioned silver on the null-safe trip
     key; only the pickup days present in ``rows`` are rewritten.
 
-    The merged days are staged to a new folder first (a written table cuts
-    the lineage so the days being read can be replaced).  Returns the days.
+    Each rewritten day becomes current at once with the others, so a crash
+    leaves silver as it was.  Returns the days.
     """
     # Staged once on shared storage: the day list and the merge read it.
     staged = materialize(rows.withColumn("pickup_date", F.to_date("pickup_datetime")), "trip-batch")
     days = [r[0] for r in staged.select("pickup_date").distinct().collect()]
     if not days:
         return days
-    existing = lake.read(SILVER_TABLE)
-    current = None
-    if existing is not None:
-        current = existing.where(F.col("pickup_date").isin(days))
-    merged = apply_keyed(current, staged.select(*TRIP_KEY), staged, TRIP_KEY)
-    staging = f"staging/trips-{uuid.uuid4().hex[:12]}"
+    merged = apply_keyed(lake.read_days(SILVER_TABLE, "pickup_date", days), staged.select(*TRIP_KEY), staged, TRIP_KEY)
     # Clustered by pickup time: days land in few files, and a busy day is
     # still split over several tasks.
-    (merged.select(*SILVER_COLUMNS, "pickup_date").repartitionByRange("pickup_date", "pickup_datetime")
-     .write.mode("overwrite").parquet(lake.path(staging)))
-    lake.replace_partitions(SILVER_TABLE, lake.read(staging), ["pickup_date"])
+    lake.replace_days(SILVER_TABLE, merged.select(*SILVER_COLUMNS, "pickup_date").repartitionByRange("pickup_date", "pickup_datetime"), "pickup_date")
     return days
 
 
 def read_trip_silver(lake: Lakehouse) -> DataFrame:
-    silver = lake.read(SILVER_TABLE)
+    silver = lake.read_days(SILVER_TABLE, "pickup_date")
     if silver is None:
         return lake.spark.createDataFrame([], SILVER_SCHEMA)
     for name, kind in (("kafka_partition", "int"), ("kafka_offset", "bigint")):
@@ -122,20 +114,17 @@ def write_gold(lake: Lakehouse, silver: DataFrame, days: list | None = None) ->
         silver = silver.where(F.to_date("pickup_datetime").isin(days))
     # A day of gold is at most 24 hours x zones rows: one task per day.
     gold = hourly_zone_stats(silver).withColumn("pickup_date", F.to_date("pickup_hour")).repartition("pickup_date")
-    lake.replace_partitions(GOLD_TABLE, gold, ["pickup_date"])
-    stored = lake.read(GOLD_TABLE)
-    if days is not None:
-        stored = stored.where(F.col("pickup_date").isin(days))
-    return stored.drop("pickup_date")
+    lake.replace_days(GOLD_TABLE, gold, "pickup_date")
+    return read_gold(lake, days)
 
 
 GOLD_SCHEMA = ("pickup_hour timestamp, pickup_zone string, trip_count bigint, avg_fare double, avg_distance double, "
                "total_revenue double")
 
 
-def read_gold(lake: Lakehouse) -> DataFrame:
-    """All stored gold rows; none before the first trip."""
-    gold = lake.read(GOLD_TABLE)
+def read_gold(lake: Lakehouse, days: list | None = None) -> DataFrame:
+    """Stored gold rows of ``days``, or all; none before the first trip."""
+    gold = lake.read_days(GOLD_TABLE, "pickup_date", days)
     return lake.spark.createDataFrame([], GOLD_SCHEMA) if gold is None else gold.drop("pickup_date")
 
 

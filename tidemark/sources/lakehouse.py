@@ -5,8 +5,8 @@
   an ingested range adds nothing.
 * Generation tables (change mirrors): each state is a new ``gen=<n>`` folder,
   current once the progress log names it.
-* Day-partitioned tables (trip silver and gold): only the day partitions
-  present in a result are replaced.
+* Day-partitioned tables (trip silver and gold): only the days present in a
+  result are written, each to a new folder that one small entry makes current.
 * Progress log: append-only ``(topic, partition, max_offset, updated_at,
   gen)`` rows.  Marks never move back, so the current mark of a partition is
   its greatest stored offset.
@@ -118,10 +118,29 @@ class Lakehouse:
         return None if gen is None else self.spark.read.parquet(f"{self.path(name)}/gen={gen}")
 
     # -- day-partitioned tables ------------------------------------------
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Replace the partitions present in ``df``; keep all others."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
+    def replace_days(self, name: str, df: DataFrame, day: str) -> None:
+        """Replace the days present in ``df``; keep all others.
+
+        The new rows go to a folder of their own, and the entry that names it
+        for its days is a single file.  A crash before that leaves every day as
+        it was, and nothing is deleted, so ``df`` may read the days it replaces.
+        """
+        version = time.time_ns()
+        df.write.partitionBy(day).parquet(f"{self.path(name)}/version={version}")
+        written = self.spark.read.parquet(f"{self.path(name)}/version={version}").select(F.col(day).cast("date").alias("day")).distinct()
+        self.append(f"days/{name}", written.withColumn("version", F.lit(version)).coalesce(1))
+
+    def read_days(self, name: str, day: str, days: list | None = None) -> DataFrame | None:
+        """The current rows of ``days``, or of all days; None without any."""
+        entries = self.read(f"days/{name}", "day date, version bigint")
+        if entries is None:
+            return None
+        # One small row per day.
+        current = entries.groupBy("day").agg(F.max("version").alias("version")).collect()
+        folders = [f"{self.path(name)}/version={r['version']}/{day}={r['day'] or '__HIVE_DEFAULT_PARTITION__'}" for r in current if days is None or r["day"] in days]
+        if not folders:
+            return None
+        return self.spark.read.option("basePath", self.path(name)).parquet(*folders).drop("version").withColumn(day, F.col(day).cast("date"))
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace the whole table (derived tables rebuilt on every run)."""

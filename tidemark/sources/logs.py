@@ -7,10 +7,12 @@ yields Kafka's columns works, including Parquet files of log records.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.log import above_marks, load_marks
+from tidemark.operators.log import above_marks, distinct_coordinates, load_marks
 
 LOG_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
               "timestamp timestamp, timestampType int")
@@ -60,9 +62,36 @@ def stream_log(spark: SparkSession, path: str | None, fmt: str = "parquet", opti
     return reader.load(path) if fmt != "kafka" else reader.load()
 
 
-# Trip log stream options on Kafka: from the earliest offset, at most 50,000
-# offsets per micro-batch.
-TRIP_STREAM_OPTIONS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "50000"}
+# Offsets that a micro-batch of the trip stream reads at most.
+MAX_OFFSETS_PER_TRIGGER = 50_000
+
+# Trip log stream options on Kafka, from the earliest offset.
+TRIP_STREAM_OPTIONS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(MAX_OFFSETS_PER_TRIGGER)}
+
+
+def capped_log_stream(log: DataFrame, folder: str, most: int = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
+    """A stream of a stored log whose micro-batches read ``most`` offsets at most.
+
+    Kafka caps a micro-batch itself; a file stream always reads whole files.  So
+    the log is first cut into files of up to ``most`` records in ``folder``, in
+    the order of partition and offset and without repeated deliveries, and the
+    stream takes one file at a time.  A folder that holds the cut log already is
+    used as it is, so a restarted stream finds the files it knows.
+    """
+    spark = log.sparkSession
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(spark._jvm.org.apache.hadoop.fs.Path(place, "_SUCCESS")):
+        parts = max(1, ceil(log.count() / most))
+        order = ["topic", "partition", "offset"]
+        distinct_coordinates(log).repartitionByRange(parts, *order).sortWithinPartitions(*order) \
+            .write.mode("overwrite").option("maxRecordsPerFile", most).parquet(folder)
+        # A file stream takes the oldest files first; names follow the order of the log.
+        cut = sorted(str(f.getPath()) for f in files.listStatus(place) if f.getPath().getName().startswith("part-"))
+        first = min(f.getModificationTime() for f in files.listStatus(place)) - 1000 * len(cut)
+        for i, name in enumerate(cut):
+            files.setTimes(spark._jvm.org.apache.hadoop.fs.Path(name), first + 1000 * i, -1)
+    return stream_log(spark, folder, options={"maxFilesPerTrigger": 1})
 
 
 def kafka_log_stream(spark: SparkSession, bootstrap: str, topics: list[str],
