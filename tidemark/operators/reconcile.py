@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.evolution import MirrorSpec
+from tidemark.settings import materialize
+
+#: Ids that share one checksum.
+IDS_PER_RANGE = 4096
 
 
 def _source_value(source: DataFrame, name: str, kind: str) -> Column:
@@ -26,6 +30,36 @@ def _mirror_value(name: str, kind: str, source_is_time: bool) -> Column:
     return col
 
 
+def _compared_values(mirror: DataFrame, source: DataFrame, spec: MirrorSpec, name: str) -> tuple[Column, Column]:
+    """A column of the mirror (``dst``) and of its source (``src``) in one type."""
+    is_time = isinstance(source.schema[name].dataType, (T.TimestampType, T.TimestampNTZType))
+    mine = _mirror_value(name, spec.type_of(name), is_time) if name in mirror.columns else F.lit(None).cast("string")
+    return mine, _source_value(source, name, spec.type_of(name))
+
+
+def _checksums(rows: DataFrame, values: list[Column], name: str) -> DataFrame:
+    # Nulls leave a hash as it is, so it also covers which values are null.
+    row = F.xxhash64("id", *values, *[v.isNull() for v in values])
+    return rows.groupBy(F.floor(F.col("id") / IDS_PER_RANGE).alias("range")).agg(F.struct(F.count("*").alias("rows"), F.bit_xor(row).alias("hash")).alias(name))
+
+
+def differing_ranges(mirror: DataFrame, source: DataFrame, spec: MirrorSpec, compared: list[str]) -> DataFrame:
+    """``range``: the ranges of ids whose checksums differ.  Each side sends one
+    small row per range, whatever its size."""
+    values = [_compared_values(mirror, source, spec, c) for c in sorted(compared)]
+    mine = _checksums(mirror.alias("dst"), [m for m, _ in values], "mine")
+    theirs = _checksums(source.alias("src"), [t for _, t in values], "theirs")
+    return mine.join(theirs, "range", "full_outer").where(~F.col("mine").eqNullSafe(F.col("theirs"))).select("range")
+
+
+def differing_rows(mirror: DataFrame, source: DataFrame, spec: MirrorSpec, compared: list[str]) -> DataFrame:
+    """The rows of :func:`reconcile_rows` whose status isn't ``equal``.  Only
+    ranges of ids with different checksums are joined row by row."""
+    ranges = materialize(differing_ranges(mirror, source, spec, compared), "differing-ranges")
+    inside = lambda rows: rows.join(ranges, F.floor(rows["id"] / IDS_PER_RANGE) == ranges["range"], "left_semi")
+    return reconcile_rows(inside(mirror), inside(source), spec, compared).where("status <> 'equal'")
+
+
 def reconcile_rows(mirror: DataFrame, source: DataFrame, spec: MirrorSpec, compared: list[str]) -> DataFrame:
     """Full outer comparison by ``id``: status ``missing`` (source only),
     ``extra`` (mirror only), ``differs`` or ``equal``; ``differing`` lists
@@ -34,10 +68,7 @@ def reconcile_rows(mirror: DataFrame, source: DataFrame, spec: MirrorSpec, compa
     joined = mirror.alias("dst").join(source.alias("src"), F.col("dst.id") == F.col("src.id"), "full_outer")
     diffs = []
     for name in sorted(compared):
-        kind = spec.type_of(name)
-        is_time = isinstance(source.schema[name].dataType, (T.TimestampType, T.TimestampNTZType))
-        mine = _mirror_value(name, kind, is_time) if name in mirror.columns else F.lit(None)
-        theirs = _source_value(source, name, kind)
+        mine, theirs = _compared_values(mirror, source, spec, name)
         diffs.append(F.when(~mine.eqNullSafe(theirs), F.lit(name)))
     differing = F.filter(F.array(*diffs), lambda x: x.isNotNull())
     in_dst, in_src = F.col("dst.id").isNotNull(), F.col("src.id").isNotNull()

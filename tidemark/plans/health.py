@@ -22,6 +22,13 @@ from tidemark.sources.lakehouse import Lakehouse
 RUN_CLOCK = datetime(2026, 3, 30, 0, 0, 0)
 
 
+# Columns that a mirror must share with its source table.
+COMPARED = {
+    "customers": ["name", "email", "country", "phone", "created_at"],
+    "drivers": ["name", "license_number", "city", "active", "phone", "rating", "created_at"],
+}
+
+
 class MirrorFigures:
     """Layers of the change mirror computed from one input folder."""
 
@@ -185,15 +192,13 @@ def drift_by_table(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Row-level comparison of the customer mirror with the source table."""
     f = MirrorFigures(InputTables(spark, folder))
-    return reconcile_rows(f.customers, f.inputs.src_customers, CUSTOMERS,
-                          ["name", "email", "country", "phone", "created_at"])
+    return reconcile_rows(f.customers, f.inputs.src_customers, CUSTOMERS, COMPARED["customers"])
 
 
 def reconcile_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Row-level comparison of the driver mirror with the source table."""
     f = MirrorFigures(InputTables(spark, folder))
-    return reconcile_rows(f.drivers, f.inputs.src_drivers, DRIVERS,
-                          ["name", "license_number", "city", "active", "phone", "rating", "created_at"])
+    return reconcile_rows(f.drivers, f.inputs.src_drivers, DRIVERS, COMPARED["drivers"])
 
 
 def health_rebuild(spark: SparkSession, folder: str) -> DataFrame:
