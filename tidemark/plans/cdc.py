@@ -42,6 +42,7 @@ from tidemark.operators.mirror import (
     state_columns,
 )
 from tidemark.operators.sequence import ordered_sequence
+from tidemark.operators.versions import row_versions, rows_after, state_after
 from tidemark.settings import materialize, new_run_folder
 from tidemark.sources.inputs import InputTables
 from tidemark.sources.lakehouse import Lakehouse
@@ -252,61 +253,70 @@ def cdc_crash_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return MirrorRefresh(lake, CUSTOMERS, clock).run()
 
 
-def replay_day_by_day(lake: Lakehouse, spec: MirrorSpec, clock: datetime) -> DataFrame:
-    """Apply bronze one UTC day of record time at a time, each day as its
-    own incremental refresh: the day's state, then its progress."""
-    bronze = read_bronze(lake).where(F.col("kafka_topic") == spec.topic)
-    day = F.to_date(F.col("kafka_timestamp"))
-    for d in [r[0] for r in bronze.select(day.alias("d")).distinct().orderBy("d").collect()]:
-        MirrorRefresh(lake, spec, clock, batch=bronze.where(day == F.lit(d))).run()
-    return read_mirror(lake, spec)
+GENERATION_SCHEMA = "generation bigint, log_date date, topic string, partition int, max_offset bigint, row_count bigint"
+
+
+def daily_marks(bronze: DataFrame) -> list[tuple[date, dict[int, int]]]:
+    """Per UTC day of record time: the highest offset of each log partition
+    among the records of that day or earlier.  One small row per day and
+    partition reaches the driver."""
+    tops = bronze.groupBy(F.to_date("kafka_timestamp").alias("day"), "kafka_partition").agg(F.max("kafka_offset").alias("top")).orderBy("day").collect()
+    marks: dict[int, int] = {}
+    days: list[tuple[date, dict[int, int]]] = []
+    for day in sorted({r["day"] for r in tops}):
+        marks = marks | {r["kafka_partition"]: max(r["top"], marks.get(r["kafka_partition"], r["top"])) for r in tops if r["day"] == day}
+        days.append((day, marks))
+    return days
+
+
+def _store_versions(lake: Lakehouse, spec: MirrorSpec, changes: DataFrame, marks: list[tuple[int, date, dict[int, int]]]) -> DataFrame:
+    """Store the row versions of ``changes`` and then, in one file, the marks of
+    each batch, so no batch is there without its rows."""
+    lake.replace(f"versions/{spec.name}", row_versions(changes))
+    versions = read_versions(lake, spec)
+    rows = lake.spark.createDataFrame([(batch, day, spec.topic, p, m) for batch, day, marked in marks for p, m in marked.items()],
+                                      "batch bigint, log_date date, topic string, partition int, max_offset bigint")
+    counted = rows.join(rows_after(versions, rows), "batch").withColumnRenamed("batch", "generation")
+    lake.replace(f"generations/{spec.name}", counted.select(*[c.split()[0] for c in GENERATION_SCHEMA.split(", ")]).coalesce(1))
+    return lake.read(f"generations/{spec.name}", GENERATION_SCHEMA)
+
+
+def read_versions(lake: Lakehouse, spec: MirrorSpec) -> DataFrame:
+    return lake.read(f"versions/{spec.name}", "id bigint, since bigint, until bigint, op string, after_json string")
 
 
 def cdc_batched_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the customer log one UTC day of record time at a time.
 
     Each day's winners replace whole rows, later days winning even over a
-    newer change time.  Every day's state is stored with its progress.
+    newer change time.  The state after every day is stored with its progress.
     """
     inputs = InputTables(spark, folder)
     lake = Lakehouse(spark, new_run_folder(spark, "cdc-batched"))
-    clock = utc_now()
-    ingest_changes(lake, inputs.change_messages, [CUSTOMERS.topic], clock)
-    return replay_day_by_day(lake, CUSTOMERS, clock)
+    ingest_changes(lake, inputs.change_messages, [CUSTOMERS.topic], utc_now())
+    bronze = read_bronze(lake)
+    number = lambda day: (day - date(1970, 1, 1)).days
+    changes = applicable_changes(bronze, CUSTOMERS.topic).withColumn("batch", F.unix_date(F.to_date("timestamp")).cast("bigint"))
+    _store_versions(lake, CUSTOMERS, changes, [(number(day), day, marks) for day, marks in daily_marks(bronze)])
+    return state_after(read_versions(lake, CUSTOMERS), CUSTOMERS)
 
 
 def store_daily_generations(lake: Lakehouse, spec: MirrorSpec) -> DataFrame:
-    """Build a mirror in daily merges, each stored with its marks.
+    """Store the state of a mirror after each of its daily merges, with its marks.
 
     A day's marks are the highest offsets among records of that day or
     earlier, and its merge takes what lies between the day before's marks and
     its own.  Returns ``generation, log_date, topic, partition, max_offset,
-    row_count``, counting generations from 1."""
+    row_count``, counting generations from 1.  The log is read once for all."""
     bronze = read_bronze(lake).where(F.col("kafka_topic") == spec.topic)
-    day = F.to_date("kafka_timestamp")
-    # One small row per day and log partition.
-    tops = bronze.groupBy(day.alias("day"), "kafka_partition").agg(F.max("kafka_offset").alias("top")).orderBy("day").collect()
-    coordinates = [F.col(c) for c in BRONZE_COORDINATES]
-    marks: dict[int, int] = {}
-    for log_date in sorted({r["day"] for r in tops}):
-        before = [(spec.topic, p, m) for p, m in marks.items()]
-        for r in tops:
-            if r["day"] == log_date:
-                marks[r["kafka_partition"]] = max(r["top"], marks.get(r["kafka_partition"], r["top"]))
-        upto = [(spec.topic, p, m) for p, m in marks.items()]
-        if sorted(before) != sorted(upto):
-            batch = bronze.where(above_marks(before, *coordinates) & ~above_marks(upto, *coordinates))
-            MirrorRefresh(lake, spec, datetime.combine(log_date, datetime.min.time()), batch=batch).run()
-    commits = lake.read(f"progress/silver_{spec.name}")
-    if commits is None:
-        return lake.spark.createDataFrame([], GENERATION_SCHEMA)
-    rows = lake.spark.read.parquet(lake.path(f"silver/{spec.name}")).groupBy("gen").count()
-    return commits.join(rows, "gen", "left").select(
-        F.dense_rank().over(Window.partitionBy("topic").orderBy("gen")).cast("bigint").alias("generation"), F.to_date("updated_at").alias("log_date"),
-        "topic", "partition", "max_offset", F.coalesce("count", F.lit(0)).alias("row_count"), "gen")
-
-
-GENERATION_SCHEMA = "generation bigint, log_date date, topic string, partition int, max_offset bigint, row_count bigint, gen bigint"
+    days = daily_marks(bronze)
+    moved = [day for i, day in enumerate(days) if not i or day[1] != days[i - 1][1]]
+    tops = lake.spark.createDataFrame([(p, [m[p] for _, m in moved if p in m], sum(p not in m for _, m in moved)) for p in (moved[-1][1] if moved else {})],
+                                      "partition int, tops array<bigint>, before bigint")
+    # Few numbers: one per day and log partition.
+    batch = F.col("before") + F.size(F.filter("tops", lambda top: top < F.col("offset"))) + 1
+    changes = applicable_changes(bronze, spec.topic).join(F.broadcast(tops), "partition").withColumn("batch", batch)
+    return _store_versions(lake, spec, changes, [(i, day, marks) for i, (day, marks) in enumerate(moved, start=1)])
 
 
 def restore_mirror(lake: Lakehouse, spec: MirrorSpec, generation: DataFrame, clock: datetime) -> DataFrame:
@@ -314,8 +324,8 @@ def restore_mirror(lake: Lakehouse, spec: MirrorSpec, generation: DataFrame, clo
 
     ``generation`` has its rows of :func:`store_daily_generations`; none
     restores the state before the first merge."""
-    gen = generation.select(F.max("gen")).first()[0]
-    state = empty_mirror(lake.spark, spec, evolved_columns(spec, [])) if gen is None else lake.spark.read.parquet(lake.path(f"silver/{spec.name}/gen={gen}"))
+    number = generation.select(F.max("generation")).first()[0]
+    state = empty_mirror(lake.spark, spec, evolved_columns(spec, [])) if number is None else state_after(read_versions(lake, spec), spec, number)
     return store_mirror(lake, spec, state, generation, clock)
 
 
@@ -337,8 +347,8 @@ def mirror_restore(spark: SparkSession, folder: str, before: date = RESTORE_BEFO
     lake = Lakehouse(spark, new_run_folder(spark, "mirror-restore"))
     ingest_changes(lake, InputTables(spark, folder).change_messages, [CUSTOMERS.topic], utc_now())
     old = store_daily_generations(lake, CUSTOMERS).where(F.col("log_date") < F.lit(before))
-    newest = old.select(F.max("gen")).first()[0]
-    restored = restore_mirror(lake, CUSTOMERS, old.where(F.col("gen") == newest) if newest is not None else old, utc_now())
+    newest = old.select(F.max("generation")).first()[0]
+    restored = restore_mirror(lake, CUSTOMERS, old.where(F.col("generation") == newest) if newest is not None else old, utc_now())
     caught_up = MirrorRefresh(lake, CUSTOMERS, utc_now()).run()
     return restored.withColumn("stage", F.lit("restored")).unionByName(caught_up.withColumn("stage", F.lit("caught_up")), allowMissingColumns=True) \
         .select("stage", *caught_up.columns)
