@@ -88,8 +88,3 @@ def new_records_since_marks(logs: list[DataFrame], marks: DataFrame | None) -> D
         F.min(new_offset).alias("first_offset"),
         F.max(new_offset).alias("last_offset"),
         F.max(is_marked).alias("marked")))
-
-
-def encode_json_messages(df: DataFrame, key: Column, value: Column) -> DataFrame:
-    """Rows to ``(key, value)`` text messages."""
-    return df.select(key.cast("string").alias("key"), value.alias("value"))

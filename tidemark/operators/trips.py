@@ -65,10 +65,6 @@ BRONZE_SCHEMA = ", ".join(f"{n} {t}" for n, t in TRIP_FIELDS) + (
     ", kafka_key string, kafka_timestamp timestamp, kafka_partition int, kafka_offset bigint, "
     "ingested_at timestamp")
 
-# Cleaning rules in the order they are checked; a row is rejected by the
-# first rule that fails.  NULL fails every rule.
-RULES = ("pickup_time", "dropoff_time", "fare", "distance", "passengers")
-
 _PARSE_SCHEMA = ", ".join(f"`{n}` {t}" for n, t in TRIP_FIELDS) + ", _corrupt_record string"
 
 
@@ -187,10 +183,6 @@ def hourly_zone_stats(silver: DataFrame) -> DataFrame:
     )
 
 
-def with_pickup_date(gold: DataFrame) -> DataFrame:
-    return gold.withColumn("pickup_date", F.to_date("pickup_hour"))
-
-
 def encode_trip_messages(trips: DataFrame, key: str = "vendor_id") -> DataFrame:
     """Refined trips back to trip messages: ``key`` text and a flat JSON
     value with the 19 raw field names.
