@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import cdc, cycle, health, logs, streams, trips
+from tidemark.plans import cdc, cycle, feed, health, logs, repair, retention, streams, trips
 
-MODULES = (cdc, trips, health, logs, streams, cycle)
+MODULES = (cdc, trips, health, logs, streams, cycle, repair, retention, feed)
 
 
 def find_job(name: str):

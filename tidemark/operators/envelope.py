@@ -70,7 +70,8 @@ def change_bronze(log: DataFrame, ingested_at: Column) -> DataFrame:
     return parse_change_envelope(distinct_coordinates(log), ingested_at)
 
 
-def _image_id(image: Column) -> Column:
+def image_id(image: Column) -> Column:
+    """The ``id`` of a row image as an integer, or NULL."""
     return F.get_json_object(image, "$.id").try_cast("bigint")
 
 
@@ -82,7 +83,7 @@ def with_change_fields(bronze: DataFrame) -> DataFrame:
     # Only rows whose parsed columns are all NULL are parsed again, to tell an
     # empty payload object from a missing one.
     payload_ok = F.when(parsed_any, F.lit(True)).otherwise(_payload_object_present(F.col("value_json")))
-    record_id = F.coalesce(_image_id(F.col("after_json")), _image_id(F.col("before_json")))
+    record_id = F.coalesce(image_id(F.col("after_json")), image_id(F.col("before_json")))
     reason = (F.when(~F.col("payload_ok"), F.lit("malformed"))
               .when(~F.coalesce(F.col("op").isin(*KNOWN_OPS), F.lit(False)), F.lit("unknown_op"))
               .when(F.col("record_id").isNull(), F.lit("missing_id")))

@@ -118,6 +118,20 @@ def json_boolean(image_text: Column, name: str) -> Column:
     return F.from_json(image_text, f"`{name}` boolean")[name]
 
 
+def image_column(spec: MirrorSpec, name: str) -> Column:
+    """One mirror column of a change with ``id``, ``after_json`` and that image
+    as the map ``_image``."""
+    if name == "id":
+        return F.col("id").cast("bigint").alias("id")
+    kind = spec.type_of(name)
+    text = F.col("_image")[name]
+    if kind == "DOUBLE":
+        return numeric_text(text).alias(name)
+    if kind == "BOOLEAN":
+        return json_boolean(F.col("after_json"), name).alias(name)
+    return text.alias(name)
+
+
 def project_image(upserts: DataFrame, spec: MirrorSpec, columns: list[str]) -> DataFrame:
     """Upsert winners to mirror rows with the given columns.
 
@@ -125,21 +139,8 @@ def project_image(upserts: DataFrame, spec: MirrorSpec, columns: list[str]) -> D
     as the spec says, otherwise as text (strings unquoted, numbers as
     written, JSON null or a missing key as NULL).
     """
-    image = F.col("_image")
-
-    def column(name: str) -> Column:
-        if name == "id":
-            return F.col("id").cast("bigint").alias("id")
-        kind = spec.type_of(name)
-        text = image[name]
-        if kind == "DOUBLE":
-            return numeric_text(text).alias(name)
-        if kind == "BOOLEAN":
-            return json_boolean(F.col("after_json"), name).alias(name)
-        return text.alias(name)
-
     return (upserts.select("id", "after_json", image_map(F.col("after_json")).alias("_image"))
-            .select(*[column(c) for c in columns]))
+            .select(*[image_column(spec, c) for c in columns]))
 
 
 def empty_mirror(spark, spec: MirrorSpec, columns: list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import image_map
-from tidemark.operators.evolution import MirrorSpec, evolved_columns, project_image
+from tidemark.operators.evolution import MirrorSpec, evolved_columns, image_column, project_image
 from tidemark.operators.merge import CHANGE_ORDER, is_delete, latest_per_key
 from tidemark.operators.mirror import merge_columns
 
@@ -41,18 +41,40 @@ def rows_after(versions: DataFrame, batches: DataFrame) -> DataFrame:
     return steps.select("batch", total.alias("row_count")).join(batches.select("batch").distinct(), "batch", "left_semi")
 
 
-def columns_after(versions: DataFrame, spec: MirrorSpec, batch: int | None = None) -> list[str]:
-    """The columns that the mirror has gained up to ``batch``, merge by merge.
-    Only the key names that are new in a batch reach the driver."""
+def column_starts(versions: DataFrame, spec: MirrorSpec, batch: int | None = None) -> dict[str, int]:
+    """The columns that the mirror has gained up to ``batch``, merge by merge,
+    each with the batch that brought it.  Only key names reach the driver."""
     rows = versions.where(~is_delete()) if batch is None else versions.where(~is_delete() & (F.col("since") <= batch))
     first = rows.select("since", F.explode(F.map_keys(image_map(F.col("after_json")))).alias("key")).distinct().collect()
     columns: list[str] | None = None
+    starts: dict[str, int] = {}
     for since in sorted({r["since"] for r in first}):
         columns = merge_columns(spec, columns, evolved_columns(spec, [r["key"] for r in first if r["since"] == since]))
-    return columns or evolved_columns(spec, [])
+        starts = {c: since for c in columns} | starts
+    return {c: starts.get(c, 0) for c in columns or evolved_columns(spec, [])}
 
 
 def state_after(versions: DataFrame, spec: MirrorSpec, batch: int | None = None) -> DataFrame:
     """The mirror as it stood after ``batch``, or after the last one."""
     held = F.col("until").isNull() if batch is None else (F.col("since") <= batch) & F.coalesce(F.col("until") >= batch, F.lit(True))
-    return project_image(versions.where(held & ~is_delete()), spec, columns_after(versions, spec, batch))
+    return project_image(versions.where(held & ~is_delete()), spec, list(column_starts(versions, spec, batch)))
+
+
+def version_changes(versions: DataFrame, spec: MirrorSpec, after: int = 0) -> DataFrame:
+    """What each batch beyond ``after`` changed in the mirror.
+
+    One row per ``batch`` and ``id``: ``change`` is insert, update or delete, and
+    ``row`` the new row as a struct of the mirror's columns, NULL for a delete.
+    A column is NULL in rows merged before it existed.  A row merged again with
+    equal values is no change, nor is the delete of an unknown id.
+    """
+    starts = column_starts(versions, spec)
+    fields = [F.when(F.col("since") >= starts[c], image_column(spec, c)).alias(c) for c in starts]
+    # The versions of later batches and the ones that they follow.
+    rows = versions.where(F.col("until").isNull() | (F.col("until") >= after)).withColumn("_image", image_map(F.col("after_json")))
+    rows = rows.select("id", "since", F.when(~is_delete(), F.struct(*fields)).alias("row"))
+    rows = rows.withColumn("old", F.lag("row").over(Window.partitionBy("id").orderBy("since")))
+    change = F.when(F.col("old").isNull() & F.col("row").isNotNull(), "insert").when(F.col("old").isNotNull() & F.col("row").isNull(), "delete") \
+        .when(~F.col("old").eqNullSafe(F.col("row")), "update")
+    return rows.withColumn("change", change).where((F.col("since") > after) & F.col("change").isNotNull()) \
+        .select(F.col("since").alias("batch"), F.col("id").cast("bigint").alias("id"), "change", "row")

@@ -49,6 +49,8 @@ from tidemark.sources.lakehouse import Lakehouse
 from tidemark.sources.logs import log_range
 
 BRONZE_TABLE = "cdc_bronze"
+# Records that left bronze, with its columns.
+ARCHIVE_TABLE = "cdc_archive"
 BRONZE_SCHEMA = (
     "op string, ts_ms bigint, source_lsn bigint, before_json string, after_json string, "
     "value_json string, kafka_topic string, kafka_partition int, kafka_offset bigint, "
@@ -85,17 +87,18 @@ def ingest_changes(lake: Lakehouse, log: DataFrame, topics: list[str], clock: da
     bounds = offset_bounds(topic_log)
     bounded = log_range(topic_log, end_offsets={k: hi for k, (_, hi) in bounds.items()})
     rows = change_bronze(bounded, F.lit(clock)).select(*BRONZE_COLUMNS)
-    if not skip_stored or not lake.exists(BRONZE_TABLE):
+    table = lake.current_name(BRONZE_TABLE)
+    if not skip_stored or not lake.exists(table):
         # First run (nothing stored to skip) or plain append.
-        lake.append(BRONZE_TABLE, rows)
-        lake.ensure_table(BRONZE_TABLE, BRONZE_SCHEMA)
+        lake.append(table, rows)
+        lake.ensure_table(table, BRONZE_SCHEMA)
         return rows
     ranges = [{"kafka_topic": t, "kafka_partition": p, "_lo": lo, "_hi": hi} for (t, p), (lo, hi) in bounds.items()]
-    return lake.append_new(BRONZE_TABLE, rows, BRONZE_COORDINATES, BRONZE_SCHEMA, bounds=ranges)
+    return lake.append_new(table, rows, BRONZE_COORDINATES, BRONZE_SCHEMA, bounds=ranges)
 
 
 def read_bronze(lake: Lakehouse) -> DataFrame:
-    return lake.read(BRONZE_TABLE, BRONZE_SCHEMA)
+    return lake.read(lake.current_name(BRONZE_TABLE), BRONZE_SCHEMA)
 
 
 def read_mirror(lake: Lakehouse, spec: MirrorSpec) -> DataFrame:

@@ -14,7 +14,7 @@ from tidemark.operators.evolution import MIRRORS, MirrorSpec
 from tidemark.operators.gaps import COORDINATES, compare_offsets, missing_ranges
 from tidemark.operators.reconcile import differing_rows
 from tidemark.operators.trips import TRIP_KEY, refine_trips, trip_bronze
-from tidemark.plans.cdc import BRONZE_TABLE, SNAPSHOT_TS_MS, MirrorRefresh, ingest_changes, read_bronze, read_mirror, utc_now
+from tidemark.plans.cdc import ARCHIVE_TABLE, BRONZE_SCHEMA, BRONZE_TABLE, SNAPSHOT_TS_MS, MirrorRefresh, ingest_changes, read_bronze, read_mirror, utc_now
 from tidemark.plans.health import COMPARED
 from tidemark.plans.trips import _seeded_lake, merge_trip_silver, read_gold, read_trip_silver, write_gold
 from tidemark.settings import materialize, new_run_folder
@@ -30,11 +30,13 @@ def repair_bronze_gaps(lake: Lakehouse, log: DataFrame, clock: datetime) -> Data
     missing.
     """
     valued = log.where("value IS NOT NULL")
-    stored = read_bronze(lake).select(F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"))
+    # Archived records are no gap.
+    archive = lake.read(lake.current_name(ARCHIVE_TABLE), BRONZE_SCHEMA)
+    stored = (read_bronze(lake) if archive is None else read_bronze(lake).unionByName(archive)).select(F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"))
     compared = materialize(compare_offsets(valued.select(*COORDINATES), stored), "offsets")
     ranges = materialize(missing_ranges(compared), "ranges")
     missing = valued.join(compared.where("missing").select(*COORDINATES), COORDINATES, "left_semi")
-    lake.append(BRONZE_TABLE, change_bronze(missing, F.lit(clock)).select(*BRONZE_COLUMNS))
+    lake.append(lake.current_name(BRONZE_TABLE), change_bronze(missing, F.lit(clock)).select(*BRONZE_COLUMNS))
     return ranges
 
 

@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from datetime import datetime
 
@@ -37,6 +38,8 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Table folders that this object created, so it may remove them.
+        self._created: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -63,12 +66,16 @@ class Lakehouse:
         """Create an empty table with ``schema`` if it does not exist."""
         if self.exists(name):
             return
+        self._created.add(self.path(name))
         writer = self.spark.createDataFrame([], schema).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        files, place = self._folder(self.path(name))
+        if not files.exists(place):
+            self._created.add(self.path(name))
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -104,6 +111,43 @@ class Lakehouse:
         self.append(name, fresh)
         return fresh
 
+    # -- rewritten append tables -----------------------------------------
+    def _folder(self, path: str):
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark._jsc.hadoopConfiguration()), place
+
+    def current_name(self, name: str) -> str:
+        """The table that holds the rows of ``name`` since its last rewrite."""
+        entries = self.read(f"rewrites/{name}", "version bigint")
+        version = None if entries is None else entries.agg(F.max("version")).first()[0]
+        return name if version is None else f"{name}-{version}"
+
+    def rewrite(self, name: str, df: DataFrame) -> list[str]:
+        """Put ``df`` in place of an append table, which it may read.
+
+        The rows go to a folder of their own, and one small file makes it
+        current, so a crash leaves either the old table or the new one.  Nothing
+        may append to the table meanwhile.  Old folders that this object created
+        are removed; the others are returned, for their owner to remove.
+        """
+        version = time.time_ns()
+        new = f"{name}-{version}"
+        df.write.parquet(self.path(new))
+        self.append(f"rewrites/{name}", self.spark.createDataFrame([(version,)], "version bigint").coalesce(1))
+        files, place = self._folder(self.path(name))
+        left = []
+        for status in files.listStatus(place.getParent()):
+            old = f"{self.path(name).rpartition('/')[0]}/{status.getPath().getName()}"
+            if old == self.path(new) or not re.fullmatch(rf"{re.escape(self.path(name))}(-\d+)?", old):
+                continue
+            if old in self._created:
+                files.delete(status.getPath(), True)
+                self._created.discard(old)
+            else:
+                left.append(old)
+        self._created.add(self.path(new))
+        return left
+
     # -- generation tables -----------------------------------------------
     def write_generation(self, name: str, df: DataFrame) -> int:
         """Store a whole state in a folder of its own and return its number.
