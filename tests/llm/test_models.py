@@ -94,9 +94,11 @@ def test_examples_are_bounded_and_distinct(spark):
     assert len(sample) == 20 and sample["text"].str.len().max() < 4
 
 
-def test_top_k_equals_sorting(spark):
+@pytest.mark.parametrize("size", [1e-3, 1, 1e5])
+def test_top_k_equals_sorting(spark, size):
     rng = np.random.default_rng(4)
-    rows = [(i, rng.normal(size=8).tolist()) for i in range(300)] + [(300 + i, [0.5] * 8) for i in range(30)]
+    # The size decides how many digits the scores have.
+    rows = [(i, (size * rng.normal(size=8)).tolist()) for i in range(300)] + [(300 + i, [0.5] * 8) for i in range(30)]
     odd = [(400, None), (500, [1.0] * 7 + [None]), (600, [math.nan] * 8), (700, [1.0, 2.0]), (701, []), (None, [1.0] * 8)]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>").withColumn("score", F.lit("clash"))
     whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows} | {700: [1024, 2048]}
@@ -106,3 +108,4 @@ def test_top_k_equals_sorting(spark):
         want += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
     assert sorted(map(tuple, top_k(vectors, vectors.where("vec_id % 100 = 0")).collect())) == want
     assert len(top_k(vectors.where("vec_id < 4"), vectors.where("vec_id = 0")).collect()) == 3
+    assert top_k(vectors.where("vec_id = 400"), vectors.where("vec_id = 400")).count() == 0
