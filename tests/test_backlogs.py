@@ -36,3 +36,26 @@ def test_waiting_files_are_merged_together(spark, sf0001, tmp_path, monkeypatch,
     assert getattr(module, job)(spark, str(inputs)).count() > 0
     checkpoints = glob.glob(f"{tmp_path}/lake/_checkpoints/*")
     assert checkpoints and all(len(glob.glob(f"{c}/commits/[0-9]*")) == 1 for c in checkpoints)
+
+
+def test_bronze_is_not_searched_for_rising_offsets(spark, tmp_path, monkeypatch):
+    searched = []
+    search = Lakehouse.append_new
+    monkeypatch.setattr(Lakehouse, "append_new", lambda self, *a, **k: searched.append(a) or search(self, *a, **k))
+    lake = Lakehouse(spark, str(tmp_path))
+    stream = capped_log_stream(_trips(spark, range(40)), lake.path("_log"), most=10)
+    assert run_once(lake, stream, "bronze", "trips", lake.path("_checkpoint")).count() == 40
+    assert not searched
+
+
+def test_bronze_holds_every_coordinate_once_whoever_appends(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path))
+    parse, _, schema = KINDS["trips"]
+    lake.ensure_table("bronze", schema)
+    write = batch_writer(lake, "bronze", "trips")
+    write(_trips(spark, [0, 1, 1, 2]), 0)
+    write(_trips(spark, [2, 3]), 1)
+    lake.append("bronze", parse(_trips(spark, [5, 6]), F.current_timestamp()))
+    write(_trips(spark, [4, 5]), 2)
+    write(_trips(spark, [6, 7]), 3)
+    assert sorted(r.kafka_offset for r in lake.read("bronze").collect()) == list(range(8))
