@@ -59,3 +59,10 @@ def test_bronze_holds_every_coordinate_once_whoever_appends(spark, tmp_path):
     write(_trips(spark, [4, 5]), 2)
     write(_trips(spark, [6, 7]), 3)
     assert sorted(r.kafka_offset for r in lake.read("bronze").collect()) == list(range(8))
+
+
+def test_a_continuous_stream_does_not_pause_within_its_backlog(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path))
+    stream = capped_log_stream(_trips(spark, range(30)), lake.path("_log"), most=10)
+    bronze = run_continuous(lake, stream, "bronze", "trips", lake.path("_checkpoint"), interval="10 minutes", timeout_seconds=60)
+    assert bronze.count() == 30
