@@ -19,7 +19,7 @@ from tidemark.operators.log import load_marks, max_offset_per_partition, merge_m
 from tidemark.operators.merge import latest_changes
 from tidemark.operators.trips import refine_trips, trip_bronze
 from tidemark.sources.lakehouse import Lakehouse
-from tidemark.streaming.runner import drain
+from tidemark.streaming.runner import DRAIN_LIMIT_SECONDS, drain
 
 
 def silver_writer(lake: Lakehouse, zones: DataFrame, topic: str, consumer: str):
@@ -29,15 +29,12 @@ def silver_writer(lake: Lakehouse, zones: DataFrame, topic: str, consumer: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.persist()
-        try:
-            merge_trip_silver(lake, refine_trips(batch, zones))
-            seen = max_offset_per_partition(batch.withColumn("_topic", F.lit(topic)),
-                                            "_topic", "kafka_partition", "kafka_offset")
-            clock = datetime.now(timezone.utc).replace(tzinfo=None)
-            lake.commit_progress(consumer, merge_marks(lake.progress(consumer), seen), None, clock)
-        finally:
-            batch.unpersist()
+        merge_trip_silver(lake, refine_trips(batch, zones))
+        # Read again, from the coordinate columns only.
+        seen = max_offset_per_partition(batch.withColumn("_topic", F.lit(topic)),
+                                        "_topic", "kafka_partition", "kafka_offset")
+        clock = datetime.now(timezone.utc).replace(tzinfo=None)
+        lake.commit_progress(consumer, merge_marks(lake.progress(consumer), seen), None, clock)
 
     return write
 
@@ -80,7 +77,7 @@ def mirror_writer(lake: Lakehouse, spec: MirrorSpec, table: str, consumer: str):
 
 
 def run_silver_stream(lake: Lakehouse, bronze_stream: DataFrame, zones: DataFrame, topic: str,
-                      consumer: str, checkpoint: str, timeout_seconds: float = 300.0) -> None:
+                      consumer: str, checkpoint: str, timeout_seconds: float = DRAIN_LIMIT_SECONDS) -> None:
     """Drain the bronze stream into silver and stop."""
     query = (bronze_stream.writeStream.foreachBatch(silver_writer(lake, zones, topic, consumer))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
