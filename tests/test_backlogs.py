@@ -66,3 +66,12 @@ def test_a_continuous_stream_does_not_pause_within_its_backlog(spark, tmp_path):
     stream = capped_log_stream(_trips(spark, range(30)), lake.path("_log"), most=10)
     bronze = run_continuous(lake, stream, "bronze", "trips", lake.path("_checkpoint"), interval="10 minutes", timeout_seconds=60)
     assert bronze.count() == 30
+
+
+def test_stored_changes_are_dropped_before_the_parse(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path))
+    topics = ["appsrv.public.customers"]
+    cdc.ingest_changes(lake, _changes(spark, [0, 1, 2]), topics, cdc.utc_now())
+    plan = cdc.ingest_changes(lake, _changes(spark, [1, 2, 3, 3, 4]), topics, cdc.utc_now())._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Generate explode") < plan.index("Join LeftAnti")
+    assert sorted(r.kafka_offset for r in cdc.read_bronze(lake).collect()) == [0, 1, 2, 3, 4]
