@@ -22,7 +22,7 @@ def _changes(spark, offsets):
 
 
 @pytest.mark.parametrize("module, job", [
-    (streams, "trips_live_gold"), (streams, "customers_live_mirror"), (streams, "trips_stream_silver")])
+    (streams, "trips_live_gold"), (streams, "customers_live_mirror"), (streams, "trips_stream_silver"), (streams, "cdc_bronze_stream")])
 def test_waiting_files_are_merged_together(spark, sf0001, tmp_path, monkeypatch, module, job):
     inputs = tmp_path / "inputs"
     inputs.mkdir()
