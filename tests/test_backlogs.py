@@ -22,7 +22,8 @@ def _changes(spark, offsets):
 
 
 @pytest.mark.parametrize("module, job", [
-    (streams, "trips_live_gold"), (streams, "customers_live_mirror"), (streams, "trips_stream_silver"), (streams, "cdc_bronze_stream")])
+    (streams, "trips_live_gold"), (streams, "customers_live_mirror"), (streams, "trips_stream_silver"),
+    (streams, "cdc_bronze_stream"), (cycle, "lakehouse_cycle")])
 def test_waiting_files_are_merged_together(spark, sf0001, tmp_path, monkeypatch, module, job):
     inputs = tmp_path / "inputs"
     inputs.mkdir()

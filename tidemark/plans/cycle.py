@@ -59,7 +59,7 @@ def run_cycle(lake: Lakehouse, inputs: InputTables, clock: datetime, changes: Da
     mirrors = {spec.name: cdc.MirrorRefresh(lake, spec, clock).run() for spec in MIRRORS}
     # 3: trip bronze as a resumable stream.
     if trip_stream is None:
-        trip_stream = stream_log(spark, table_files(inputs.folder, "trip_messages"), options={"maxFilesPerTrigger": 1})
+        trip_stream = stream_log(spark, table_files(inputs.folder, "trip_messages"))
     bronze = run_once(lake, trip_stream, "bronze/trips", "trips", lake.path("_checkpoints/bronze_trips"))
     # 4-5: trip silver from the bronze rows beyond its progress, then gold.
     fresh = lake.new_since(bronze.withColumn("_topic", F.lit(trips.TRIP_TOPIC)), trips.SILVER_CONSUMER,
