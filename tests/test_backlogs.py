@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import envelope, log, record, trip
+from tidemark.operators import envelope as envelopes
 from tidemark.plans import cdc, cycle, streams
 from tidemark.sources.lakehouse import Lakehouse
 from tidemark.sources.logs import capped_log_stream
@@ -76,3 +77,13 @@ def test_stored_changes_are_dropped_before_the_parse(spark, tmp_path):
     plan = cdc.ingest_changes(lake, _changes(spark, [1, 2, 3, 3, 4]), topics, cdc.utc_now())._jdf.queryExecution().optimizedPlan().toString()
     assert 0 <= plan.index("Generate explode") < plan.index("Join LeftAnti")
     assert sorted(r.kafka_offset for r in cdc.read_bronze(lake).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_text_of_plainly_spelled_images_is_not_searched_for(spark, monkeypatch):
+    # Made-up messages as connectors write them: compact, `before` first.
+    compact = [envelope(*images).replace('": ', '":').replace(', "', ',"') for images in (
+        ("c", {"id": 1, "name": "made, up"}, None), ("u", {"id": 1, "rate": 4.5}, {"id": 1, "rate": 4.0}), ("d", None, {"id": 1}))]
+    monkeypatch.setattr(envelopes, "raw_member_text", lambda *a: F.raise_error(F.lit("searched")))
+    rows = envelopes.parse_change_envelope(log(spark, [record(v, o) for o, v in enumerate(compact)]), F.current_timestamp())
+    assert [(r.before_json, r.after_json) for r in rows.orderBy("kafka_offset").collect()] == [
+        (None, '{"id":1,"name":"made, up"}'), ('{"id":1,"rate":4.0}', '{"id":1,"rate":4.5}'), ('{"id":1}', None)]
