@@ -87,3 +87,12 @@ def test_text_of_plainly_spelled_images_is_not_searched_for(spark, monkeypatch):
     rows = envelopes.parse_change_envelope(log(spark, [record(v, o) for o, v in enumerate(compact)]), F.current_timestamp())
     assert [(r.before_json, r.after_json) for r in rows.orderBy("kafka_offset").collect()] == [
         (None, '{"id":1,"name":"made, up"}'), ('{"id":1,"rate":4.0}', '{"id":1,"rate":4.5}'), ('{"id":1}', None)]
+
+
+def test_change_stream_does_not_search_for_plainly_spelled_images(spark, tmp_path, monkeypatch):
+    # Made-up messages; the second is delivered twice.
+    values = [envelope("c", {"id": i, "rate": 4.5}).replace('": ', '":').replace(', "', ',"') for i in range(3)]
+    log(spark, [record(values[i], i) for i in (0, 1, 1, 2)]).write.parquet(f"{tmp_path}/change_messages.parquet")
+    monkeypatch.setattr(envelopes, "raw_member_text", lambda *a: F.raise_error(F.lit("searched")))
+    rows = streams.cdc_bronze_stream(spark, str(tmp_path)).orderBy("kafka_offset").collect()
+    assert [r.after_json for r in rows] == [f'{{"id":{i},"rate":4.5}}' for i in range(3)]
