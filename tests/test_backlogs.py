@@ -10,8 +10,9 @@ from tests.builders import envelope, log, record, trip
 from tidemark.operators import envelope as envelopes
 from tidemark.plans import cdc, cycle, streams
 from tidemark.sources.lakehouse import Lakehouse
-from tidemark.sources.logs import capped_log_stream
-from tidemark.streaming.bronze import KINDS, batch_writer, run_continuous, run_once
+from tidemark.sources.logs import capped_log_stream, stream_log
+from tidemark.streaming.bronze import KINDS, batch_history, batch_writer, run_continuous, run_once, start_bronze_stream
+from tidemark.streaming.runner import drain
 
 
 def _trips(spark, offsets):
@@ -96,3 +97,15 @@ def test_change_stream_does_not_search_for_plainly_spelled_images(spark, tmp_pat
     monkeypatch.setattr(envelopes, "raw_member_text", lambda *a: F.raise_error(F.lit("searched")))
     rows = streams.cdc_bronze_stream(spark, str(tmp_path)).orderBy("kafka_offset").collect()
     assert [r.after_json for r in rows] == [f'{{"id":{i},"rate":4.5}}' for i in range(3)]
+
+
+def test_a_small_micro_batch_is_parsed_by_several_tasks_and_read_twice(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    _trips(spark, range(30_000)).coalesce(1).write.parquet(str(tmp_path / "log"))
+    stream = stream_log(spark, str(tmp_path / "log"))
+    query = start_bronze_stream(lake, stream, "bronze", "trips", lake.path("_checkpoint"), {"availableNow": True}, history="monitoring")
+    drain(query, 60)
+    reads = [p.numInputRows for p in query.recentProgress if p.numInputRows]
+    assert reads == [60_000]  # once for its offsets, once for its rows
+    assert lake.read("bronze").select(F.input_file_name()).distinct().count() > 1
+    assert [(r.first_offset, r.last_offset, r.records) for r in batch_history(lake, "monitoring").collect()] == [(0, 29_999, 30_000)]
